@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators import analytics
+from dossier.operators import analytics, joins, lookups, ordering
 from dossier.sources.parquet import load_database
 
 
@@ -47,3 +47,91 @@ def loot_by_agent(spark: SparkSession, root: str) -> DataFrame:
 
 def lootless_assignments(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lootless_assignments(load_database(spark, root))
+
+
+# Parameterised lookups. Defaults: the first person's name, the first agent's call sign, and
+# fixed dates inside the stored periods.
+def agents_of_person(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    db = load_database(spark, root)
+    return joins.agents_of_person(db, name if name is not None else joins.first_person_name(db))
+
+
+def operator_medical_history(spark: SparkSession, root: str, before: str = "2000-01-01") -> DataFrame:
+    return joins.operator_medical_history(load_database(spark, root), before)
+
+
+def agent_equipment(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    db = load_database(spark, root)
+    return joins.agent_equipment(db, name if name is not None else joins.first_agent_name(db))
+
+
+def results_in_period(
+    spark: SparkSession, root: str, start: str = "2014-03-04 00:05:23", end: str = "2017-09-04 00:05:23"
+) -> DataFrame:
+    return joins.results_in_period(load_database(spark, root), start, end)
+
+
+def assignments_ending_after(spark: SparkSession, root: str, after: str = "2004-06-30") -> DataFrame:
+    return joins.assignments_ending_after(load_database(spark, root), after)
+
+
+def mission_roster(spark: SparkSession, root: str) -> DataFrame:
+    return joins.mission_roster(load_database(spark, root))
+
+
+# Listings and NULL filters.
+def list_agents(spark: SparkSession, root: str, names_only: bool = False) -> DataFrame:
+    return lookups.list_agents(load_database(spark, root), names_only)
+
+
+def list_operators(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.list_operators(load_database(spark, root))
+
+
+def list_persons(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.list_persons(load_database(spark, root))
+
+
+def list_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.list_profiles(load_database(spark, root))
+
+
+def agents_without_pack(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.agents_without_pack(load_database(spark, root))
+
+
+def missions_without_operator(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.missions_without_operator(load_database(spark, root))
+
+
+def items_without_pack(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.items_without_pack(load_database(spark, root))
+
+
+# Sorted listings.
+def packs_newest_first(spark: SparkSession, root: str) -> DataFrame:
+    return ordering.packs_newest_first(load_database(spark, root))
+
+
+def agents_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return ordering.agents_by_name(load_database(spark, root))
+
+
+def missions_by_rank(spark: SparkSession, root: str) -> DataFrame:
+    return ordering.missions_by_rank(load_database(spark, root))
+
+
+def missions_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return ordering.missions_by_name(load_database(spark, root))
+
+
+def items_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return ordering.items_by_name(load_database(spark, root))
+
+
+def latest_results(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return ordering.latest_results(load_database(spark, root), k)
+
+
+def results_chronological(spark: SparkSession, root: str) -> DataFrame:
+    return ordering.results_chronological(load_database(spark, root))

@@ -49,5 +49,5 @@ def with_position(
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = ordered.join(F.broadcast(offsets), part == F.col(_PART), "left")
-    position = (start_col + F.col(_OFFSET) + F.bitwise_and(F.col(_ROW), F.lit(_LOW_BITS))).cast("bigint")
+    position = (start_col + F.col(_OFFSET) + F.col(_ROW).bitwiseAND(F.lit(_LOW_BITS))).cast("bigint")
     return numbered.withColumn(name, position).drop(_ROW, _PART, _OFFSET)
