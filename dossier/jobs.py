@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators import analytics, joins, lookups, ordering
-from dossier.sources.parquet import load_database
+from dossier.operators import analytics, joins, lookups, ordering, validation
+from dossier.sources.parquet import load_database, read_table
 
 
 def successful_agent_missions(spark: SparkSession, root: str, threshold: float = 0.35) -> DataFrame:
@@ -135,3 +135,16 @@ def latest_results(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def results_chronological(spark: SparkSession, root: str) -> DataFrame:
     return ordering.results_chronological(load_database(spark, root))
+
+
+# Validation of staged input and stored times.
+def validate_periods(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_periods(read_table(spark, root, "profile_request"))
+
+
+def validate_fields(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_fields(read_table(spark, root, "profile_request"))
+
+
+def normalize_result_times(spark: SparkSession, root: str) -> DataFrame:
+    return validation.normalize_result_times(read_table(spark, root, "mission_result"))

@@ -233,3 +233,38 @@ def children_of(table: str) -> list[ForeignKey]:
 
 def parents_of(table: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.table == table]
+
+
+# Staging tables: typed input as received, checked before it changes the database.
+STAGING: dict[str, TableSpec] = {
+    "profile_request": TableSpec(
+        "profile_request",
+        (
+            _key("request_id"),
+            Column("received_at", T.TimestampNTZType(), True),
+            _text("unit_profile_id"),
+            _text("info"),
+            _text("rank"),
+            _text("person_id"),
+            _text("period"),
+            _text("agent_id"),
+            _text("operator_id"),
+        ),
+    ),
+    # Timed application events; the latency jobs read request logs derived from it.
+    "events": TableSpec(
+        "events",
+        (
+            _key("event_id"),
+            Column("ts", T.TimestampNTZType()),
+            _ref("user_id"),
+            _text("event_type"),
+            Column("value", T.DoubleType()),
+            _text("props"),
+        ),
+    ),
+}
+
+
+def spec_of(name: str) -> TableSpec:
+    return TABLES[name] if name in TABLES else STAGING[name]

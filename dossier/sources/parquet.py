@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dossier.database import Database
 from dossier.functions.times import result_time
-from dossier.schema import LOAD_ORDER, TABLES
+from dossier.schema import LOAD_ORDER, spec_of
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,7 +24,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table, typed by its declared schema; a missing table reads as empty."""
-    schema = TABLES[name].schema(stored=True)
+    schema = spec_of(name).schema(stored=True)
     path = table_path(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
