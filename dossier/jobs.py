@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators import analytics, joins, lookups, ordering, validation
+from dossier.operators import analytics, ingest, integrity, joins, lookups, ordering, validation
+from dossier.plans.lineage import scratch_path
 from dossier.sources.parquet import load_database, read_table
 
 
@@ -148,3 +149,34 @@ def validate_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_result_times(spark: SparkSession, root: str) -> DataFrame:
     return validation.normalize_result_times(read_table(spark, root, "mission_result"))
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.integrity_audit(load_database(spark, root, convert_times=False))
+
+
+def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    return out_dir or scratch_path(spark, label)
+
+
+def load_raw_database(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed tables, quarantined rows and a per-table report written under `out_dir`."""
+    return ingest.load_raw_database(spark, root, _out(spark, out_dir, "load"))
+
+
+def apply_profile_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply staged profile submissions; writes unit_profile, rejected requests and outcomes."""
+    out = _out(spark, out_dir, "profile-requests")
+    db = load_database(spark, root)
+    outcomes, profiles, rejected = ingest.apply_profile_requests(db, read_table(spark, root, "profile_request"))
+    ingest.write_tables({"unit_profile": profiles, "rejected_requests": rejected, "outcomes": outcomes}, out)
+    return spark.read.parquet(f"{out}/outcomes.parquet")
+
+
+def update_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """unit_profile with the valid edit requests applied, written as a new table."""
+    out = _out(spark, out_dir, "update-profiles")
+    db = load_database(spark, root)
+    updated = ingest.update_profiles(db, read_table(spark, root, "profile_request"))
+    ingest.write_tables({"unit_profile": updated}, out)
+    return spark.read.parquet(f"{out}/unit_profile.parquet")

@@ -24,6 +24,7 @@ class Column:
     default: object = None
     has_default: bool = False
     allowed: tuple[str, ...] | None = None
+    stored_as_text: bool = False
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class TableSpec:
         fields = []
         for c in self.columns:
             dtype = c.dtype
-            if stored and isinstance(dtype, T.TimestampNTZType):
+            if stored and c.stored_as_text:
                 dtype = T.StringType()
             fields.append(T.StructField(c.name, dtype, True))
         return T.StructType(fields)
@@ -180,7 +181,7 @@ TABLES: dict[str, TableSpec] = {
                 _ref("mission_id", True),
                 _text("info"),
                 # Stored as text in two forms; typed tables hold the converted time.
-                Column("time", T.TimestampNTZType(), True, has_default=True),
+                Column("time", T.TimestampNTZType(), True, has_default=True, stored_as_text=True),
             ),
         ),
         TableSpec(
