@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators import analytics, ingest, integrity, joins, lookups, ordering, validation
+from dossier.operators import analytics, changes, ingest, integrity, joins, lookups, ordering, validation
+from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
 from dossier.sources.parquet import load_database, read_table
 
@@ -180,3 +181,107 @@ def update_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
     updated = ingest.update_profiles(db, read_table(spark, root, "profile_request"))
     ingest.write_tables({"unit_profile": updated}, out)
     return spark.read.parquet(f"{out}/unit_profile.parquet")
+
+
+# Changes. Each writes the tables it changes, parents first, under a new directory and returns
+# its report read back from storage.
+def _write_changed(before, after, out: str) -> None:
+    for name in LOAD_ORDER:
+        if after[name] is not before[name]:
+            after[name].write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+
+
+def _saved(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+    return spark.read.parquet(f"{out}/{name}.parquet")
+
+
+def delete_rows(spark: SparkSession, root: str, table: str, keys: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Delete rows of `table` by key, following every foreign key by its declared action."""
+    out = _out(spark, out_dir, f"delete-{table}")
+    db = load_database(spark, root)
+    result = changes.cascade_delete(db, table, keys)
+    _write_changed(db, result.database, out)
+    result.blockers.write.mode("errorifexists").parquet(f"{out}/_blockers.parquet")
+    return _saved(spark, result.actions, out, "_actions")
+
+
+def insert_rows(
+    spark: SparkSession, root: str, table: str, rows: DataFrame, source_key: str, out_dir: str | None = None
+) -> DataFrame:
+    """Append checked rows to `table`; writes the new table and returns accepted ids and rejects."""
+    out = _out(spark, out_dir, f"insert-{table}")
+    db = load_database(spark, root)
+    report, new_table = changes.insert_entities(db, table, rows, source_key)
+    new_table.write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
+    return _saved(spark, report, out, "_report")
+
+
+def assign_agents(spark: SparkSession, root: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "assign-agents")
+    report, assignments = changes.assign_agents(load_database(spark, root), requests)
+    assignments.write.mode("errorifexists").parquet(f"{out}/agent_mission.parquet")
+    return _saved(spark, report, out, "_report")
+
+
+def link_profile_roles(spark: SparkSession, root: str, role_changes: DataFrame, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "link-roles")
+    profiles, rejected = changes.link_profile_roles(load_database(spark, root), role_changes)
+    rejected.write.mode("errorifexists").parquet(f"{out}/_rejected.parquet")
+    return _saved(spark, profiles, out, "unit_profile")
+
+
+def assign_operators(spark: SparkSession, root: str, operator_changes: DataFrame, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "assign-operators")
+    missions, rejected = changes.assign_operators(load_database(spark, root), operator_changes)
+    rejected.write.mode("errorifexists").parquet(f"{out}/_rejected.parquet")
+    return _saved(spark, missions, out, "mission")
+
+
+def rekey_rows(spark: SparkSession, root: str, table: str, key_changes: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Change primary keys of `table` by (old_key, new_key) and carry them to referencing rows."""
+    out = _out(spark, out_dir, f"rekey-{table}")
+    db = load_database(spark, root)
+    report, rejected, new_db = changes.cascade_rekey(db, table, key_changes)
+    _write_changed(db, new_db, out)
+    rejected.write.mode("errorifexists").parquet(f"{out}/_rejected.parquet")
+    return _saved(spark, report, out, "_report")
+
+
+def truncate_tables(
+    spark: SparkSession, root: str, tables: tuple[str, ...] = ("person", "mission"), out_dir: str | None = None
+) -> DataFrame:
+    """Empty `tables` and everything that references them; writes the emptied tables."""
+    out = _out(spark, out_dir, "truncate")
+    db = load_database(spark, root)
+    report, new_db = changes.truncate_tables(db, list(tables))
+    _write_changed(db, new_db, out)
+    return _saved(spark, report, out, "_report")
+
+
+def remove_role_conflicts(spark: SparkSession, root: str, scope: str = "agent", out_dir: str | None = None) -> DataFrame:
+    """Remove assignments in role conflict; writes the new agent_mission, returns removed rows."""
+    out = _out(spark, out_dir, "role-conflicts")
+    removed, kept = changes.remove_role_conflicts(load_database(spark, root), scope)
+    kept.write.mode("errorifexists").parquet(f"{out}/agent_mission.parquet")
+    return _saved(spark, removed, out, "_removed")
+
+
+def move_column_to_child(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Move pack_id from agent to agent_mission; writes both tables and the agents whose kit is lost."""
+    out = _out(spark, out_dir, "move-to-child")
+    assignments, agents, lost = changes.move_column_to_child(load_database(spark, root))
+    agents.write.mode("errorifexists").parquet(f"{out}/agent.parquet")
+    lost.write.mode("errorifexists").parquet(f"{out}/_lost_kits.parquet")
+    return _saved(spark, assignments, out, "agent_mission")
+
+
+def move_column_to_parent(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Move pack_id down to agent_mission and back up to agent; writes both tables and conflicts."""
+    out = _out(spark, out_dir, "move-to-parent")
+    down = move_column_to_child(spark, root, f"{out}/down")
+    agents = spark.read.parquet(f"{out}/down/agent.parquet")
+    moved, assignments, differing = changes.move_column_to_parent(agents, down)
+    assignments.write.mode("errorifexists").parquet(f"{out}/agent_mission.parquet")
+    differing.write.mode("errorifexists").parquet(f"{out}/_differing_kits.parquet")
+    return _saved(spark, moved, out, "agent")
