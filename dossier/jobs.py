@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators import analytics, changes, ingest, integrity, joins, lookups, ordering, validation
+from dossier.operators import analytics, changes, ingest, integrity, joins, lookups, ordering, reports, validation
 from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
 from dossier.sources.parquet import load_database, read_table
@@ -285,3 +285,16 @@ def move_column_to_parent(spark: SparkSession, root: str, out_dir: str | None =
     assignments.write.mode("errorifexists").parquet(f"{out}/agent_mission.parquet")
     differing.write.mode("errorifexists").parquet(f"{out}/_differing_kits.parquet")
     return _saved(spark, moved, out, "agent")
+
+
+def export_text_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Missions as labelled text blocks by mission_id, cut into 4,096-character pages.
+
+    Writes the pages as text files (in page order, form-feed separated) and as a table.
+    """
+    out = _out(spark, out_dir, "mission-report")
+    records = reports.render_report(load_database(spark, root).mission, "missions")
+    pages = reports.paginate_report(records, ["mission_id"])
+    saved = _saved(spark, pages, out, "pages")
+    reports.write_pages(saved, f"{out}/text")
+    return saved

@@ -51,3 +51,31 @@ def with_position(
     numbered = ordered.join(F.broadcast(offsets), part == F.col(_PART), "left")
     position = (start_col + F.col(_OFFSET) + F.col(_ROW).bitwiseAND(F.lit(_LOW_BITS))).cast("bigint")
     return numbered.withColumn(name, position).drop(_ROW, _PART, _OFFSET)
+
+
+def with_running_start(
+    df: DataFrame,
+    order: list[Column | str],
+    length: str,
+    name: str = "start",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add `name` = the sum of `length` over all rows before this one in `order` (a total order).
+
+    Rows are range-partitioned on the order; each partition sums its own rows with a window over
+    that partition alone (bounded by the partition size), and adds the totals of the partitions
+    before it, which are one small row per partition.
+    """
+    ordered = df.repartitionByRange(_partitions(df, num_partitions), *order).sortWithinPartitions(*order)
+    ordered = cut_lineage(ordered.withColumn(_ROW, F.monotonically_increasing_id()))
+    part = F.shiftright(F.col(_ROW), 33)
+    ordered = ordered.withColumn(_PART, part)
+    totals = ordered.groupBy(_PART).agg(F.sum(length).alias("__total"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias(_OFFSET))
+    inside = Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(length).over(inside), F.lit(0))
+    numbered = ordered.withColumn("__local", local).join(F.broadcast(offsets), _PART, "left")
+    return numbered.withColumn(name, (F.col(_OFFSET) + F.col("__local")).cast("bigint")).drop(
+        _ROW, _PART, _OFFSET, "__local"
+    )
