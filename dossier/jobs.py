@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.operators import analytics, changes, ingest, integrity, joins, lookups, ordering, reports, validation
 from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
+from dossier.sources import writers
 from dossier.sources.parquet import load_database, read_table
 
 
@@ -298,3 +299,16 @@ def export_text_report(spark: SparkSession, root: str, out_dir: str | None = Non
     saved = _saved(spark, pages, out, "pages")
     reports.write_pages(saved, f"{out}/text")
     return saved
+
+
+# Sinks.
+def bulk_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Copy all eleven tables, as stored, to a new location parents first; rows written per table."""
+    out = _out(spark, out_dir, "bulk-write")
+    return writers.bulk_write(load_database(spark, root, convert_times=False), out)
+
+
+def clustered_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the looked-up tables clustered by their filter columns; rows written per table."""
+    out = _out(spark, out_dir, "clustered")
+    return writers.clustered_write(load_database(spark, root), out)
