@@ -13,6 +13,8 @@ from dossier.operators import analytics, changes, ingest, integrity, joins, look
 from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
 from dossier.sources import writers
+from dossier.streaming import requests as requests_stream
+from dossier.streaming import results as results_stream
 from dossier.sources.parquet import load_database, read_table
 
 
@@ -312,3 +314,18 @@ def clustered_write(spark: SparkSession, root: str, out_dir: str | None = None)
     """Rewrite the looked-up tables clustered by their filter columns; rows written per table."""
     out = _out(spark, out_dir, "clustered")
     return writers.clustered_write(load_database(spark, root), out)
+
+
+# Streams. The source is the folder holding the stored files, filtered by file name.
+def stream_mission_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "result-stream")
+    return results_stream.stream_mission_results(
+        spark, root, out, f"{out}/_checkpoint", file_pattern="mission_result*.parquet"
+    )
+
+
+def stream_profile_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "request-stream")
+    db = load_database(spark, root)
+    requests_stream.consume_requests(spark, db, root, out, f"{out}/_checkpoint", file_pattern="profile_request*.parquet")
+    return requests_stream.finalize_requests(spark, db, out)

@@ -180,12 +180,13 @@ def _typed_edit_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("_info", F.col("info")).withColumn("_person_id", F.col("_person"))
 
 
-def apply_profile_requests(db: Database, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Outcomes per request, the new unit_profile table, and the rejected requests.
+def outcomes_of_checked(db: Database, checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcomes, new unit_profile and rejected requests from checked submissions.
 
-    Inserts get new ids above every existing profile, dense in request_id order.
+    Inserts get new ids above every existing profile, dense in request_id order; each edited
+    profile takes its latest edit.
     """
-    checked = cut_lineage(checked_requests(db, requests))
+    checked = cut_lineage(checked)
     inserts = checked.filter(F.col("action") == "insert")
     numbered = assign_keys(inserts, "_new_id", ["request_id"], next_key(db.unit_profile, "unit_profile_id"))
     outcomes = numbered.select(*OUTCOME_COLUMNS[:3], F.col("_new_id").alias("unit_profile_id")).unionByName(
@@ -205,10 +206,15 @@ def apply_profile_requests(db: Database, requests: DataFrame) -> tuple[DataFrame
         F.col("_agent").alias("agent_id"),
         F.col("_operator").alias("operator_id"),
     )
-    rejected = checked.filter(F.col("action") == "reject").select(*requests.columns, "reason")
+    rejected = checked.filter(F.col("action") == "reject").select("request_id", "received_at", "info", "reason")
     return outcomes, updated.unionByName(inserted), rejected
 
 
+def apply_profile_requests(db: Database, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcomes per request, the new unit_profile table, and the rejected requests."""
+    return outcomes_of_checked(db, checked_requests(db, requests))
+
+
 def update_profiles(db: Database, requests: DataFrame) -> DataFrame:
     """unit_profile with valid edits applied: latest received_at wins, ties by higher request_id.
 
