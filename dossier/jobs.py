@@ -7,9 +7,12 @@ the session's checkpoint location (or the `out_dir` given) and return their repo
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dossier.operators import analytics, changes, ingest, integrity, joins, lookups, ordering, reports, validation
+from dossier.operators import analytics, changes, generate, ingest, integrity, joins, lookups, ordering, reports, validation
 from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
 from dossier.sources import writers
@@ -329,3 +332,31 @@ def stream_profile_requests(spark: SparkSession, root: str, out_dir: str | None
     db = load_database(spark, root)
     requests_stream.consume_requests(spark, db, root, out, f"{out}/_checkpoint", file_pattern="profile_request*.parquet")
     return requests_stream.finalize_requests(spark, db, out)
+
+
+def generate_database(
+    spark: SparkSession, root: str, seed: int = 7, today: str = "2021-01-01", out_dir: str | None = None
+) -> DataFrame:
+    """Generate a new database as large as the one under `root`, with its names as vocabularies.
+
+    Writes all tables parents first with a commit manifest and returns rows per table.
+    """
+    out = _out(spark, out_dir, "generated")
+    db = load_database(spark, root, convert_times=False)
+    sizes = {name: db[name].count() for name in LOAD_ORDER}
+    per_mission = sizes["mission_result"] // max(sizes["mission"], 1)
+    counts = generate.Counts(
+        persons=sizes["person"],
+        operators=sizes["operator_role"],
+        packs=sizes["pack"],
+        missions=sizes["mission"],
+        results=2 * per_mission,
+        agents=sizes["agent"],
+        assignments=2 * sizes["agent_mission"],
+        profiles=sizes["unit_profile"],
+        items=sizes["gear"],
+    )
+    names = db.person.select("name").filter(F.length("name") <= 50)
+    call_signs = db.agent.select(F.regexp_replace("name", "[\r\n]+$", "").alias("name")).filter(F.length("name") <= 50)
+    new = generate.generate_database(spark, counts, seed, dt.date.fromisoformat(today), names, call_signs)
+    return writers.bulk_write(new, out)
