@@ -63,7 +63,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def validate_periods(requests: DataFrame) -> DataFrame:
     cols = period_columns(F.col("period"))
     return distinct_requests(requests).select(
-        "request_id", cols["date_from"], cols["date_to"], cols["is_reversed"], cols["reason"]
+        "request_id", *[cols[name].alias(name) for name in ("date_from", "date_to", "is_reversed", "reason")]
     )
 
 
