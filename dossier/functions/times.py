@@ -11,10 +11,6 @@ DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 ISO_OFFSET = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)([+-]\d{2})$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group)
-
-
 def _wall_time(y, mo, d, h, mi, s) -> Column:
     """A timestamp without zone, or NULL for impossible fields (31 February, hour 24, second 60)."""
     hour = h.cast("int")
@@ -32,26 +28,17 @@ def result_time(text: Column | str) -> Column:
 
     Accepts the whole string only, with no surrounding blanks: `dd-MM-yyyy HH:mm:ss` (UTC wall
     time) or `yyyy-MM-dd HH:mm:ss[.ffffff]±HH`, shifted by its offset to UTC. Independent of the
-    session time zone.
+    session time zone. One pattern match picks the form; the fields then sit at fixed positions.
     """
     t = F.col(text) if isinstance(text, str) else text
-    day_first = _wall_time(
-        _part(t, DAY_FIRST, 3),
-        _part(t, DAY_FIRST, 2),
-        _part(t, DAY_FIRST, 1),
-        _part(t, DAY_FIRST, 4),
-        _part(t, DAY_FIRST, 5),
-        _part(t, DAY_FIRST, 6),
-    )
-    iso_local = _wall_time(
-        _part(t, ISO_OFFSET, 1),
-        _part(t, ISO_OFFSET, 2),
-        _part(t, ISO_OFFSET, 3),
-        _part(t, ISO_OFFSET, 4),
-        _part(t, ISO_OFFSET, 5),
-        _part(t, ISO_OFFSET, 6),
-    )
-    offset_hours = _part(t, ISO_OFFSET, 7).cast("int")
+
+    def at(pos, length):
+        return F.substring(t, pos, length)
+
+    day_first = _wall_time(at(7, 4), at(4, 2), at(1, 2), at(12, 2), at(15, 2), at(18, 2))
+    seconds = F.substring(t, F.lit(18), F.length(t) - F.lit(20))
+    iso_local = _wall_time(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), seconds)
+    offset_hours = F.substring(t, -3, 3).cast("int")
     iso = iso_local - F.make_dt_interval(F.lit(0), offset_hours)
     return (
         F.when(t.rlike(DAY_FIRST), day_first)
