@@ -45,6 +45,16 @@ def test_filters_reach_the_scan_and_no_python_udf(spark, data_dir):
 
 
 def test_sorted_listing_has_no_single_partition_window(spark, data_dir):
+    """Only the per-partition row counts (one row per partition) may meet in one task.
+
+    The offsets of the partitions are a running sum over those counts; the table's own rows must
+    never be gathered into a single partition.
+    """
     df = jobs.missions_by_name(spark, f"{data_dir}/sf0.01")
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in text
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    for i in singles:
+        child = lines[i + 1]
+        assert "HashAggregate" in child and "count(1)" in child and "__part" in child, child
+    data_scans = [line for line in lines if "Scan" in line and "mission_id" in line]
+    assert data_scans
