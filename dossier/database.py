@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +10,22 @@ from dossier.schema import TABLES
 
 
 class Database(Mapping[str, DataFrame]):
-    """Maps table names to DataFrames. Changes return a new Database; nothing is mutated."""
+    """Maps table names to DataFrames. Changes return a new Database; nothing is mutated.
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+    A table may be given as a function returning its DataFrame; it is then opened on first use,
+    so a query touching three tables does not list the files of all eleven.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         self.spark = spark
-        self._tables = dict(tables)
+        self._tables = dict(tables._tables) if isinstance(tables, Database) else dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
+        table = self._tables[name]
+        if not isinstance(table, DataFrame):
+            table = table()
+            self._tables[name] = table
+        return table
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
@@ -28,7 +36,7 @@ class Database(Mapping[str, DataFrame]):
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("_tables", {})
         if name in tables:
-            return tables[name]
+            return self[name]
         raise AttributeError(name)
 
     def replace(self, **tables: DataFrame) -> Database:
@@ -38,7 +46,7 @@ class Database(Mapping[str, DataFrame]):
 
     def register_views(self) -> None:
         """Expose every table as a temporary view for ad hoc `spark.sql`."""
-        for name, df in self._tables.items():
+        for name, df in self.items():
             df.createOrReplaceTempView(name)
 
     def empty(self, name: str, stored: bool = False) -> DataFrame:

@@ -292,6 +292,37 @@ FROM c
 APPLY_PROFILE_REQUESTS_SQL = _apply_requests_sql()
 
 
+def _update_profiles_sql() -> str:
+    from dossier.operators.validation import _fields_sql, _period_date_sql, _period_sql
+
+    num = "'\\s*[+-]?[0-9]+\\s*'"
+    profile = f"CASE WHEN regexp_full_match(unit_profile_id, {num}) THEN try_cast(trim(unit_profile_id) AS BIGINT) END"
+    return f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM profile_request),
+v AS (SELECT request_id, received_at, info, rank, person_id, {profile} AS upnum,
+        {_period_sql('period')} AS preason, {_fields_sql()} AS freason,
+        {_period_date_sql('period', True)} AS d1, {_period_date_sql('period', False)} AS d2
+      FROM r WHERE length(trim(coalesce(unit_profile_id, ''))) > 0),
+e AS (SELECT upnum, info, CAST(trim(rank) AS INTEGER) AS rank, CAST(trim(person_id) AS BIGINT) AS person_id,
+        d1, d2, row_number() OVER (PARTITION BY upnum ORDER BY received_at DESC, request_id DESC) AS k
+      FROM v
+      WHERE preason IS NULL AND freason IS NULL
+        AND upnum IN (SELECT unit_profile_id FROM unit_profile)
+        AND CAST(trim(person_id) AS BIGINT) IN (SELECT person_id FROM person))
+SELECT p.unit_profile_id,
+       CASE WHEN e.upnum IS NULL THEN p.info ELSE e.info END AS info,
+       CASE WHEN e.upnum IS NULL THEN p.rank ELSE e.rank END AS rank,
+       CASE WHEN e.upnum IS NULL THEN p.person_id ELSE e.person_id END AS person_id,
+       CASE WHEN e.upnum IS NULL THEN p.date_from ELSE e.d1 END AS date_from,
+       CASE WHEN e.upnum IS NULL THEN p.date_to ELSE e.d2 END AS date_to,
+       p.agent_id, p.operator_id
+FROM unit_profile p LEFT JOIN (SELECT * FROM e WHERE k = 1) e ON p.unit_profile_id = e.upnum
+"""
+
+
+UPDATE_PROFILES_SQL = _update_profiles_sql()
+
+
 def _load_report_sql() -> str:
     from dossier.functions.sql import result_time_sql
 

@@ -153,10 +153,10 @@ FROM v
 
 _INT = "'\\s*[+-]?[0-9]+\\s*'"
 
-VALIDATE_FIELDS_SQL = f"""
-WITH r AS (SELECT DISTINCT ON (request_id) * FROM profile_request),
-v AS (SELECT request_id, rank, person_id, agent_id, operator_id,
-  CASE WHEN NOT regexp_full_match(rank, {_INT}) THEN 'bad_rank'
+
+def _fields_sql() -> str:
+    """DuckDB expression giving the field rule of a profile submission that fails first, or NULL."""
+    return f"""CASE WHEN NOT regexp_full_match(rank, {_INT}) THEN 'bad_rank'
        WHEN try_cast(trim(rank) AS DECIMAL(38,0)) NOT BETWEEN 1 AND 4 THEN 'rank_out_of_range'
        WHEN NOT regexp_full_match(person_id, {_INT}) OR try_cast(trim(person_id) AS BIGINT) IS NULL
             THEN 'bad_person_id'
@@ -164,7 +164,13 @@ v AS (SELECT request_id, rank, person_id, agent_id, operator_id,
             OR try_cast(trim(agent_id) AS BIGINT) IS NULL) THEN 'bad_agent_id'
        WHEN operator_id IS NOT NULL AND (NOT regexp_full_match(operator_id, {_INT})
             OR try_cast(trim(operator_id) AS BIGINT) IS NULL) THEN 'bad_operator_id'
-       WHEN length(trim(coalesce(info, ''))) = 0 THEN 'empty_info' END AS reason
+       WHEN length(trim(coalesce(info, ''))) = 0 THEN 'empty_info' END"""
+
+
+VALIDATE_FIELDS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM profile_request),
+v AS (SELECT request_id, rank, person_id, agent_id, operator_id,
+  {_fields_sql()} AS reason
   FROM r)
 SELECT request_id,
        CASE WHEN reason IS NULL THEN CAST(trim(rank) AS INTEGER) END AS rank,

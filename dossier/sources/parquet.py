@@ -38,10 +38,12 @@ def typed_results(results: DataFrame) -> DataFrame:
 
 def load_database(spark: SparkSession, root: str, convert_times: bool = True) -> Database:
     """All eleven tables under `root`. With `convert_times`, result times are TIMESTAMP_NTZ."""
-    tables = {name: read_table(spark, root, name) for name in LOAD_ORDER}
-    if convert_times:
-        tables["mission_result"] = typed_results(tables["mission_result"])
-    return Database(spark, tables)
+    def opener(name: str):
+        if name == "mission_result" and convert_times:
+            return lambda: typed_results(read_table(spark, root, name))
+        return lambda: read_table(spark, root, name)
+
+    return Database(spark, {name: opener(name) for name in LOAD_ORDER})
 
 
 def load_tables(spark: SparkSession, root: str) -> Database:
