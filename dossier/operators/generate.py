@@ -51,6 +51,8 @@ class Generator:
     call_signs: DataFrame  # vocabulary of call signs: (word)
     tables: dict = field(default_factory=dict)
     _indexed: dict = field(default_factory=dict)
+    # Tables whose keys are known to be exactly first, first + 1, ..., first + n - 1: (first, n).
+    dense: dict = field(default_factory=dict)
 
     def _numbered(self, label: str, frame: DataFrame, column: str, index: str) -> tuple[DataFrame, int]:
         """`frame` numbered 0..n-1 by `column`, with n; reused while the frame is unchanged."""
@@ -100,7 +102,17 @@ class Generator:
         return drawn.join(words, "_w", "left").withColumn(column, F.col("_word")).drop("_w", "_word")
 
     def parent_key(self, df: DataFrame, parent: str, table: str, column: str) -> DataFrame:
-        """Add `column` = the key of a parent row drawn uniformly from all current parent rows."""
+        """Add `column` = the key of a parent row drawn uniformly from all current parent rows.
+
+        Index i stands for the parent with the i-th smallest key. When the parent's keys are known
+        to be dense, that key is computed directly; otherwise the parents are numbered and joined.
+        """
+        if parent in self.dense:
+            first, n = self.dense[parent]
+            if n == 0:
+                return df.withColumn(column, F.lit(None).cast("bigint"))
+            drawn = F.pmod(self.hash(table, column, F.col("_row")), F.lit(n)) + F.lit(first)
+            return df.withColumn(column, drawn.cast("bigint"))
         key = TABLES[parent].key
         parents, n = self._numbered(f"parent:{parent}", self.tables[parent], key, "_p")
         parents = parents.withColumnRenamed(key, "_pk")
@@ -109,17 +121,31 @@ class Generator:
         drawn = df.withColumn("_p", F.pmod(self.hash(table, column, F.col("_row")), F.lit(n)))
         return drawn.join(parents, "_p", "left").withColumn(column, F.col("_pk")).drop("_p", "_pk")
 
+    def start_key(self, table: str) -> int:
+        """The first key for new rows of `table`: one above its largest key."""
+        if table in self.dense:
+            first, n = self.dense[table]
+            return first + n
+        return next_key(self.tables[table], TABLES[table].key) if table in self.tables else 1
+
     def rows(self, table: str, count: int) -> DataFrame:
         """`count` new rows with `_row` (0-based draw id) and keys above the table's largest."""
-        start = next_key(self.tables[table], TABLES[table].key) if table in self.tables else 1
+        start = self.start_key(table)
         return self.spark.range(count).select(
             F.col("id").alias("_row"), (F.col("id") + F.lit(start)).alias(TABLES[table].key)
         )
 
-    def add(self, table: str, new_rows: DataFrame) -> DataFrame:
+    def add(self, table: str, new_rows: DataFrame, count: int | None = None) -> DataFrame:
+        """Append rows to `table`. `count` is given when the new keys are exactly the next
+        `count` keys, so a table that was dense stays dense."""
         spec = TABLES[table]
         typed = new_rows.select(*[F.col(c.name).cast(spec.schema(stored=True)[c.name].dataType) for c in spec.columns])
         self.tables[table] = self.tables[table].unionByName(typed) if table in self.tables else typed
+        if count is not None and table in self.dense:
+            first, n = self.dense[table]
+            self.dense[table] = (first, n + count)
+        else:
+            self.dense.pop(table, None)
         return typed
 
     # Tables -----------------------------------------------------------------------------------
@@ -127,11 +153,11 @@ class Generator:
     def persons(self, count: int) -> DataFrame:
         rows = self.rows("person", count)
         rows = self.word(rows, self.names, "person", "name")
-        return self.add("person", rows.withColumn("bio", self.text("person", "bio", F.col("_row"))))
+        return self.add("person", rows.withColumn("bio", self.text("person", "bio", F.col("_row"))), count)
 
     def med_records(self, persons: DataFrame) -> DataFrame:
         """Exactly one record per new person."""
-        start = next_key(self.tables["med_record"], "med_record_id") if "med_record" in self.tables else 1
+        start = self.start_key("med_record")
         base = with_position(persons.select("person_id"), ["person_id"], "med_record_id", start=start)
         row = F.col("person_id")
         return self.add(
@@ -153,13 +179,14 @@ class Generator:
             "operator_role",
             rows.select("operator_id", self.text("operator_role", "info", r).alias("info"),
                         (self.uniform("operator_role", "available", r) < 0.5).alias("available")),
+            count,
         )
 
     def packs(self, count: int) -> DataFrame:
         r = F.col("_row")
         rows = self.rows("pack", count)
         return self.add("pack", rows.select("pack_id", self.label("pack", "name", r).alias("name"),
-                                            self.text("pack", "info", r).alias("info")))
+                                            self.text("pack", "info", r).alias("info")), count)
 
     def missions(self, count: int) -> DataFrame:
         r = F.col("_row")
@@ -175,6 +202,7 @@ class Generator:
                 "operator_id",
                 F.element_at(statuses, self.integer("mission", "mission_status", r, 1, len(MISSION_STATUSES))).alias("mission_status"),
             ),
+            count,
         )
 
     def results(self, missions: DataFrame, number: int) -> DataFrame:
@@ -193,7 +221,7 @@ class Generator:
         span = (RESULT_END - RESULT_START).total_seconds()
         end = RESULT_END.replace(tzinfo=dt.timezone.utc).timestamp()
         seconds = F.floor(F.lit(end) - F.lit(span) * F.exp(F.sum("_log").over(chain)))
-        start = next_key(self.tables["mission_result"], "mission_result_id") if "mission_result" in self.tables else 1
+        start = self.start_key("mission_result")
         timed = steps.withColumn("_seconds", seconds)
         keyed = with_position(timed, ["mission_id", "_step"], "mission_result_id", start=start)
         return self.add(
@@ -214,6 +242,7 @@ class Generator:
             "agent",
             rows.select("agent_id", F.regexp_replace("name", "[\r\n]+$", "").alias("name"),
                         (self.uniform("agent", "available", r) < 0.5).alias("available"), "pack_id"),
+            count,
         )
 
     def assignments(self, trials: int) -> DataFrame:
@@ -222,7 +251,7 @@ class Generator:
         rows = self.spark.range(trials).select(F.col("id").alias("_row")).filter(self.uniform("agent_mission", "keep", r) < 0.5)
         rows = self.parent_key(rows, "agent", "agent_mission", "agent_id")
         rows = self.parent_key(rows, "mission", "agent_mission", "mission_id")
-        start = next_key(self.tables["agent_mission"], "agent_mission_id") if "agent_mission" in self.tables else 1
+        start = self.start_key("agent_mission")
         keyed = with_position(rows, ["_row"], "agent_mission_id", start=start)
         return self.add(
             "agent_mission",
@@ -251,19 +280,20 @@ class Generator:
                 F.when(role < 0.5, F.col("_agent")).alias("agent_id"),
                 F.when(role >= 0.25, F.col("_operator")).alias("operator_id"),
             ),
+            count,
         )
 
     def items(self, count: int) -> DataFrame:
         r = F.col("_row")
         rows = self.parent_key(self.rows("gear", count), "pack", "gear", "pack_id")
         return self.add("gear", rows.select("item_id", self.label("gear", "name", r).alias("name"),
-                                            self.text("gear", "info", r).alias("info"), "pack_id"))
+                                            self.text("gear", "info", r).alias("info"), "pack_id"), count)
 
     def loot(self, results: DataFrame) -> DataFrame:
         """One loot for each new result with p = 0.15."""
         r = F.col("mission_result_id")
         kept = results.select("mission_result_id").filter(self.uniform("loot", "keep", r) < 0.15)
-        start = next_key(self.tables["loot"], "loot_id") if "loot" in self.tables else 1
+        start = self.start_key("loot")
         keyed = with_position(kept, ["mission_result_id"], "loot_id", start=start)
         return self.add(
             "loot",
@@ -288,7 +318,9 @@ def generate_database(
     gen = Generator(spark, seed, today, names, call_signs, dict(base) if base is not None else {})
     empty = {name: spark.createDataFrame([], TABLES[name].schema(stored=True)) for name in LOAD_ORDER}
     for name, df in empty.items():
-        gen.tables.setdefault(name, df)
+        if name not in gen.tables:
+            gen.tables[name] = df
+            gen.dense[name] = (1, 0)
     persons = gen.persons(counts.persons)
     gen.operators(counts.operators)
     gen.packs(counts.packs)
