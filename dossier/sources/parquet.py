@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dossier.database import Database
 from dossier.functions.times import result_time
@@ -22,9 +23,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table, typed by its declared schema; a missing table reads as empty."""
-    schema = spec_of(name).schema(stored=True)
+def holds_typed_times(spark: SparkSession, root: str, name: str) -> bool:
+    """True when the files of `name` already store its text-kept columns (result times) typed,
+    as the typed tables written by the raw load do. Only a Parquet footer is read."""
+    text_kept = [c for c in spec_of(name).columns if c.stored_as_text]
+    path = table_path(root, name)
+    if not text_kept or not _exists(spark, path):
+        return False
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    return all(c.name in stored and not isinstance(stored[c.name], T.StringType) for c in text_kept)
+
+
+def read_table(spark: SparkSession, root: str, name: str, typed: bool = False) -> DataFrame:
+    """One stored table, typed by its declared schema; a missing table reads as empty.
+
+    With `typed`, text-kept columns (result times) are read with their real type.
+    """
+    schema = spec_of(name).schema(stored=not typed)
     path = table_path(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -37,10 +52,21 @@ def typed_results(results: DataFrame) -> DataFrame:
 
 
 def load_database(spark: SparkSession, root: str, convert_times: bool = True) -> Database:
-    """All eleven tables under `root`. With `convert_times`, result times are TIMESTAMP_NTZ."""
+    """All eleven tables under `root`. With `convert_times`, result times are TIMESTAMP_NTZ.
+
+    Result times already stored typed are read typed, whatever `convert_times` says, so range
+    filters on them reach the Parquet scan.
+    """
+
     def opener(name: str):
-        if name == "mission_result" and convert_times:
-            return lambda: typed_results(read_table(spark, root, name))
+        if name == "mission_result":
+            def results() -> DataFrame:
+                if holds_typed_times(spark, root, name):
+                    return read_table(spark, root, name, typed=True)
+                stored = read_table(spark, root, name)
+                return typed_results(stored) if convert_times else stored
+
+            return results
         return lambda: read_table(spark, root, name)
 
     return Database(spark, {name: opener(name) for name in LOAD_ORDER})

@@ -58,3 +58,15 @@ def test_sorted_listing_has_no_single_partition_window(spark, data_dir):
         assert "HashAggregate" in child and "count(1)" in child and "__part" in child, child
     data_scans = [line for line in lines if "Scan" in line and "mission_id" in line]
     assert data_scans
+
+
+def test_typed_tables_of_the_raw_load_push_the_time_range_to_the_scan(spark, data_dir, scratch):
+    """Tables written by the raw load keep result times typed; reading them back must not parse
+    text again, and the closed time range must reach the Parquet scan."""
+    root = f"{data_dir}/sf0.01"
+    jobs.load_raw_database(spark, root, f"{scratch}/load")
+    typed = f"{scratch}/load/tables"
+    from_typed = jobs.results_in_period(spark, typed)
+    plan = from_typed._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(time" in plan and "LessThanOrEqual(time" in plan
+    assert from_typed.exceptAll(jobs.results_in_period(spark, root)).count() == 0
