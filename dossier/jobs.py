@@ -306,6 +306,22 @@ def export_text_report(spark: SparkSession, root: str, out_dir: str | None = Non
     return saved
 
 
+def export_listing_reports(
+    spark: SparkSession, root: str, kinds: list[str] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Every listing (missions, roster, persons, profiles, results, agents, operators,
+    assignments, kits, items) as labelled text blocks cut into 4,096-character pages.
+
+    Writes the pages as text files per kind (in page order, form-feed separated) and as a table
+    of (kind, page_no, text).
+    """
+    out = _out(spark, out_dir, "listing-reports")
+    pages = reports.listing_reports(load_database(spark, root), kinds)
+    saved = _saved(spark, pages, out, "pages")
+    reports.write_listing_pages(saved, f"{out}/text")
+    return saved
+
+
 # Sinks.
 def bulk_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Copy all eleven tables, as stored, to a new location parents first; rows written per table."""

@@ -1,9 +1,13 @@
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from dossier import jobs
+
 from dossier.operators import generate, integrity
-from dossier.operators.reports import paginate_report, render_report, write_pages
+from dossier.operators.reports import PAGE_SIZE, TEMPLATES, listing_sources, paginate_report, render_report, write_pages
 from dossier.functions.times import result_time
 from dossier.sources import writers
 from dossier.sources.parquet import load_database, read_table
@@ -88,3 +92,45 @@ def test_pages_join_to_the_report(spark, data_dir, scratch):
         if f.startswith("part-")
     )
     assert text.split("\f")[:-1] == [r["text"] for r in got]
+
+
+def _python_report(rows, kind):
+    template, columns = TEMPLATES[kind]
+    return "".join(template % tuple(str(r[c]) for c in columns) for r in rows)
+
+
+def _nulls_first(value):
+    return (value is not None, value)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_listing_reports_equal_python_rendering(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    db = load_database(spark, root)
+    sources = listing_sources(db)
+    got = jobs.export_listing_reports(spark, root, out_dir=f"{scratch}/reports").collect()
+    assert {r["kind"] for r in got} <= set(TEMPLATES)
+    for kind in TEMPLATES:
+        df, _ = sources[kind]
+        rows = df.collect()
+        if kind == "pack":
+            rows.sort(key=lambda r: -r["pack_id"])
+        elif kind == "mission_results":
+            rows.sort(key=lambda r: (_nulls_first(r["time"]), r["mission_result_id"]))
+        elif kind == "missions_with_person_operator":
+            rows.sort(key=lambda r: tuple(_nulls_first(r[c]) for c in TEMPLATES[kind][1]))
+        else:
+            key = df.columns[0]
+            rows.sort(key=lambda r: r[key])
+        report = _python_report(rows, kind)
+        pages = sorted((r["page_no"], r["text"]) for r in got if r["kind"] == kind)
+        expected = [(i // PAGE_SIZE + 1, report[i : i + PAGE_SIZE]) for i in range(0, len(report), PAGE_SIZE)]
+        assert pages == expected, kind
+        folder_of_kind = f"{scratch}/reports/text/kind={kind}"
+        if expected:
+            text = "".join(
+                open(f"{folder_of_kind}/{f}", encoding="utf-8").read()
+                for f in sorted(os.listdir(folder_of_kind))
+                if f.startswith("part-")
+            )
+            assert text.split("\f")[:-1] == [t for _, t in expected], kind
