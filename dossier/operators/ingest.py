@@ -5,6 +5,7 @@ Both jobs write new tables (never over a path they read) and return a small repo
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,17 +63,10 @@ def quarantined_rows(classified: DataFrame, table: str) -> DataFrame:
     )
 
 
-def load_raw_database(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Load the eleven raw tables under `root` into typed tables under `out_dir`.
-
-    Writes `tables/<name>.parquet` and `quarantine/<name>.parquet` (rows with table name and
-    reasons), and `report.parquet`: rows_read = rows_loaded + rows_quarantined + rows_duplicate.
-    """
-    if out_dir.rstrip("/") == root.rstrip("/"):
-        raise ValueError("out_dir must differ from the folder being read")
-    stats = []
-    for table in LOAD_ORDER:
-        classified = classify_rows(read_table(spark, root, table), table).persist()
+def load_raw_table(spark: SparkSession, root: str, out_dir: str, table: str) -> tuple[str, int, int, int, int]:
+    """Load one raw table: write its typed and quarantined rows, return its report row."""
+    classified = classify_rows(read_table(spark, root, table), table).persist()
+    try:
         loaded_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
         quarantined_rows(classified, table).write.mode("errorifexists").parquet(
             f"{out_dir}/quarantine/{table}.parquet"
@@ -84,8 +78,23 @@ def load_raw_database(spark: SparkSession, root: str, out_dir: str) -> DataFrame
             F.count_if(~good).alias("quarantined"),
             F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate"),
         ).first()
+    finally:
         classified.unpersist()
-        stats.append((table, int(row["read"]), int(row["loaded"]), int(row["quarantined"]), int(row["duplicate"])))
+    return table, int(row["read"]), int(row["loaded"]), int(row["quarantined"]), int(row["duplicate"])
+
+
+def load_raw_database(spark: SparkSession, root: str, out_dir: str, parallel_tables: int = 4) -> DataFrame:
+    """Load the eleven raw tables under `root` into typed tables under `out_dir`.
+
+    Writes `tables/<name>.parquet` and `quarantine/<name>.parquet` (rows with table name and
+    reasons), and `report.parquet`: rows_read = rows_loaded + rows_quarantined + rows_duplicate.
+    The tables are independent, so up to `parallel_tables` of them are loaded as concurrent
+    Spark jobs; small tables then fill the executors a large table leaves free.
+    """
+    if out_dir.rstrip("/") == root.rstrip("/"):
+        raise ValueError("out_dir must differ from the folder being read")
+    with ThreadPoolExecutor(max_workers=max(parallel_tables, 1)) as pool:
+        stats = list(pool.map(lambda table: load_raw_table(spark, root, out_dir, table), LOAD_ORDER))
     spark.createDataFrame(stats, REPORT_SCHEMA).coalesce(1).write.parquet(f"{out_dir}/report.parquet")
     return spark.read.parquet(f"{out_dir}/report.parquet")
 
