@@ -292,7 +292,7 @@ def truncate_tables(db: Database, tables: list[str]):
     for name in LOAD_ORDER:
         if any(fk.parent in emptied for fk in parents_of(name)):
             emptied.add(name)
-    new = {name: (df.limit(0) if name in emptied else df) for name, df in db.items()}
+    new = {name: (db.spark.createDataFrame([], df.schema) if name in emptied else df) for name, df in db.items()}
     report = _union(
         [
             new[name].agg(F.count(F.lit(1)).alias("rows_after")).select(F.lit(name).alias("table_name"), "rows_after")
