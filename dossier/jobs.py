@@ -121,20 +121,20 @@ def packs_newest_first(spark: SparkSession, root: str) -> DataFrame:
     return ordering.packs_newest_first(load_database(spark, root))
 
 
-def agents_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return ordering.agents_by_name(load_database(spark, root))
+def agents_by_name(spark: SparkSession, root: str, collation: str | None = None) -> DataFrame:
+    return ordering.agents_by_name(load_database(spark, root), collation)
 
 
 def missions_by_rank(spark: SparkSession, root: str) -> DataFrame:
     return ordering.missions_by_rank(load_database(spark, root))
 
 
-def missions_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return ordering.missions_by_name(load_database(spark, root))
+def missions_by_name(spark: SparkSession, root: str, collation: str | None = None) -> DataFrame:
+    return ordering.missions_by_name(load_database(spark, root), collation)
 
 
-def items_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return ordering.items_by_name(load_database(spark, root))
+def items_by_name(spark: SparkSession, root: str, collation: str | None = None) -> DataFrame:
+    return ordering.items_by_name(load_database(spark, root), collation)
 
 
 def latest_results(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

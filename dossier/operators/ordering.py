@@ -1,7 +1,8 @@
 """Sorted listings with an explicit position column, and the top-k latest reports.
 
 Ties are broken by the primary key, so every order is total and positions are repeatable.
-Strings sort by Unicode code point (binary), case-sensitive.
+Strings sort by Unicode code point (binary), case-sensitive, unless a collation is named: with
+`collation="ru"` names follow Russian dictionary order (ё beside е, case ignored first).
 """
 
 from __future__ import annotations
@@ -23,20 +24,24 @@ def packs_newest_first(db: Database) -> DataFrame:
     return _positioned(db.pack, "pack", [F.col("pack_id").desc()])
 
 
-def agents_by_name(db: Database) -> DataFrame:
-    return _positioned(db.agent, "agent", [F.col("name"), F.col("agent_id")])
+def _name(collation: str | None):
+    return F.collate(F.col("name"), collation) if collation else F.col("name")
+
+
+def agents_by_name(db: Database, collation: str | None = None) -> DataFrame:
+    return _positioned(db.agent, "agent", [_name(collation), F.col("agent_id")])
 
 
 def missions_by_rank(db: Database) -> DataFrame:
     return _positioned(db.mission, "mission", [F.col("rank"), F.col("mission_id")])
 
 
-def missions_by_name(db: Database) -> DataFrame:
-    return _positioned(db.mission, "mission", [F.col("name"), F.col("mission_id")])
+def missions_by_name(db: Database, collation: str | None = None) -> DataFrame:
+    return _positioned(db.mission, "mission", [_name(collation), F.col("mission_id")])
 
 
-def items_by_name(db: Database) -> DataFrame:
-    return _positioned(db.gear, "gear", [F.col("name"), F.col("item_id")])
+def items_by_name(db: Database, collation: str | None = None) -> DataFrame:
+    return _positioned(db.gear, "gear", [_name(collation), F.col("item_id")])
 
 
 _RESULT_COLUMNS = ("mission_result_id", "mission_id", "info", "time")

@@ -70,3 +70,15 @@ def test_typed_tables_of_the_raw_load_push_the_time_range_to_the_scan(spark, dat
     plan = from_typed._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(time" in plan and "LessThanOrEqual(time" in plan
     assert from_typed.exceptAll(jobs.results_in_period(spark, root)).count() == 0
+
+
+def test_names_in_dictionary_order_with_a_collation(spark, data_dir):
+    """With the Russian collation, ё sorts beside е instead of after я; ties still go by id."""
+    got = jobs.agents_by_name(spark, f"{data_dir}/sf0.01", collation="ru").orderBy("position").collect()
+    names = [r["name"] for r in got]
+    assert [r["position"] for r in got] == list(range(1, len(got) + 1))
+    binary = jobs.agents_by_name(spark, f"{data_dir}/sf0.01").orderBy("position").collect()
+    assert sorted(names) == sorted(r["name"] for r in binary)
+    letters = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+    first = [n[:1].lower() for n in names if n[:1].lower() in letters]
+    assert first == sorted(first, key=lambda c: letters.index(c) if c != "ё" else letters.index("е"))
