@@ -58,10 +58,17 @@ def lootless_assignments(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Parameterised lookups. Defaults: the first person's name, the first agent's call sign, and
-# fixed dates inside the stored periods.
+# fixed dates inside the stored periods. A default name is fetched as one value (a one-row
+# aggregate) so that the lookup filters on a literal, which reaches the Parquet scan and its
+# statistics and bloom filters.
+def _one_name(names: DataFrame) -> str | None:
+    row = names.first()
+    return None if row is None else row["name"]
+
+
 def agents_of_person(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     db = load_database(spark, root)
-    return joins.agents_of_person(db, name if name is not None else joins.first_person_name(db))
+    return joins.agents_of_person(db, name if name is not None else _one_name(joins.first_person_name(db)))
 
 
 def operator_medical_history(spark: SparkSession, root: str, before: str = "2000-01-01") -> DataFrame:
@@ -70,7 +77,7 @@ def operator_medical_history(spark: SparkSession, root: str, before: str = "2000
 
 def agent_equipment(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     db = load_database(spark, root)
-    return joins.agent_equipment(db, name if name is not None else joins.first_agent_name(db))
+    return joins.agent_equipment(db, name if name is not None else _one_name(joins.first_agent_name(db)))
 
 
 def results_in_period(

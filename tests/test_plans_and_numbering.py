@@ -42,6 +42,8 @@ def test_filters_reach_the_scan_and_no_python_udf(spark, data_dir):
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     medical = jobs.operator_medical_history(spark, root)._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(date_to), LessThan(date_to" in medical
+    for df in (jobs.agents_of_person(spark, root), jobs.agent_equipment(spark, root)):
+        assert "EqualTo(name," in df._jdf.queryExecution().sparkPlan().toString()
 
 
 def test_sorted_listing_has_no_single_partition_window(spark, data_dir):
