@@ -8,6 +8,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce shuffle partitions (and the files of range-clustered writes) to the advisory size
+    # rather than to many small tasks, as Spark advises for busy clusters.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
     # The streams keep every seen report and request id as deduplication state; RocksDB keeps that
     # state on local disk with an index instead of in executor memory.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.database import Database
-from dossier.schema import LOAD_ORDER
+from dossier.schema import LOAD_ORDER, parents_of
 
 MANIFEST = "_manifest.json"
 REPORT_SCHEMA = "table_name string, rows_written bigint"
@@ -34,15 +36,35 @@ def _commit(spark: SparkSession, out_dir: str, counts: list[tuple[str, int]]) ->
     return spark.read.schema(REPORT_SCHEMA).json(f"{out_dir}/{MANIFEST}")
 
 
-def bulk_write(db: Database, out_dir: str) -> DataFrame:
+def _levels(names: list[str]) -> list[list[str]]:
+    """Tables grouped by foreign-key depth: parents' level before every child's."""
+    depth: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        depth[name] = 1 + max((depth[fk.parent] for fk in parents_of(name) if fk.parent != name), default=-1)
+    return [[n for n in names if depth[n] == d] for d in sorted({depth[n] for n in names})]
+
+
+def _run_all(tasks, parallel: int) -> None:
+    """Run independent writes as concurrent Spark jobs; a failure in any is raised."""
+    with ThreadPoolExecutor(max_workers=max(parallel, 1)) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
+
+
+def bulk_write(db: Database, out_dir: str, parallel: int = 4) -> DataFrame:
     """Write every table to a new location in foreign-key order; returns rows written per table.
 
-    Each table goes to `<out_dir>/<name>.parquet` with Spark's commit protocol; the manifest,
-    written after the last table, marks the set as complete.
+    Each table goes to `<out_dir>/<name>.parquet` with Spark's commit protocol. A level of the
+    foreign-key graph starts only after every parent level is written; the tables of one level
+    are written as up to `parallel` concurrent jobs. The manifest, written after the last table,
+    marks the set as complete.
     """
     names = [name for name in LOAD_ORDER if name in db]
-    for name in names:
-        db[name].write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
+    for level in _levels(names):
+        _run_all(
+            [lambda name=name: db[name].write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet") for name in level],
+            parallel,
+        )
     return _commit(db.spark, out_dir, _counts(db.spark, out_dir, names))
 
 
@@ -52,21 +74,30 @@ def read_committed(spark: SparkSession, out_dir: str) -> Database:
     return Database(spark, {name: spark.read.parquet(f"{out_dir}/{name}.parquet") for name in listed})
 
 
-def clustered_write(db: Database, out_dir: str, files_per_table: int | None = None) -> DataFrame:
+def clustered_write(
+    db: Database, out_dir: str, files_per_table: int | None = None, parallel: int = 4
+) -> DataFrame:
     """Rewrite the looked-up tables range-clustered and sorted by their filter column.
 
     Each output file then covers a narrow, disjoint range of the column, so Parquet min/max
-    statistics (and bloom filters on names) let filters skip most files and row groups.
+    statistics (and bloom filters on names) let filters skip most files and row groups. Without
+    `files_per_table`, adaptive execution merges neighbouring ranges up to its advisory partition
+    size (with `spark.sql.adaptive.coalescePartitions.parallelismFirst` off, as `build_session`
+    sets it), so the number of files follows each table's size. The tables are written as up to
+    `parallel` concurrent jobs.
     """
     spark = db.spark
-    n = files_per_table or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for name, column in CLUSTER_COLUMNS.items():
+
+    def write(name: str, column: str) -> None:
         key = db[name].columns[0]
-        laid_out = db[name].repartitionByRange(n, F.col(column), F.col(key)).sortWithinPartitions(column, key)
-        writer = laid_out.write.mode("errorifexists")
+        order = [F.col(column), F.col(key)]
+        spread = db[name].repartitionByRange(files_per_table, *order) if files_per_table else db[name].repartitionByRange(*order)
+        writer = spread.sortWithinPartitions(column, key).write.mode("errorifexists")
         if name in BLOOM_COLUMNS:
             writer = writer.option(f"parquet.bloom.filter.enabled#{BLOOM_COLUMNS[name]}", "true")
         writer.parquet(f"{out_dir}/{name}.parquet")
+
+    _run_all([lambda name=name, column=column: write(name, column) for name, column in CLUSTER_COLUMNS.items()], parallel)
     return _commit(spark, out_dir, _counts(spark, out_dir, list(CLUSTER_COLUMNS)))
 
 

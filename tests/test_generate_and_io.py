@@ -65,6 +65,31 @@ def test_clustered_files_cover_narrow_ranges(spark, data_dir, scratch):
     assert rows_of(agents) == rows_of(read_table(spark, root, "agent"))
 
 
+def test_clustered_file_count_follows_table_size(spark, data_dir, scratch):
+    """Without a fixed file count, neighbouring ranges merge up to the advisory size: a small
+    advisory size gives several files, still covering disjoint ranges."""
+    root = f"{data_dir}/sf0.01"
+    conf = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    saved = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        writers.clustered_write(load_database(spark, root), f"{scratch}/clustered")
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    people = spark.read.parquet(f"{scratch}/clustered/person.parquet")
+    per_file = people.groupBy(F.input_file_name().alias("f")).agg(F.min("name").alias("lo"), F.max("name").alias("hi"))
+    spans = sorted((r["lo"], r["hi"]) for r in per_file.collect())
+    assert len(spans) > 1
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    assert rows_of(people) == rows_of(read_table(spark, root, "person"))
+
+
 def test_vocabulary_keeps_order_repeats_and_blank_lines(spark, scratch):
     path = f"{scratch}/words.txt"
     # Made-up word list with repeats, an empty line and trailing blanks.
