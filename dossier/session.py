@@ -12,6 +12,8 @@ RECOMMENDED_CONF = {
     # rather than to many small tasks, as Spark advises for busy clusters.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Remove the files of a reliable checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams keep every seen report and request id as deduplication state; RocksDB keeps that
     # state on local disk with an index instead of in executor memory.
     "spark.sql.streaming.stateStore.providerClass": (
