@@ -159,3 +159,36 @@ def test_listing_reports_equal_python_rendering(spark, data_dir, scratch, folder
                 if f.startswith("part-")
             )
             assert text.split("\f")[:-1] == [t for _, t in expected], kind
+
+
+def test_appended_generation_keeps_keys_references_and_proportions(spark, data_dir):
+    """Appending to existing tables: old rows stay, new keys continue above the old maximum,
+    children draw among old and new parents, and the documented proportions hold (within five
+    standard deviations)."""
+    root = f"{data_dir}/sf0.001"
+    base = load_database(spark, root, convert_times=False)
+    old_max = {name: base[name].agg(F.max(base[name].columns[0])).first()[0] for name in ("agent", "mission", "agent_mission")}
+    old_rows = {name: base[name].count() for name in ("agent", "mission", "agent_mission", "unit_profile")}
+    counts = generate.Counts(persons=200, operators=50, packs=40, missions=400, results=3, agents=100, assignments=4000, profiles=2000, items=300)
+    new = generate.generate_database(
+        spark, counts, 5, dt.date(2021, 1, 1), base.person.select("name"), base.agent.select("name"), base=base
+    )
+    assert new.agent.count() == old_rows["agent"] + 100 and new.mission.count() == old_rows["mission"] + 400
+    added = new.agent_mission.filter(F.col("agent_mission_id") > old_max["agent_mission"]).collect()
+    ids = sorted(r["agent_mission_id"] for r in added)
+    assert ids == list(range(old_max["agent_mission"] + 1, old_max["agent_mission"] + 1 + len(ids)))
+    assert abs(len(added) - 2000) <= 5 * (4000 * 0.25) ** 0.5
+    agents = {r["agent_id"] for r in new.agent.select("agent_id").collect()}
+    missions = {r["mission_id"] for r in new.mission.select("mission_id").collect()}
+    assert all(r["agent_id"] in agents and r["mission_id"] in missions for r in added)
+    assert any(r["agent_id"] <= old_max["agent"] for r in added) and any(r["agent_id"] > old_max["agent"] for r in added)
+    profiles = new.unit_profile.orderBy(F.col("unit_profile_id").desc()).collect()[:2000]
+    both = sum(r["agent_id"] is not None and r["operator_id"] is not None for r in profiles)
+    agent_only = sum(r["agent_id"] is not None and r["operator_id"] is None for r in profiles)
+    operator_only = sum(r["agent_id"] is None and r["operator_id"] is not None for r in profiles)
+    spread = 5 * (2000 * 0.25) ** 0.5
+    assert abs(both - 500) <= spread and abs(agent_only - 500) <= spread and abs(operator_only - 1000) <= spread
+    results = new.mission_result.count() - base.mission_result.count()
+    loot = new.loot.count() - base.loot.count()
+    if results:
+        assert abs(loot - 0.15 * results) <= 5 * (results * 0.15 * 0.85) ** 0.5 + 1
