@@ -24,11 +24,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "dossier") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "dossier",
+    extra_conf: dict[str, str] | None = None,
+) -> SparkSession:
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
