@@ -84,3 +84,12 @@ def test_names_in_dictionary_order_with_a_collation(spark, data_dir):
     letters = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
     first = [n[:1].lower() for n in names if n[:1].lower() in letters]
     assert first == sorted(first, key=lambda c: letters.index(c) if c != "ё" else letters.index("е"))
+
+
+def test_finished_share_shuffles_the_assignments_once(spark, data_dir):
+    """The per-agent counts and the detail rows read one exchange of the distinct pairs."""
+    df = jobs.successful_agent_missions(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+    assert plan.count("agent_mission.parquet") == 1
