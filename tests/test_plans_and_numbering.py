@@ -90,6 +90,6 @@ def test_finished_share_shuffles_the_assignments_once(spark, data_dir):
     """The per-agent counts and the detail rows read one exchange of the distinct pairs."""
     df = jobs.successful_agent_missions(spark, f"{data_dir}/sf0.01")
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in plan and "ReusedExchange" in plan
     assert plan.count("agent_mission.parquet") == 1
