@@ -90,3 +90,18 @@ def latency_by_concurrency(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("workers"),
         _rounded(_mean(F.sum("m"), F.count(F.lit(1)))).alias("mean_ms"),
     )
+
+
+CONFIGS = ("plain", "indexed", "prepared")
+
+
+def concurrency_series(log: DataFrame, configs: tuple[str, ...] = CONFIGS) -> DataFrame:
+    """One row per run with one mean-latency column per configuration, to compare them side by
+    side (NULL where a configuration has no such run). The configurations are given, so the
+    pivot needs no extra pass to find them."""
+    return (
+        latency_by_concurrency(log)
+        .groupBy("run")
+        .pivot("config", list(configs))
+        .agg(F.first("mean_ms"))
+    )
