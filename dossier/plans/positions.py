@@ -19,10 +19,14 @@ _OFFSET = "__offset"
 _LOW_BITS = (1 << 33) - 1
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _range_partitioned(df: DataFrame, order: list[Column | str], num_partitions: int | None) -> DataFrame:
+    """Rows spread over contiguous ranges of `order`, sorted inside each range.
+
+    Without a partition count, adaptive execution merges neighbouring small ranges, which keeps
+    the ranges in partition order, so a small input does not become thousands of empty tasks.
+    """
+    spread = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    return spread.sortWithinPartitions(*order)
 
 
 def with_position(
@@ -41,7 +45,7 @@ def with_position(
     if presorted:
         ordered = df
     else:
-        ordered = df.repartitionByRange(_partitions(df, num_partitions), *order).sortWithinPartitions(*order)
+        ordered = _range_partitioned(df, order, num_partitions)
     ordered = cut_lineage(ordered.withColumn(_ROW, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(_ROW), 33)
     counts = ordered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
@@ -66,7 +70,7 @@ def with_running_start(
     that partition alone (bounded by the partition size), and adds the totals of the partitions
     before it, which are one small row per partition.
     """
-    ordered = df.repartitionByRange(_partitions(df, num_partitions), *order).sortWithinPartitions(*order)
+    ordered = _range_partitioned(df, order, num_partitions)
     ordered = cut_lineage(ordered.withColumn(_ROW, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(_ROW), 33)
     ordered = ordered.withColumn(_PART, part)

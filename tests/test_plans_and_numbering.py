@@ -93,3 +93,27 @@ def test_finished_share_shuffles_the_assignments_once(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "== Final Plan ==" in plan and "ReusedExchange" in plan
     assert plan.count("agent_mission.parquet") == 1
+
+
+def test_positions_stay_dense_when_adaptive_execution_merges_ranges(spark):
+    """With no partition count, neighbouring ranges are merged to the advisory size; positions
+    must still follow the order with no gap or repeat."""
+    conf = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    saved = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        random.seed(5)
+        values = [(i, random.randint(0, 30)) for i in range(5000)]
+        df = spark.createDataFrame(values, "id bigint, v int").repartition(9)
+        got = sorted((r["position"], r["v"], r["id"]) for r in with_position(df, ["v", "id"]).collect())
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert [p for p, _, _ in got] == list(range(1, 5001))
+    assert [(i, v) for _, v, i in got] == sorted(values, key=lambda x: (x[1], x[0]))
