@@ -53,6 +53,9 @@ class Generator:
     _indexed: dict = field(default_factory=dict)
     # Tables whose keys are known to be exactly first, first + 1, ..., first + n - 1: (first, n).
     dense: dict = field(default_factory=dict)
+    # Per table, the first key and the number of rows added by the latest `rows` call; those
+    # keys are contiguous.
+    latest: dict = field(default_factory=dict)
 
     def _numbered(self, label: str, frame: DataFrame, column: str, index: str) -> tuple[DataFrame, int]:
         """`frame` numbered 0..n-1 by `column`, with n; reused while the frame is unchanged."""
@@ -131,6 +134,7 @@ class Generator:
     def rows(self, table: str, count: int) -> DataFrame:
         """`count` new rows with `_row` (0-based draw id) and keys above the table's largest."""
         start = self.start_key(table)
+        self.latest[table] = (start, count)
         return self.spark.range(count).select(
             F.col("id").alias("_row"), (F.col("id") + F.lit(start)).alias(TABLES[table].key)
         )
@@ -156,20 +160,24 @@ class Generator:
         return self.add("person", rows.withColumn("bio", self.text("person", "bio", F.col("_row"))), count)
 
     def med_records(self, persons: DataFrame) -> DataFrame:
-        """Exactly one record per new person."""
+        """Exactly one record per new person (`persons`: the rows the latest `persons` call made).
+
+        Those persons hold contiguous keys, so the i-th of them gets the i-th new record key.
+        """
         start = self.start_key("med_record")
-        base = with_position(persons.select("person_id"), ["person_id"], "med_record_id", start=start)
+        first_person, count = self.latest["person"]
         row = F.col("person_id")
         return self.add(
             "med_record",
-            base.select(
-                "med_record_id",
+            persons.select(
+                (row - F.lit(first_person) + F.lit(start)).alias("med_record_id"),
                 self.letters("med_record", "title", row, self.integer("med_record", "title#len", row, 1, TITLE_MAX)).alias("title"),
                 self.text("med_record", "info", row).alias("info"),
                 "person_id",
                 self.old_date("med_record", "date_from", row).alias("date_from"),
                 self.old_date("med_record", "date_to", row).alias("date_to"),
             ),
+            count,
         )
 
     def operators(self, count: int) -> DataFrame:
@@ -213,7 +221,7 @@ class Generator:
         """
         k = int(self.spark.range(1).select(self.integer("mission_result", "k", F.lit(0), 0, number)).first()[0])
         if k == 0:
-            return self.add("mission_result", self.spark.createDataFrame([], "mission_result_id bigint, mission_id bigint, info string, time string"))
+            return self.add("mission_result", self.spark.createDataFrame([], "mission_result_id bigint, mission_id bigint, info string, time string"), 0)
         steps = missions.select("mission_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_step"))
         draw = F.col("mission_id") * F.lit(k) + F.col("_step")
         steps = steps.withColumn("_log", F.log1p(-self.uniform("mission_result", "time", draw)))
@@ -221,9 +229,12 @@ class Generator:
         span = (RESULT_END - RESULT_START).total_seconds()
         end = RESULT_END.replace(tzinfo=dt.timezone.utc).timestamp()
         seconds = F.floor(F.lit(end) - F.lit(span) * F.exp(F.sum("_log").over(chain)))
+        # `missions` are the rows the latest `missions` call made, with contiguous keys, and each
+        # has exactly k steps: result keys follow (mission, step) order without numbering.
         start = self.start_key("mission_result")
-        timed = steps.withColumn("_seconds", seconds)
-        keyed = with_position(timed, ["mission_id", "_step"], "mission_result_id", start=start)
+        first_mission, count = self.latest["mission"]
+        position = (F.col("mission_id") - F.lit(first_mission)) * F.lit(k) + F.col("_step") - F.lit(1)
+        keyed = steps.withColumn("_seconds", seconds).withColumn("mission_result_id", position + F.lit(start))
         return self.add(
             "mission_result",
             keyed.select(
@@ -232,6 +243,7 @@ class Generator:
                 self.text("mission_result", "info", draw).alias("info"),
                 F.date_format(F.timestamp_seconds("_seconds").cast("timestamp_ntz"), "dd-MM-yyyy HH:mm:ss").alias("time"),
             ),
+            count * k,
         )
 
     def agents(self, count: int) -> DataFrame:
