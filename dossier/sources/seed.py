@@ -73,7 +73,9 @@ def seed_load(db: Database, seeds: DataFrame):
     """Load seeds for every table they name. Returns (new database, report per seed row)."""
     tables = dict(db)
     reports = []
-    named = {row["table_name"] for row in seeds.select("table_name").distinct().collect()}
+    # At most one row per declared table reaches the driver; unknown names are reported below.
+    declared = seeds.filter(F.col("table_name").isin(*TABLES)).select("table_name").distinct()
+    named = {row["table_name"] for row in declared.collect()}
     for table in [t for t in TABLES if t in named]:
         rows, report = seed_table(db, seeds, table)
         tables[table] = db[table].unionByName(rows)
