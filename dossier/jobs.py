@@ -307,7 +307,7 @@ def export_text_report(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     out = _out(spark, out_dir, "mission-report")
     records = reports.render_report(load_database(spark, root).mission, "missions")
-    pages = reports.paginate_report(records, ["mission_id"])
+    pages = reports.paginate_report(records, ["mission_id"], unique_order=True)
     saved = _saved(spark, pages, out, "pages")
     reports.write_pages(saved, f"{out}/text")
     return saved

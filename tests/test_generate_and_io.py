@@ -101,11 +101,12 @@ def test_vocabulary_keeps_order_repeats_and_blank_lines(spark, scratch):
     assert [r["line_no"] for r in got] == list(range(1, len(words) + 1))
 
 
-def test_pages_join_to_the_report(spark, data_dir, scratch):
+@pytest.mark.parametrize("unique_order", [False, True])
+def test_pages_join_to_the_report(spark, data_dir, scratch, unique_order):
     missions = load_database(spark, f"{data_dir}/sf0.001").mission
     records = render_report(missions, "missions")
     report = "".join(r["record"] for r in records.orderBy("mission_id").collect())
-    pages = paginate_report(records, ["mission_id"], page_size=1000)
+    pages = paginate_report(records, ["mission_id"], page_size=1000, unique_order=unique_order)
     got = pages.orderBy("page_no").collect()
     assert [r["page_no"] for r in got] == list(range(1, len(got) + 1))
     assert all(len(r["text"]) == 1000 for r in got[:-1])
