@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from dossier import jobs
 from dossier.plans.positions import with_position, with_running_start
+from tests.conftest import rows_of
 
 
 def plan_text(df):
@@ -117,3 +118,13 @@ def test_positions_stay_dense_when_adaptive_execution_merges_ranges(spark):
             spark.conf.set(key, value)
     assert [p for p, _, _ in got] == list(range(1, 5001))
     assert [(i, v) for _, v, i in got] == sorted(values, key=lambda x: (x[1], x[0]))
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, data_dir, scratch):
+    from dossier.__main__ import main, runnable_jobs
+
+    assert {"successful_agent_missions", "integrity_audit", "generate_database"} <= set(runnable_jobs())
+    assert "delete_rows" not in runnable_jobs()
+    root = f"{data_dir}/sf0.001"
+    main(["agents_always_loot", root, "--out", f"{scratch}/q3"], spark)
+    assert rows_of(spark.read.parquet(f"{scratch}/q3")) == rows_of(jobs.agents_always_loot(spark, root))
