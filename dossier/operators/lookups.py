@@ -71,8 +71,11 @@ def lookup_by_text(db: Database, table: str, column: str, values: DataFrame) ->
 def resolve_ids(db: Database, table: str, column: str, values: DataFrame) -> DataFrame:
     """For each distinct requested text, the lowest key of `table` with exactly that `column`, or NULL."""
     key = TABLES[table].key
-    lowest = db[table].groupBy(column).agg(F.min(key).alias(key))
-    return _requested(values, column).distinct().join(lowest, column, "left").select(column, key)
+    wanted = _requested(values, column).distinct()
+    # Only rows holding a requested text are aggregated; a text shared by very many rows is
+    # reduced by the map-side partial minimum.
+    lowest = db[table].select(column, key).join(wanted, column, "left_semi").groupBy(column).agg(F.min(key).alias(key))
+    return wanted.join(lowest, column, "left").select(column, key)
 
 
 LIST_AGENTS_SQL = "SELECT agent_id, name, available, pack_id FROM agent"
