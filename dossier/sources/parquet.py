@@ -18,9 +18,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
+    """Whether `path` exists, on the local disk or any Hadoop file system (hdfs, s3a, abfs, ...)."""
+    if "://" not in path:
         return os.path.exists(path.removeprefix("file:"))
-    return True
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def holds_typed_times(spark: SparkSession, root: str, name: str) -> bool:

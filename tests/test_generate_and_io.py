@@ -193,3 +193,11 @@ def test_appended_generation_keeps_keys_references_and_proportions(spark, data_d
     loot = new.loot.count() - base.loot.count()
     if results:
         assert abs(loot - 0.15 * results) <= 5 * (results * 0.15 * 0.85) ** 0.5 + 1
+
+
+def test_missing_tables_read_as_empty_on_any_file_system(spark, data_dir):
+    """Paths given as URIs are checked through the Hadoop file system API, as on a cluster."""
+    present = load_database(spark, f"file://{data_dir}/sf0.001")
+    assert present.person.count() == read_table(spark, f"{data_dir}/sf0.001", "person").count() > 0
+    missing = read_table(spark, f"file://{data_dir}/sf0.001/no-such-folder", "person")
+    assert missing.count() == 0 and missing.columns == present.person.columns
