@@ -87,13 +87,17 @@ def column_violations(df: DataFrame, table: str) -> DataFrame:
     ).select("table_name", "row_key", "v.rule", "v.column_name")
 
 
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per non-NULL key. Shared by the repeated-key check and, as the set of parent keys, by
+    the orphan checks, so each table's keys are aggregated and shuffled once."""
+    return df.filter(F.col(key).isNotNull()).groupBy(key).count()
+
+
 def repeated_keys(df: DataFrame, table: str) -> DataFrame:
     """Keys held by more than one row, one violation per key."""
     key = TABLES[table].key
     return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
+        key_counts(df, key)
         .filter(F.col("count") > 1)
         .select(
             F.lit(table).alias("table_name"),
@@ -107,7 +111,7 @@ def repeated_keys(df: DataFrame, table: str) -> DataFrame:
 def orphans(db: Database, fk) -> DataFrame:
     """Rows whose non-NULL reference names no parent row."""
     key = TABLES[fk.table].key
-    parents = db[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct()
+    parents = key_counts(db[fk.parent], fk.parent_key).select(F.col(fk.parent_key).alias(fk.column))
     return (
         db[fk.table]
         .select(key, fk.column)
