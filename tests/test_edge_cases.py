@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dossier.operators import analytics, changes, joins, ordering
 from dossier.schema import TABLES

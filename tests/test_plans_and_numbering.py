@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from dossier import jobs
 from dossier.plans.positions import with_position, with_running_start

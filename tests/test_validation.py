@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dossier.functions.times import result_time
 from dossier.operators import validation
