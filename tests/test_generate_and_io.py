@@ -201,3 +201,14 @@ def test_missing_tables_read_as_empty_on_any_file_system(spark, data_dir):
     assert present.person.count() == read_table(spark, f"{data_dir}/sf0.001", "person").count() > 0
     missing = read_table(spark, f"file://{data_dir}/sf0.001/no-such-folder", "person")
     assert missing.count() == 0 and missing.columns == present.person.columns
+
+
+def test_pages_of_a_key_with_very_many_copies(spark):
+    """Made-up records: one key copied 3,000 times among 100 other keys; the pages still join to
+    the report printed in key order, copies one after another."""
+    rows = [(7, "copy of seven\n")] * 3000 + [(k, f"record {k}\n") for k in range(101) if k != 7]
+    records = spark.createDataFrame(rows, "k bigint, record string").repartition(5)
+    report = "".join(text for _, text in sorted(rows, key=lambda r: r[0]))
+    got = paginate_report(records, ["k"], page_size=512).orderBy("page_no").collect()
+    assert "".join(r["text"] for r in got) == report
+    assert [r["page_no"] for r in got] == list(range(1, len(got) + 1))
