@@ -62,7 +62,10 @@ class Generator:
         cached = self._indexed.get(label)
         if cached is not None and cached[0] is frame:
             return cached[1], cached[2]
-        numbered = with_position(frame.select(F.col(column)), [column], index, start=0)
+        # Equal values (a name many persons share) are interchangeable; the scan-order id only
+        # breaks their tie so the range partitioner can split a very common value.
+        tied = frame.select(F.col(column), F.monotonically_increasing_id().alias("_tie"))
+        numbered = with_position(tied, [column, "_tie"], index, start=0).drop("_tie")
         n = numbered.count()
         self._indexed[label] = (frame, numbered, n)
         return numbered, n
