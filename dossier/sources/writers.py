@@ -90,9 +90,12 @@ def clustered_write(
 
     def write(name: str, column: str) -> None:
         key = db[name].columns[0]
-        order = [F.col(column), F.col(key)]
-        spread = db[name].repartitionByRange(files_per_table, *order) if files_per_table else db[name].repartitionByRange(*order)
-        writer = spread.sortWithinPartitions(column, key).write.mode("errorifexists")
+        # Exact copies share the column and the key; the scan-order id breaks their tie so the
+        # range partitioner can split a row with very many copies over several files.
+        tied = db[name].withColumn("_tie", F.monotonically_increasing_id())
+        order = [F.col(column), F.col(key), F.col("_tie")]
+        spread = tied.repartitionByRange(files_per_table, *order) if files_per_table else tied.repartitionByRange(*order)
+        writer = spread.sortWithinPartitions(column, key).drop("_tie").write.mode("errorifexists")
         if name in BLOOM_COLUMNS:
             writer = writer.option(f"parquet.bloom.filter.enabled#{BLOOM_COLUMNS[name]}", "true")
         writer.parquet(f"{out_dir}/{name}.parquet")
