@@ -156,3 +156,13 @@ def test_truncate_follows_references(db):
     assert counts["mission"] == counts["agent_mission"] == counts["mission_result"] == counts["loot"] == 0
     assert counts["agent"] == 5 and counts["person"] == 4
     assert new.loot.schema == db.loot.schema
+
+
+def test_sorting_keeps_every_repeat_across_chunks(spark, monkeypatch):
+    """Made-up rows with one row repeated 50 times; with chunks of 7 repeats, the sorted output
+    still holds every repeat in place."""
+    monkeypatch.setattr(analytics, "REPEAT_CHUNK", 7)
+    rows = [(1, "a", 5)] * 50 + [(1, "a", 2)] * 3 + [(2, None, 1)] * 2 + [(0, "z", 9)]
+    df = spark.createDataFrame(rows, "agent_id bigint, name string, mission_id bigint").repartition(3)
+    got = [tuple(r) for r in analytics.sorted_with_repeats(df, ["agent_id", "mission_id"]).collect()]
+    assert got == sorted(rows, key=lambda r: (r[0], r[2]))
