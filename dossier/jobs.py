@@ -198,10 +198,13 @@ def update_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
 
 # Changes. Each writes the tables it changes, parents first, under a new directory and returns
 # its report read back from storage.
-def _write_changed(before, after, out: str) -> None:
-    for name in LOAD_ORDER:
-        if after[name] is not before[name]:
-            after[name].write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+def _write_changed(before, after, out: str, parallel: int = 4) -> None:
+    changed = [name for name in LOAD_ORDER if after[name] is not before[name]]
+    for level in writers.foreign_key_levels(changed):
+        writers.run_concurrently(
+            [lambda name=name: after[name].write.mode("errorifexists").parquet(f"{out}/{name}.parquet") for name in level],
+            parallel,
+        )
 
 
 def _saved(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:

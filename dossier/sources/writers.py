@@ -36,7 +36,7 @@ def _commit(spark: SparkSession, out_dir: str, counts: list[tuple[str, int]]) ->
     return spark.read.schema(REPORT_SCHEMA).json(f"{out_dir}/{MANIFEST}")
 
 
-def _levels(names: list[str]) -> list[list[str]]:
+def foreign_key_levels(names: list[str]) -> list[list[str]]:
     """Tables grouped by foreign-key depth: parents' level before every child's."""
     depth: dict[str, int] = {}
     for name in LOAD_ORDER:
@@ -44,7 +44,7 @@ def _levels(names: list[str]) -> list[list[str]]:
     return [[n for n in names if depth[n] == d] for d in sorted({depth[n] for n in names})]
 
 
-def _run_all(tasks, parallel: int) -> None:
+def run_concurrently(tasks, parallel: int) -> None:
     """Run independent writes as concurrent Spark jobs; a failure in any is raised."""
     with ThreadPoolExecutor(max_workers=max(parallel, 1)) as pool:
         for done in [pool.submit(task) for task in tasks]:
@@ -60,8 +60,8 @@ def bulk_write(db: Database, out_dir: str, parallel: int = 4) -> DataFrame:
     marks the set as complete.
     """
     names = [name for name in LOAD_ORDER if name in db]
-    for level in _levels(names):
-        _run_all(
+    for level in foreign_key_levels(names):
+        run_concurrently(
             [lambda name=name: db[name].write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet") for name in level],
             parallel,
         )
@@ -100,7 +100,7 @@ def clustered_write(
             writer = writer.option(f"parquet.bloom.filter.enabled#{BLOOM_COLUMNS[name]}", "true")
         writer.parquet(f"{out_dir}/{name}.parquet")
 
-    _run_all([lambda name=name, column=column: write(name, column) for name, column in CLUSTER_COLUMNS.items()], parallel)
+    run_concurrently([lambda name=name, column=column: write(name, column) for name, column in CLUSTER_COLUMNS.items()], parallel)
     return _commit(spark, out_dir, _counts(spark, out_dir, list(CLUSTER_COLUMNS)))
 
 
