@@ -8,8 +8,9 @@ looked up once for each symbol that may differ, with that symbol left out. Pairs
 confirmed on their full sets.
 
 Documents with equal sets count as one. Among documents that share a part, a few pivots are
-compared with all others first; what they link needs no comparison any more, so a large group of
-copies never makes all its pairs, while no link between groups is lost.
+compared with all others first; what they link needs no comparison any more. Documents with too
+many shingles that nobody else has are settled without comparison. So a large group of copies never
+makes all its pairs, while no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -116,52 +117,92 @@ def _distance(a: str, b: str) -> Column:
     return sum((symbol(a, i) != symbol(b, i)).cast("int") for i in range(SYMBOLS))
 
 
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set."""
+    for batch in batches:
+        for key, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
+            hashes = np.frombuffer(shingles.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), key))], names=["shingle", "id"])
+
+
+def _could_link(size_a: str, common_a: str, size_b: str, common_b: str) -> Column:
+    """Whether two sets can overlap enough, given how many shingles each shares with any set at all."""
+    common = F.least(common_a, common_b)
+    return common * 100 >= (F.col(size_a) + F.col(size_b) - common) * MIN_PERCENT
+
+
+def _only_linkable(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Drop documents that cannot be linked with any other one of their key.
+
+    Shingles that no other compared document has cannot overlap. An edited copy with too many of
+    them is linked to nothing, which settles it without comparing it with the rest of its family.
+    """
+    compared = sets.join(rows.select("id").distinct(), "id", "left_semi")
+    alone = compared.mapInArrow(_single, "shingle bigint, id bigint").groupBy("shingle").agg(
+        F.count("*").alias("sets"), F.min("id").alias("id")
+    )
+    own = alone.where("sets = 1").groupBy("id").agg(F.count("*").alias("own"))
+    rows = rows.join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+    smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
+    return join_grouped(rows, smallest, "key").where(_could_link("size", "common", "smallest", "common")).drop("smallest")
+
+
 def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     """Links between documents with different sets, enough of them to join all that belong together."""
     keys = signed.mapInArrow(_parts, "key bigint, id bigint")
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
-    open_keys = cut_lineage(join_grouped(keys, shared, "key").select("key", "id", "first", "members"))
-    wanted = open_keys.select("id").distinct()
-    sets = cut_lineage(documents.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(_shingle, "id bigint, shingles binary"))
-    traits = signed.select("id", "n_shingles", "signature")
-
-    links, pivots = None, 1
-    while not open_keys.isEmpty():
-        chosen = F.col("id") == F.col("first") if pivots == 1 else F.pmod(F.xxhash64("id", F.lit(pivots)), F.col("members")) < pivots
-        compared = open_keys.withColumn("pivot", chosen)
-        if links is None:
-            compared = compared.withColumn("group", F.col("id"))
-        else:
-            groups = connected_components(links).toDF("id", "_group")
-            compared = compared.join(groups, "id", "left").withColumn("group", F.coalesce("_group", "id")).drop("_group")
-            # A key whose documents all belong together has nothing left to tell.
-            mixed = compared.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-            compared = cut_lineage(join_grouped(compared, mixed.select("key"), "key", "left_semi"))
-        centres = compared.where("pivot").select("key", F.col("id").alias("a"), F.col("group").alias("group_a"))
-        pairs = (
-            compared.select("key", F.col("id").alias("b"), F.col("group").alias("group_b"))
-            .join(centres, "key")
-            .where("group_a != group_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
+    shared_keys = cut_lineage(join_grouped(keys, shared, "key").select("key", "id", "first"))
+    wanted = shared_keys.select(F.col("id").alias("doc_id")).distinct()
+    sets = cut_lineage(documents.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle, "id bigint, shingles binary"))
+    traits = signed.select("id", F.col("n_shingles").alias("size"), "signature")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs whose signatures are near and whose sets overlap enough."""
         near = (
-            pairs.join(traits.toDF("a", "size_a", "signature_a"), "a")
+            pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct()
+            .join(traits.toDF("a", "size_a", "signature_a"), "a")
             .join(traits.toDF("b", "size_b", "signature_b"), "b")
             .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * MIN_PERCENT)
             .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
             .select("a", "b")
         )
-        found = cut_lineage(
-            near.join(sets.toDF("a", "set_a"), "a")
-            .join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b")
-            .mapInArrow(_confirm, "a bigint, b bigint")
+        with_sets = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        return cut_lineage(with_sets.select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a bigint, b bigint"))
+
+    def undecided(rows: DataFrame, links: DataFrame) -> DataFrame:
+        """Rows of keys whose documents do not all belong together yet, with the group of each."""
+        groups = connected_components(links).toDF("id", "_group")
+        grouped = rows.join(groups, "id", "left").withColumn("group", F.coalesce("_group", "id")).drop("_group")
+        mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        return join_grouped(grouped, mixed.select("key"), "key", "left_semi")
+
+    # First every document is compared with the first one of each of its keys. That one has then
+    # met all others of the key and is left out of it from here on.
+    others = shared_keys.where("id != first")
+    links = confirmed(others.select(F.col("first").alias("a"), F.col("id").alias("b")))
+    rows = undecided(others.select("key", "id"), links).drop("group")
+    rows = cut_lineage(_only_linkable(rows.join(traits.drop("signature"), "id"), sets))
+
+    # Then with the document of its key that has the fewest shingles of its own, the likely
+    # original of a family; then with more and more others, until every key is settled.
+    pivots = 1
+    while not rows.isEmpty():
+        rows = undecided(rows, links)
+        central = F.min(F.struct(F.col("size") - F.col("common"), "id"))["id"]
+        keyed = rows.groupBy("key").agg(central.alias("central"), F.count("*").alias("members"))
+        drawn = F.pmod(F.xxhash64("id", F.lit(pivots)), F.col("members")) < pivots - 1
+        rows = cut_lineage(
+            join_grouped(rows, keyed, "key").withColumn("pivot", (F.col("id") == F.col("central")) | drawn).drop("central", "members")
+        )
+        centres = rows.where("pivot").select(
+            "key", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"), F.col("common").alias("common_b")
         )
-        links = found if links is None else links.union(found)
-        open_keys = compared.where(~F.col("pivot")).select("key", "id", "first", "members")
+        pairs = rows.withColumnRenamed("id", "a").join(centres, "key").where("group != group_b")
+        links = links.union(confirmed(pairs.where(_could_link("size", "common", "size_b", "common_b")).select("a", "b")))
+        rows = rows.where(~F.col("pivot")).drop("pivot", "group")
         pivots *= PIVOT_GROWTH
-    return links if links is not None else open_keys.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    return links
 
 
 def group(documents: DataFrame, key: str = "doc_id") -> DataFrame:
