@@ -177,15 +177,16 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
         mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
         return join_grouped(grouped, mixed.select("key"), "key", "left_semi")
 
-    # First every document is compared with the first one of each of its keys. That one has then
-    # met all others of the key and is left out of it from here on.
-    others = shared_keys.where("id != first")
-    links = confirmed(others.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    rows = undecided(others.select("key", "id"), links).drop("group")
+    # First every document is compared with one other: the first document of most of its keys. That
+    # joins nearly all groups, and only keys that still hold several of them go on.
+    likely = shared_keys.where("id != first").groupBy(F.col("id").alias("b")).agg(F.mode("first").alias("a"))
+    links = confirmed(likely)
+    rows = undecided(shared_keys.select("key", "id"), links).drop("group")
     rows = cut_lineage(_only_linkable(rows.join(traits.drop("signature"), "id"), sets))
 
-    # Then with the document of its key that has the fewest shingles of its own, the likely
-    # original of a family; then with more and more others, until every key is settled.
+    # In each of these, all are compared with the document that has the fewest shingles of its own,
+    # the likely original of a family; then with more and more others. A document that has met all
+    # others of its key leaves it, until every key is settled.
     pivots = 1
     while not rows.isEmpty():
         rows = undecided(rows, links)
