@@ -144,7 +144,12 @@ def _only_linkable(rows: DataFrame, sets: DataFrame) -> DataFrame:
     own = alone.where("sets = 1").groupBy("id").agg(F.count("*").alias("own"))
     rows = rows.join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
     smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
-    return join_grouped(rows, smallest, "key").where(_could_link("size", "common", "smallest", "common")).drop("smallest")
+    # A set can only be linked with one of nearly its own size.
+    partner = F.greatest("smallest", F.col("size") * MIN_PERCENT / 100)
+    return (
+        join_grouped(rows, smallest, "key").withColumn("partner", partner)
+        .where(_could_link("size", "common", "partner", "common")).drop("smallest", "partner")
+    )
 
 
 def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
