@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first form written by the generator, taken as UTC wall time.
-DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
 # ISO form written by the database default: optional fraction and an hour offset.
-ISO_OFFSET = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)([+-]\d{2})$"
+ISO_OFFSET = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)([+-]\d{2})\z"
 
 
 def _wall_time(y, mo, d, h, mi, s) -> Column:
     """A timestamp without zone, or NULL for impossible fields (31 February, hour 24, second 60)."""
     hour = h.cast("int")
     minute = mi.cast("int")
-    seconds = s.cast("decimal(8,6)")
+    seconds = s.try_cast("decimal(8,6)")
     valid = (hour < 24) & (minute < 60) & (seconds < 60)
     return F.when(
         valid,

@@ -365,7 +365,9 @@ def generate_database(
 ) -> DataFrame:
     """Generate a new database as large as the one under `root`, with its names as vocabularies.
 
-    Writes all tables parents first with a commit manifest and returns rows per table.
+    Writes all tables parents first with a commit manifest and returns rows per table. Names and
+    call signs too long for their column cannot be used; they are listed with the reason in
+    `rejected_words` beside the tables.
     """
     out = _out(spark, out_dir, "generated")
     db = load_database(spark, root, convert_times=False)
@@ -382,7 +384,14 @@ def generate_database(
         profiles=sizes["unit_profile"],
         items=sizes["gear"],
     )
-    names = db.person.select("name").filter(F.length("name") <= 50)
-    call_signs = db.agent.select(F.regexp_replace("name", "[\r\n]+$", "").alias("name")).filter(F.length("name") <= 50)
+    names = db.person.select("name")
+    call_signs = db.agent.select(F.regexp_replace("name", "[\r\n]+$", "").alias("name"))
+    too_long = F.length("name") > 50
+    rejected = [
+        words.filter(too_long).select(F.lit(table).alias("table_name"), F.col("name").alias("word"), F.lit("too_long").alias("reason"))
+        for table, words in (("person", names), ("agent", call_signs))
+    ]
+    rejected[0].unionByName(rejected[1]).write.parquet(f"{out}/rejected_words")
+    names, call_signs = names.filter(~too_long), call_signs.filter(~too_long)
     new = generate.generate_database(spark, counts, seed, dt.date.fromisoformat(today), names, call_signs)
     return writers.bulk_write(new, out)

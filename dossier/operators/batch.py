@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.database import Database
-from dossier.plans.broadcast import range_join
+from dossier.plans.ranges import range_join
 
 LOOKUPS = (
     "agents_of_person", "operator_medical_history", "agent_equipment", "results_in_period", "assignments_ending_after",

@@ -19,6 +19,7 @@ from dossier.operators.integrity import apply_defaults, assign_keys, next_key, r
 from dossier.operators.validation import period_columns
 from dossier.functions.numbers import integer_value
 from dossier.plans.lineage import cut_lineage
+from dossier.plans.skew import join_grouped
 from dossier.schema import LOAD_ORDER, TABLES, children_of, parents_of
 
 ACTION_COLUMNS = ("table_name", "row_key", "action")
@@ -56,7 +57,7 @@ def with_parent_flags(db: Database, rows: DataFrame, table: str) -> DataFrame:
     """Add `_has_<column>`: whether each foreign key names an existing parent row."""
     for fk in parents_of(table):
         parents = _keys_of(db[fk.parent], fk.parent_key, fk.column).withColumn(f"_has_{fk.column}", F.lit(True))
-        rows = rows.join(parents, fk.column, "left")
+        rows = join_grouped(rows, parents, fk.column, "left")
     return rows
 
 
@@ -163,10 +164,8 @@ def link_profile_roles(db: Database, changes: DataFrame):
     parent = {"agent": ("agent", "agent_id"), "operator": ("operator_role", "operator_id")}
     flagged = []
     for role, (table, key) in parent.items():
-        part = changes.filter(F.col("role") == role).join(
-            _keys_of(db[table], key, "new_id").withColumn("_exists", F.lit(True)), "new_id", "left"
-        )
-        flagged.append(part)
+        known = _keys_of(db[table], key, "new_id").withColumn("_exists", F.lit(True))
+        flagged.append(join_grouped(changes.filter(F.col("role") == role), known, "new_id", "left"))
     checked = _union(flagged)
     repeats = checked.groupBy("unit_profile_id", "role").count().filter(F.col("count") > 1).drop("count")
     checked = checked.join(repeats.withColumn("_repeat", F.lit(True)), ["unit_profile_id", "role"], "left")
@@ -188,14 +187,17 @@ def link_profile_roles(db: Database, changes: DataFrame):
 
 
 def assign_operators(db: Database, changes: DataFrame):
-    """Set or replace missions' operators from (mission_id, operator_id); unknown operators rejected."""
-    checked = changes.join(
-        _keys_of(db.operator_role, "operator_id").withColumn("_exists", F.lit(True)), "operator_id", "left"
-    )
-    ok = checked.filter(F.col("_exists")).select("mission_id", "operator_id")
-    rejected = checked.filter(F.col("_exists").isNull()).select(
-        "mission_id", "operator_id", F.lit("orphan").alias("reason")
+    """Set or replace missions' operators from (mission_id, operator_id).
+
+    Unknown operators are rejected as orphan, several changes of one mission as conflict.
+    """
+    known = _keys_of(db.operator_role, "operator_id").withColumn("_exists", F.lit(True))
+    repeats = changes.groupBy("mission_id").count().filter(F.col("count") > 1).select("mission_id", F.lit(True).alias("_repeat"))
+    checked = join_grouped(join_grouped(changes, known, "operator_id", "left"), repeats, "mission_id", "left").withColumn(
+        "reason", F.when(F.col("_repeat"), F.lit("conflict")).when(F.col("_exists").isNull(), F.lit("orphan"))
     )
+    ok = checked.filter(F.col("reason").isNull()).select("mission_id", "operator_id")
+    rejected = checked.filter(F.col("reason").isNotNull()).select("mission_id", "operator_id", "reason")
     return set_columns(db.mission, "mission_id", ok, ["operator_id"]), rejected
 
 
@@ -321,8 +323,8 @@ def remove_role_conflicts(db: Database, scope: str = "agent"):
 def cascade_rekey(db: Database, table: str, changes: DataFrame):
     """Change primary keys by (old_key, new_key) and carry the new ids to referencing rows.
 
-    Rejected: taken_key (the new id exists or is claimed twice), referenced (a no_action foreign
-    key still points at the row). Returns (report: table_name, row_key, old_<key>, new_<key>;
+    Rejected: conflict (one row is given several new ids), taken_key (the new id exists or is
+    claimed twice), referenced (a no_action foreign key still points at the row). Returns (report: table_name, row_key, old_<key>, new_<key>;
     rejected changes; new database).
     """
     key = TABLES[table].key
@@ -330,8 +332,9 @@ def cascade_rekey(db: Database, table: str, changes: DataFrame):
     changes = changes.select("old_key", "new_key").distinct().join(existing, "old_key", "left_semi")
     taken = _keys_of(db[table], key, "new_key").withColumn("_taken", F.lit(True))
     claims = changes.groupBy("new_key").count().filter(F.col("count") > 1).select("new_key", F.lit(True).alias("_twice"))
-    checked = changes.join(taken, "new_key", "left").join(claims, "new_key", "left")
-    reason = F.when(F.col("_taken") | F.col("_twice"), F.lit("taken_key"))
+    repeats = changes.groupBy("old_key").count().filter(F.col("count") > 1).select("old_key", F.lit(True).alias("_repeat"))
+    checked = changes.join(taken, "new_key", "left").join(claims, "new_key", "left").join(repeats, "old_key", "left")
+    reason = F.when(F.col("_repeat"), F.lit("conflict")).when(F.col("_taken") | F.col("_twice"), F.lit("taken_key"))
     for fk in children_of(table):
         if fk.on_update == "no_action":
             holders = _keys_of(db[fk.table], fk.column, "old_key").withColumn(f"_held_{fk.table}", F.lit(True))

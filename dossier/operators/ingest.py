@@ -17,6 +17,7 @@ from dossier.functions.times import result_time
 from dossier.operators.integrity import assign_keys, next_key, row_rules, rule_broken
 from dossier.operators.validation import RANK_MAX, RANK_MIN, distinct_requests, field_columns, period_columns
 from dossier.plans.lineage import cut_lineage
+from dossier.plans.skew import join_grouped
 from dossier.schema import LOAD_ORDER, TABLES
 from dossier.sources.parquet import read_table
 
@@ -132,12 +133,14 @@ def checked_requests(db: Database, requests: DataFrame) -> DataFrame:
         (F.coalesce(F.length(trim_blanks(F.col("unit_profile_id"))), F.lit(0)) == 0).alias("_is_new"),
         integer_value(F.col("unit_profile_id")).alias("_profile"),
     )
-    req = (
-        req.join(_flagged_keys(db.person, "person_id", "_person", "_has_person"), "_person", "left")
-        .join(_flagged_keys(db.agent, "agent_id", "_agent", "_has_agent"), "_agent", "left")
-        .join(_flagged_keys(db.operator_role, "operator_id", "_operator", "_has_operator"), "_operator", "left")
-        .join(_flagged_keys(db.unit_profile, "unit_profile_id", "_profile", "_has_profile"), "_profile", "left")
-    )
+    # Half of the role ids are NULL; a splittable join keeps them from meeting in one task.
+    for table, key, typed, flag in (
+        (db.person, "person_id", "_person", "_has_person"),
+        (db.agent, "agent_id", "_agent", "_has_agent"),
+        (db.operator_role, "operator_id", "_operator", "_has_operator"),
+        (db.unit_profile, "unit_profile_id", "_profile", "_has_profile"),
+    ):
+        req = join_grouped(req, _flagged_keys(table, key, typed, flag), typed, "left")
 
     def missing(flag):
         return F.coalesce(F.col(flag), F.lit(False)) == F.lit(False)

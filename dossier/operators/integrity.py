@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dossier.database import Database
 from dossier.plans.positions import with_position
+from dossier.plans.skew import join_grouped
 from dossier.schema import FOREIGN_KEYS, LOAD_ORDER, TABLES, TableSpec
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule", "column_name")
@@ -112,11 +113,9 @@ def orphans(db: Database, fk) -> DataFrame:
     """Rows whose non-NULL reference names no parent row."""
     key = TABLES[fk.table].key
     parents = key_counts(db[fk.parent], fk.parent_key).select(F.col(fk.parent_key).alias(fk.column))
+    references = db[fk.table].select(key, fk.column).filter(F.col(fk.column).isNotNull())
     return (
-        db[fk.table]
-        .select(key, fk.column)
-        .filter(F.col(fk.column).isNotNull())
-        .join(parents, fk.column, "left_anti")
+        join_grouped(references, parents, fk.column, "left_anti")
         .select(
             F.lit(fk.table).alias("table_name"),
             F.col(key).alias("row_key"),

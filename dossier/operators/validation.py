@@ -15,7 +15,7 @@ from dossier.functions.text import ascii_digits
 from dossier.functions.times import result_time
 
 # dd.mm.yyyy-dd.mm.yyyy, whole text, after Unicode digits are read as ASCII.
-PERIOD_TEXT = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})-([0-9]{2})\.([0-9]{2})\.([0-9]{4})$"
+PERIOD_TEXT = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})-([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
 
 # Period rules, in the order they are applied; the first failure is the reason.
 PERIOD_RULES = ("bad_format", "year_high", "year_low", "bad_month", "bad_day", "bad_february", "no_such_date")

@@ -1,13 +1,10 @@
-"""Range joins against a table of requests, broadcasting it only when its size is checked."""
+"""Range joins against a table of requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest request table that is copied to every task; beyond it the join is binned.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def _month(c: Column) -> Column:
     return (F.year(c) * 12 + F.month(c) - 1).cast("int")
@@ -21,14 +18,12 @@ def range_join(
     high: str | None,
     low_inclusive: bool = True,
     high_inclusive: bool = True,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Pair each row with every request whose [low, high] range holds `rows[value]`.
 
-    A missing bound is open. With at most `max_broadcast_rows` requests (counted first) the
-    requests are broadcast and compared in place. Otherwise both sides are cut into calendar
-    months: each request is repeated for the months its range covers (open ends stop at the
-    rows' own extremes) and joined on the month, so no task compares all pairs.
+    A missing bound is open. Both sides are cut into calendar months: each request is repeated for
+    the months its range covers (open ends stop at the rows' own extremes) and joined on the month,
+    so no task compares all pairs.
     """
     v = F.col(value)
 
@@ -43,9 +38,6 @@ def range_join(
     lo = F.col(low) if low else None
     hi = F.col(high) if high else None
     candidates = rows.filter(v.isNotNull())
-    if requests.count() <= max_broadcast_rows:
-        return candidates.join(F.broadcast(requests), matches(lo, hi))
-
     extremes = candidates.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     if extremes is None or extremes["lo"] is None:
         return candidates.join(requests, F.lit(False))

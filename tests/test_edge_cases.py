@@ -1,8 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from dossier.functions.times import result_time
 from dossier.operators import analytics, changes, joins, ordering
+from dossier.operators.changes import assign_operators, cascade_rekey
+from dossier.operators.validation import period_columns
 from dossier.schema import TABLES
 from dossier.database import Database
 from tests.conftest import edge_database
@@ -166,3 +170,25 @@ def test_sorting_keeps_every_repeat_across_chunks(spark, monkeypatch):
     df = spark.createDataFrame(rows, "agent_id bigint, name string, mission_id bigint").repartition(3)
     got = [tuple(r) for r in analytics.sorted_with_repeats(df, ["agent_id", "mission_id"]).collect()]
     assert got == sorted(rows, key=lambda r: (r[0], r[2]))
+
+
+def test_times_and_periods_match_the_whole_text(spark):
+    """Made-up texts that end in a line end or a blank are unreadable, not errors."""
+    good_times, good_period = ("02-01-2015 10:00:00", "2015-07-08 12:00:00+03"), "01.01.2020-02.01.2020"
+    rows = [(time + end, good_period + end) for time in good_times for end in ("", "\n", "\r\n", " ")]
+    frame = spark.createDataFrame(rows, "time string, period string")
+    period = period_columns(F.col("period"))
+    read = frame.select(result_time("time").isNotNull(), period["reason"].isNull()).collect()
+    assert [tuple(r) for r in read] == [(True, True), (False, False), (False, False), (False, False)] * 2
+
+
+def test_repeated_changes_of_one_row_are_rejected(spark):
+    db = edge_database(spark)
+    changes = spark.createDataFrame([(3, 1), (3, 2), (1, 2)], "mission_id long, operator_id long")
+    missions, rejected = assign_operators(db, changes)
+    assert missions.count() == 4
+    assert sorted(map(tuple, rejected.collect())) == [(3, 1, "conflict"), (3, 2, "conflict")]
+    changes = spark.createDataFrame([(1, 100), (1, 200), (2, 300)], "old_key long, new_key long")
+    _, rejected, changed = cascade_rekey(db, "mission", changes)
+    assert changed.mission.count() == 4 and changed.agent_mission.count() == 8
+    assert sorted(map(tuple, rejected.collect())) == [(1, 100, "conflict"), (1, 200, "conflict")]
