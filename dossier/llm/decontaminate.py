@@ -28,22 +28,25 @@ UNITS = (
 
 _SEPARATORS = r"[\x00-\x20 ]+"
 # What stands at a word's edges is no part of it; signs that are units are.
-_EDGES = r"^[\p{Punct}&&[^%$#]]+|[\p{Punct}&&[^%$#]]+$"
+_EDGES = "!\"&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _NUMBER = r"^[#$€£+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th)?$"
 _MEASURE = r"^[$€£]?[0-9][0-9.,]*(?:%|€|\p{Alpha}{1,3})$"
 
 
+def _bare(word: Column) -> Column:
+    return F.btrim(word, F.lit(_EDGES))
+
+
 def _words(text: Column) -> Column:
-    """The words of a text without the punctuation around them, and whether a sentence ends there."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), _SEPARATORS, -1), lambda w: w.rlike(r"[\p{L}\p{N}%$€£]"))
+    """The words of a text as written; signs that stand alone are none."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), _SEPARATORS, -1), lambda w: _bare(w) != "")
 
 
 def _template(words: Column) -> Column:
     """Each word, or the placeholder for its type."""
 
-    def token(word: Column, at: Column) -> Column:
+    def token(bare: Column, at: Column) -> Column:
         before = F.when(at > 0, F.get(words, at - 1)).otherwise(F.lit("."))
-        bare = F.regexp_replace(word, _EDGES, "")
         starts_upper = (F.substring(bare, 1, 1) != F.lower(F.substring(bare, 1, 1))) & (bare != F.upper(bare))
         in_sentence = ~F.substring(before, -1, 1).isin(".", "!", "?", ":", "|")
         return (
@@ -54,7 +57,7 @@ def _template(words: Column) -> Column:
             .otherwise(F.lower(bare))
         )
 
-    return F.transform(words, token)
+    return F.transform(F.transform(words, _bare), token)
 
 
 def _windows(template: Column) -> Column:
@@ -76,7 +79,7 @@ def _runs(prepared: DataFrame, name: str) -> DataFrame:
     values = lambda i: F.filter(
         F.transform(
             F.sequence(F.lit(1), F.lit(WINDOW)),
-            lambda k: F.when(F.get("template", i + k - 1).startswith("<"), F.lower(F.regexp_replace(F.get("words", i + k - 1), _EDGES, ""))),
+            lambda k: F.when(F.get("template", i + k - 1).startswith("<"), F.lower(_bare(F.get("words", i + k - 1)))),
         ),
         lambda v: v.isNotNull(),
     )
