@@ -49,8 +49,12 @@ def _template(words: Column) -> Column:
         before = F.when(at > 0, F.get(words, at - 1)).otherwise(F.lit("."))
         starts_upper = (F.substring(bare, 1, 1) != F.lower(F.substring(bare, 1, 1))) & (bare != F.upper(bare))
         in_sentence = ~F.substring(before, -1, 1).isin(".", "!", "?", ":", "|")
+        first = F.substring(bare, 1, 1)
+        after_number = F.substring(before, 1, 1).between("0", "9")
         return (
-            F.when(F.substring(F.translate(bare, "$#+-", ""), 1, 1).between("0", "9") & bare.rlike(_NUMBER), F.lit("<number>"))
+            # Most words: no number, unit or name begins with a small letter unless a number precedes it.
+            F.when(first.between("a", "z") & ~after_number, F.lower(bare))
+            .when(F.substring(F.translate(bare, "$#+-", ""), 1, 1).between("0", "9") & bare.rlike(_NUMBER), F.lit("<number>"))
             .when(F.substring(bare, 1, 1).between("0", "9") & bare.rlike(_MEASURE), F.lit("<measure>"))
             .when(F.substring(before, 1, 1).between("0", "9") & F.lower(bare).isin(UNITS), F.lit("<unit>"))
             .when(starts_upper & in_sentence, F.lit("<name>"))
