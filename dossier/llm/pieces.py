@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,29 +26,40 @@ from dossier.llm.bytetext import Texts, slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = 32
-_BITS = np.uint64((1 << 22) - 1)
+# A task starts its list of encoded words anew beyond this number, which bounds its memory.
+KNOWN_WORDS = 500_000
+LATTICE_WORDS = 16_000
+DECODED_ROWS = 256
+_BITS = np.uint64((1 << 20) - 1)
 
 
 class Lookup:
-    """Numbers for 64-bit keys, -1 for others; most others are ruled out by a bit table."""
+    """Numbers for 64-bit keys, -1 for others. Keys that share a slot of the table form a chain."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
+        order = np.argsort(keys & _BITS, kind="stable")
         self.keys, self.values = keys[order], values[order]
-        self.maybe = np.zeros(int(_BITS) + 1, bool)
-        self.maybe[keys & _BITS] = True
+        slots = (self.keys & _BITS).astype(np.int64)
+        self.more = np.append(slots[1:] == slots[:-1], False)
+        self.table = np.full(int(_BITS) + 1, -1, np.int32)
+        self.table[slots[::-1]] = np.arange(len(keys), dtype=np.int32)[::-1]
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         found = np.full(len(keys), -1, np.int32)
-        likely = np.flatnonzero(self.maybe[keys & _BITS])
-        at = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
-        hit = self.keys[at] == keys[likely]
-        found[likely[hit]] = self.values[at[hit]]
+        at = self.table[keys & _BITS]
+        going = np.flatnonzero(at >= 0)
+        at = at[going]
+        while len(going):
+            hit = self.keys[at] == keys[going]
+            found[going[hit]] = self.values[at[hit]]
+            on = ~hit & self.more[at]
+            going, at = going[on], at[on] + 1
         return found
 
 
 def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return ((a.astype(np.uint64) << np.uint64(32)) | b.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7)
+    key = ((a.astype(np.uint64) << np.uint64(32)) | b.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return key ^ (key >> np.uint64(32))
 
 
 def merge(symbols: list[str], rank: dict[str, float]) -> tuple[list[str], tuple[str, str] | None]:
@@ -181,42 +193,76 @@ def _encode_words(pieces: Pieces, texts: Texts, starts: np.ndarray, ends: np.nda
     return flat, total[bounds[1]] - total[bounds[0]]
 
 
-def encode_rows(pieces: Pieces, texts: Texts) -> pa.ListArray:
-    """The ids of each row of the slice."""
-    filled = np.diff(texts.offsets) > 0
-    data = np.insert(texts.data, texts.offsets[:-1][filled], SPACE)
-    offsets = texts.offsets + np.concatenate(([0], np.cumsum(filled)))
-    if not len(data):
-        return pa.array([[]] * texts.rows, pa.list_(pa.int32()))
-    own = Texts(texts.first, data, offsets)
-    # A word is a run of spaces with what follows it; no piece has a space after another character.
-    space = data == SPACE
-    begins = space.copy()
-    begins[1:] &= ~space[:-1]
-    begins[offsets[:-1][filled]] = True
-    starts = np.flatnonzero(begins)
-    ends = np.append(starts[1:], len(data))
-    _, sample, word = np.unique(own.hashes(starts, ends), return_index=True, return_inverse=True)
-    sample_order = np.argsort(sample)
-    chosen = sample[sample_order]
-    ids, counts = _encode_words(pieces, own, starts[chosen], ends[chosen])
-    first = np.cumsum(counts) - counts
-    place = np.empty(len(chosen), np.int64)
-    place[sample_order] = np.arange(len(chosen))
-    # Pieces of several spaces share one rank, which the lattice cannot order: merge these as they are.
-    runs = np.flatnonzero((space[starts[chosen]]) & (ends[chosen] - starts[chosen] > 1) & space[np.minimum(starts[chosen] + 1, len(data) - 1)])
-    extra = []
-    for i in runs:
-        symbols, _ = merge(list(data[starts[chosen[i]] : ends[chosen[i]]].tobytes().decode("utf-8", "replace")), pieces.rank_of)
-        merged = [j for s in symbols for j in ([pieces.ids[s]] if s in pieces.ids else pieces.byte_ids[list(s.encode())])]
-        first[i], counts[i] = len(ids) + sum(map(len, extra)), len(merged)
-        extra.append(merged)
-    ids = np.concatenate([ids, *[np.array(e, np.int32) for e in extra]])
-    at = place[word]
-    values = ids[_ranges(first[at], counts[at])]
-    total = np.concatenate(([0], np.cumsum(counts[at])))
-    bounds = total[np.searchsorted(starts, offsets)]
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+class Encoder:
+    """Encodes the texts of a task. Words keep their ids from one slice of texts to the next."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        # Words by hash, in order; word i has the ids from first[i] on, counts[i] of them.
+        self.hashes = np.zeros(0, np.uint64)
+        self.first, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def _learn(self, texts: Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode new words, given in the order of their places in the texts."""
+        pieces, data = self.pieces, texts.data
+        # Lattices take many times the room of their words, so only some are built at once.
+        parts = [slice(at, at + LATTICE_WORDS) for at in range(0, len(starts), LATTICE_WORDS)]
+        ids, counts = (np.concatenate(c) for c in zip(*(_encode_words(pieces, texts, starts[part], ends[part]) for part in parts)))
+        first = np.cumsum(counts) - counts
+        # Pieces of several spaces share one rank, which the lattice cannot order: merge these as they are.
+        runs = np.flatnonzero((data[starts] == SPACE) & (ends - starts > 1) & (data[np.minimum(starts + 1, len(data) - 1)] == SPACE))
+        extra, size = [ids], len(ids)
+        for i in runs:
+            symbols, _ = merge(list(data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace")), pieces.rank_of)
+            merged = [j for s in symbols for j in ([pieces.ids[s]] if s in pieces.ids else pieces.byte_ids[list(s.encode())])]
+            first[i], counts[i] = size, len(merged)
+            extra.append(np.array(merged, np.int32))
+            size += len(merged)
+        hashes = np.concatenate((self.hashes, hashes))
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.first = np.concatenate((self.first, first + len(self.ids)))[order]
+        self.counts = np.concatenate((self.counts, counts))[order]
+        self.ids = np.concatenate((self.ids, *extra))
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word stands among the known ones, and whether it does."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def rows(self, texts: Texts) -> pa.ListArray:
+        """The ids of each row of the slice."""
+        filled = np.diff(texts.offsets) > 0
+        data = np.insert(texts.data, texts.offsets[:-1][filled], SPACE)
+        offsets = texts.offsets + np.concatenate(([0], np.cumsum(filled)))
+        if not len(data):
+            return pa.array([[]] * texts.rows, pa.list_(pa.int32()))
+        own = Texts(texts.first, data, offsets)
+        # A word is a run of spaces with what follows it; no piece has a space after another character.
+        space = data == SPACE
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[offsets[:-1][filled]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts[1:], len(data))
+        words, sample, word = np.unique(own.hashes(starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > KNOWN_WORDS:
+            self._forget()
+        new = np.flatnonzero(~self._find(words)[1])
+        if len(new):
+            new = new[np.argsort(sample[new])]
+            self._learn(own, words[new], starts[sample[new]], ends[sample[new]])
+        at = self._find(words)[0][word]
+        values = self.ids[_ranges(self.first[at], self.counts[at])]
+        total = np.concatenate(([0], np.cumsum(self.counts[at])))
+        bounds = total[np.searchsorted(starts, offsets)]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
 
 def _model_path(path: str | None) -> str:
@@ -235,10 +281,11 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     rows = documents.select(*others, F.expr("coalesce(cast(text as binary), X'')").alias("_bytes"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(pieces)
         for batch in batches:
             for texts in slices(batch.column(len(others))):
                 kept = batch.slice(texts.first, texts.rows).columns[: len(others)]
-                yield pa.RecordBatch.from_arrays([*kept, encode_rows(pieces, texts)], names=[*others, "ids"])
+                yield pa.RecordBatch.from_arrays([*kept, encoder.rows(texts)], names=[*others, "ids"])
 
     schema = rows.drop("_bytes").schema.add("ids", T.ArrayType(T.IntegerType()))
     return rows.mapInArrow(apply, schema)
@@ -246,19 +293,24 @@ def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
 
 def decode(encoded: DataFrame, model_path: str | None = None, output: str = "decoded") -> DataFrame:
     """The same rows with the text of their `ids` in a new column; null ids give an empty text."""
-    texts = Pieces(_model_path(model_path)).texts
+    table = pa.array(Pieces(_model_path(model_path)).texts, pa.large_binary())
     others = [name for name in encoded.columns if name != output]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(batch.schema.get_field_index("ids"))
-            # The first space is not part of the text.
-            decoded = [b"".join(texts[i] for i in ids or ())[1:] for ids in (row.as_py() for row in rows)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*others, output])
-
-    return encoded.select(*others).mapInArrow(apply, encoded.select(*others).schema.add(output, T.BinaryType())).withColumn(
-        output, F.col(output).cast("string")
-    )
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                ids = part.column(part.schema.get_field_index("ids"))
+                texts = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(False)))), pa.int32()),
+                    table.take(ids.flatten()),
+                )
+                decoded = pc.binary_join(texts, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*others, output])
+
+    decoded = encoded.select(*others).mapInArrow(apply, encoded.select(*others).schema.add(output, T.BinaryType()))
+    # The first space is not part of the text.
+    return decoded.withColumn(output, F.substr(output, F.lit(2)).cast("string"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
