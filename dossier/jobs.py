@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators import analytics, changes, generate, ingest, integrity, joins, lookups, ordering, reports, validation
+from dossier.operators import analytics, changes, generate, ingest, integrity, joins, lookups, ordering, reports, staffing, validation
 from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
 from dossier.sources import writers
@@ -57,6 +57,35 @@ def lootless_assignments(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lootless_assignments(load_database(spark, root))
 
 
+def mission_summary(spark: SparkSession, root: str) -> DataFrame:
+    return staffing.mission_summary(load_database(spark, root))
+
+
+def rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    return staffing.rank_changes(load_database(spark, root))
+
+
+def assignment_rank_check(spark: SparkSession, root: str) -> DataFrame:
+    return staffing.assignment_rank_check(load_database(spark, root))
+
+
+def open_assignments_on(spark: SparkSession, root: str, day: str = "2010-01-01") -> DataFrame:
+    return staffing.open_assignments_on(load_database(spark, root), day)
+
+
+def personnel_dossier(spark: SparkSession, root: str, day: str = "2010-01-01") -> DataFrame:
+    return staffing.personnel_dossier(load_database(spark, root), day)
+
+
+def refresh_agent_availability(
+    spark: SparkSession, root: str, day: str = "2010-01-01", out_dir: str | None = None
+) -> DataFrame:
+    """Write the agent table with the agents who are ill on `day` unavailable; returns it as stored."""
+    path = f"{out_dir or scratch_path(spark, 'availability')}/agent.parquet"
+    staffing.refresh_agent_availability(load_database(spark, root), day).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Parameterised lookups. Defaults: the first person's name, the first agent's call sign, and
 # fixed dates inside the stored periods. A default name is fetched as one value (a one-row
 # aggregate) so that the lookup filters on a literal, which reaches the Parquet scan and its
