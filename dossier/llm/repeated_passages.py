@@ -85,6 +85,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats(keys: np.ndarray, starts: np.ndarray, parts: list[bytes]) -> pa.RecordBatch:
     """Ranges of strings that start earlier in another place of the shard."""
+    # With the parts in the order of the corpus, the earlier of two strings is the one with the smaller place.
+    by_place = np.lexsort((starts, keys))
+    keys, starts, parts = keys[by_place], starts[by_place], [parts[i] for i in by_place]
     text = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(part) for part in parts])
     offsets = np.cumsum(sizes) - sizes
@@ -93,11 +96,11 @@ def _repeats(keys: np.ndarray, starts: np.ndarray, parts: list[bytes]) -> pa.Rec
     order = suffix_array(text, LENGTH)
     order = order[within[order] + LENGTH <= sizes[part[order]]]
     shared = common_prefix(text, order[1:], order[:-1], np.full(len(order) - 1, LENGTH))
-    group = np.concatenate(([0], np.cumsum(shared < LENGTH)))
-    place = np.lexsort((starts[part[order]] + within[order], keys[part[order]], group))
-    first = np.ones(len(place), bool)
-    first[1:] = group[place][1:] != group[place][:-1]
-    repeated = np.sort(order[place[~first]])
+    groups = np.concatenate(([0], np.flatnonzero(shared < LENGTH) + 1))
+    is_repeated = np.zeros(len(text), bool)
+    is_repeated[order] = True
+    is_repeated[np.minimum.reduceat(order, groups)] = False
+    repeated = np.flatnonzero(is_repeated)
     breaks = np.ones(len(repeated), bool)
     breaks[1:] = (repeated[1:] != repeated[:-1] + 1) | (part[repeated[1:]] != part[repeated[:-1]])
     begin = repeated[breaks]

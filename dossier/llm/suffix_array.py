@@ -15,33 +15,35 @@ def _push(buckets: list[list[np.ndarray]], found: np.ndarray, keys: np.ndarray)
             buckets[first].append(part)
 
 
+def _push_predecessors(text: np.ndarray, wanted: np.ndarray, source: list[np.ndarray], buckets: list[list[np.ndarray]]) -> None:
+    """Put the suffixes that start one byte before those of `source` into their buckets.
+
+    `source` may be one of the buckets and grow meanwhile.
+    """
+    done = 0
+    while done < len(source):
+        before = np.concatenate(source[done:]) - 1
+        done = len(source)
+        before = before[before >= 0]
+        before = before[wanted[before]]
+        _push(buckets, before, text[before])
+
+
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Order all suffixes from the order of `seeds`, the leftmost ones smaller than their successor."""
+    larger = ~smaller
     larger_part: list[list[np.ndarray]] = [[] for _ in range(256)]
     seeded: list[list[np.ndarray]] = [[] for _ in range(256)]
     _push(seeded, seeds, text[seeds])
     # The end of the text is the smallest suffix and comes first.
     larger_part[text[-1]].append(np.array([len(text) - 1]))
     for byte in range(256):
-        done = 0
         for source in (larger_part[byte], seeded[byte]):
-            done = 0
-            while done < len(source):
-                before = source[done] - 1
-                before = before[before >= 0]
-                before = before[~smaller[before]]
-                _push(larger_part, before, text[before])
-                done += 1
+            _push_predecessors(text, larger, source, larger_part)
     smaller_part: list[list[np.ndarray]] = [[] for _ in range(256)]
     for byte in range(255, -1, -1):
         for source in (smaller_part[byte], [part[::-1] for part in reversed(larger_part[byte])]):
-            done = 0
-            while done < len(source):
-                before = source[done] - 1
-                before = before[before >= 0]
-                before = before[smaller[before]]
-                _push(smaller_part, before, text[before])
-                done += 1
+            _push_predecessors(text, smaller, source, smaller_part)
     ordered = []
     for byte in range(256):
         ordered += larger_part[byte]
@@ -82,7 +84,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     rank = np.empty(len(leftmost), np.int64)
     rank[order] = np.concatenate(([1], 1 + np.cumsum(~equal)))
     covered = 1
-    while covered * 2 <= 2 * depth and rank.max() < len(rank):
+    # Stretches begin at least two bytes apart.
+    while covered * 2 < depth and rank.max() < len(rank):
         after = np.zeros_like(rank)
         after[:-covered] = rank[covered:]
         _, rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)
@@ -96,12 +99,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """For pairs of suffixes, how many bytes they share from their start, up to each pair's limit."""
     shared = np.zeros(len(left), np.int64)
-    going = np.flatnonzero(limit > 0)
-    while len(going):
-        a, b = left[going] + shared[going], right[going] + shared[going]
-        inside = np.maximum(a, b) < len(text)
-        going = going[inside]
-        going = going[text[a[inside]] == text[b[inside]]]
-        shared[going] += 1
-        going = going[shared[going] < limit[going]]
+    limit = np.minimum(limit, len(text) - np.maximum(left, right))
+    padded = np.append(text, np.zeros(7, np.uint8))
+    eights = np.ndarray(len(text), np.uint64, padded, strides=(1,))
+    # Eight bytes at a time as long as so many may be shared, then one by one.
+    for width, values in ((8, eights), (1, text)):
+        going = np.flatnonzero(shared + width <= limit)
+        while len(going):
+            done = shared[going]
+            going = going[values[left[going] + done] == values[right[going] + done]]
+            shared[going] += width
+            going = going[shared[going] + width <= limit[going]]
     return shared
