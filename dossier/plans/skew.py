@@ -11,11 +11,12 @@ def join_grouped(left: DataFrame, grouped: DataFrame, keys: str | list[str], how
 
     A grouped side is already dealt out by its keys, so Spark joins it in place, and a join without
     a shuffle of its own right below it is never split: one task gets every left row of a hot key.
-    Here both sides are also matched on a hash of the keys. That changes no result, but both sides
-    are then dealt out for this join, and adaptive execution splits the partitions of hot keys.
+    Here both sides are also matched on one bit made from the keys. That changes no result, but both
+    sides are then dealt out for this join, and adaptive execution splits the partitions of hot
+    keys. A single bit hardly adds to what is shuffled.
     Null keys match nothing, as in any join.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    spread = F.xxhash64(*keys)
+    spread = F.xxhash64(*keys).bitwiseAND(1)
     joined = left.withColumn("_spread", spread).join(grouped.withColumn("_spread", spread), [*keys, "_spread"], how)
     return joined.drop("_spread")
