@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dossier.llm.bytetext import slices
 from dossier.llm.suffix_array import common_prefix, suffix_array
-from dossier.plans.lineage import cut_lineage
+from dossier.plans.lineage import scratch_path
 from dossier.plans.skew import join_grouped
 
 LENGTH = 100
@@ -28,7 +28,7 @@ ANCHOR = 20
 SHARD_BYTES = 2 << 20
 
 _PLACE_BITS = np.uint64(28)
-_SECTION = "anchor bigint, code bigint, doc_id bigint, start int, stop int"
+_SECTION = "anchor bigint, code bigint, doc_id bigint, start int, length int"
 
 
 def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +61,9 @@ def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(texts.hashes(start, ends + LENGTH).view(np.int64)),
                     pa.array(keys[texts.first + row]),
                     pa.array((start - texts.offsets[row]).astype(np.int32)),
-                    pa.array((ends + LENGTH - texts.offsets[row]).astype(np.int32)),
+                    pa.array((ends + LENGTH - start).astype(np.int32)),
                 ],
-                names=["anchor", "code", "doc_id", "start", "stop"],
+                names=["anchor", "code", "doc_id", "start", "length"],
             )
 
 
@@ -77,7 +77,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([w["anchor"] for w in wanted], pa.int64()),
                     pa.array([key] * len(wanted), pa.int64()),
                     pa.array([w["start"] for w in wanted], pa.int32()),
-                    pa.array([data[w["start"] : w["stop"]] for w in wanted], pa.binary()),
+                    pa.array([data[w["start"] : w["start"] + w["length"]] for w in wanted], pa.binary()),
                 ],
                 names=["anchor", "doc_id", "start", "bytes"],
             )
@@ -164,20 +164,23 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     sections = texts.mapInArrow(_sections, _SECTION)
     often = sections.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeated = cut_lineage(join_grouped(sections, often, "anchor", "left_semi"))
+    # Stored as a table, whose columns take about half the space of a checkpoint.
+    path = scratch_path(documents.sparkSession, "sections")
+    join_grouped(sections, often, "anchor", "left_semi").write.parquet(path)
+    repeated = documents.sparkSession.read.parquet(path)
 
-    firsts = repeated.groupBy("anchor", "code").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"))
+    firsts = repeated.groupBy("anchor", "code").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"))
     copies = (
         join_grouped(repeated, firsts, ["anchor", "code"])
         .where("doc_id != first.doc_id OR start != first.start")
-        .select("doc_id", "start", "stop")
+        .select("doc_id", "start", (F.col("start") + F.col("length")).alias("stop"))
     )
     differing = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # A section of more than one string may also repeat within itself.
     wanted = (
         join_grouped(firsts, differing, "anchor", "left_semi")
         .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("anchor", "first.start", "first.stop")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "first.start", "first.length")).alias("wanted"))
     )
     parts = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         _cut, "anchor bigint, doc_id bigint, start int, bytes binary"
