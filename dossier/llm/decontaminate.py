@@ -1,7 +1,8 @@
 """Find benchmark questions in a corpus, also when their numbers, names or units were changed.
 
 Texts are brought to templates: numbers, units after them and names become typed placeholders.
-Runs of `WINDOW` template tokens are looked up among those of the benchmark by hash. For documents
+Runs of `WINDOW` template tokens are looked up among those of the benchmark by hash, and so are runs
+of the words themselves in small letters, for copies in other case. For documents
 that hold enough of an item, the values behind the placeholders are compared: a re-parameterised
 question replaces each value by one other value throughout, chance matches do not.
 """
@@ -26,6 +27,16 @@ UNITS = (
     "meters metres kilometers kilometres miles feet inches grams kilograms liters litres degrees percent"
 ).split()
 
+# Capitalised words that are no names, as they usually begin sentences and titles.
+COMMON = (
+    "a about after all also although among an and another any are as at because before between both but by calculate can "
+    "compute consider could describe determine did do does during each either every explain few find first five for four "
+    "from given had has have he her here his how however i if in into is it its last let list many more most my name next no "
+    "not now of on once one only or other our over select several she should show since so solve some such suppose ten than "
+    "that the their then there these they this those three through to today tomorrow two under until we were was what when "
+    "where whether which while who whom whose why with without would write yes yesterday you your"
+).split()
+
 _SEPARATORS = r"[\x00-\x20 ]+"
 # What stands at a word's edges is no part of it; signs that are units are.
 _EDGES = "!\"&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -48,7 +59,6 @@ def _template(words: Column) -> Column:
     def token(bare: Column, at: Column) -> Column:
         before = F.when(at > 0, F.get(words, at - 1)).otherwise(F.lit("."))
         starts_upper = (F.substring(bare, 1, 1) != F.lower(F.substring(bare, 1, 1))) & (bare != F.upper(bare))
-        in_sentence = ~F.substring(before, -1, 1).isin(".", "!", "?", ":", "|")
         first = F.substring(bare, 1, 1)
         after_number = F.substring(before, 1, 1).between("0", "9")
         return (
@@ -57,40 +67,54 @@ def _template(words: Column) -> Column:
             .when(F.substring(F.translate(bare, "$#+-", ""), 1, 1).between("0", "9") & bare.rlike(_NUMBER), F.lit("<number>"))
             .when(F.substring(bare, 1, 1).between("0", "9") & bare.rlike(_MEASURE), F.lit("<measure>"))
             .when(F.substring(before, 1, 1).between("0", "9") & F.lower(bare).isin(UNITS), F.lit("<unit>"))
-            .when(starts_upper & in_sentence, F.lit("<name>"))
+            # The same word has the same type wherever it stands, whatever comes before it.
+            .when(starts_upper & ~F.lower(bare).isin(COMMON), F.lit("<name>"))
             .otherwise(F.lower(bare))
         )
 
     return F.transform(F.transform(words, _bare), token)
 
 
-def _windows(template: Column) -> Column:
+def _windows(tokens: Column) -> Column:
     """Hashes of all runs of `WINDOW` tokens; shorter texts are one run."""
-    last = F.greatest(F.size(template) - WINDOW, F.lit(0))
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(template, i + 1, WINDOW)))
-    return F.when(F.size(template) > 0, runs).otherwise(F.array().cast("array<bigint>"))
+    last = F.greatest(F.size(tokens) - WINDOW, F.lit(0))
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(tokens, i + 1, WINDOW)))
+    return F.when(F.size(tokens) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def _prepared(rows: DataFrame, key: str, name: str) -> DataFrame:
     return (
         rows.select(F.col(key).alias(name), _words(F.col("text")).alias("words"))
         .withColumn("template", _template(F.col("words")))
+        .withColumn("plain", F.transform("words", lambda w: F.lower(_bare(w))))
     )
 
 
 def _runs(prepared: DataFrame, name: str) -> DataFrame:
-    """A row for each run with its place and the values behind its placeholders."""
+    """Rows for each run with its place and the values behind its placeholders.
+
+    A run with placeholders has a second row, found by its plain words (`hash`) but counted as the
+    same run (`window`).
+    """
     values = lambda i: F.filter(
         F.transform(
             F.sequence(F.lit(1), F.lit(WINDOW)),
-            lambda k: F.when(F.get("template", i + k - 1).startswith("<"), F.lower(_bare(F.get("words", i + k - 1)))),
+            lambda k: F.when(F.get("template", i + k - 1).startswith("<"), F.get("plain", i + k - 1)),
         ),
         lambda v: v.isNotNull(),
     )
-    runs = F.transform(
-        _windows(F.col("template")), lambda h, i: F.struct(h.alias("window"), i.alias("place"), values(i).alias("slots"))
+    row = lambda hash, window, i, plain: F.struct(
+        hash.alias("hash"), window.alias("window"), i.alias("place"), values(i).alias("slots"), F.lit(plain).alias("plain")
+    )
+    template, plain = _windows(F.col("template")), _windows(F.col("plain"))
+    hashed = prepared.withColumn("template_runs", template).withColumn("plain_runs", plain)
+    by_template = F.transform("template_runs", lambda h, i: row(h, h, i, False))
+    by_words = F.filter(
+        F.transform("plain_runs", lambda h, i: row(h, F.get("template_runs", i), i, True)), lambda r: r["hash"] != r["window"]
+    )
+    return hashed.select(name, F.inline(F.concat(by_template, by_words))).toDF(
+        name, "hash", f"{name}_window", f"{name}_place", f"{name}_slots", f"{name}_plain"
     )
-    return prepared.select(name, F.inline(runs)).toDF(name, "window", f"{name}_place", f"{name}_slots")
 
 
 def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -101,14 +125,15 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
     id, repeated items likewise; empty tables give an empty result; further columns are ignored.
     """
     items = cut_lineage(_runs(_prepared(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id", "text"]), "item_id", "item"), "item"))
-    known = items.select("window", "item").distinct()
+    known = items.select("hash", "item_window", "item").distinct()
     known = F.broadcast(known) if items.count() <= MAX_COPIED_WINDOWS else known
-    sizes = items.groupBy("item").agg(F.count_distinct("window").alias("windows"))
+    sizes = items.groupBy("item").agg(F.count_distinct("item_window").alias("windows"))
 
     tokens = _prepared(documents.where(F.col(key).isNotNull()), key, "doc")
-    hits = tokens.select("doc", F.explode(F.array_distinct(_windows(F.col("template")))).alias("window")).join(known, "window")
+    hashes = F.array_union(_windows(F.col("template")), _windows(F.col("plain")))
+    hits = tokens.select("doc", F.explode(hashes).alias("hash")).join(known, "hash")
     likely = (
-        hits.groupBy("doc", "item").agg(F.count_distinct("window").alias("found"))
+        hits.groupBy("doc", "item").agg(F.count_distinct("item_window").alias("found"))
         .join(sizes, "item")
         .where(F.col("found") * 100 >= F.col("windows") * MIN_PERCENT)
     )
@@ -118,24 +143,26 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
     chosen = documents.join(likely.select(F.col("doc").alias(key)).distinct(), key, "left_semi")
     matched = (
         _runs(_prepared(chosen, key, "doc"), "doc")
-        .join(items, "window")
+        .join(items, "hash")
         .join(likely, ["doc", "item"])
         .withColumn("shift", F.col("doc_place") - F.col("item_place"))
+        # Equal words have equal values.
+        .withColumn("now", F.when(F.col("item_plain") | F.col("doc_plain"), F.col("item_slots")).otherwise(F.col("doc_slots")))
     )
     # Along one shift, each value of the item must stand for a single value of the document.
     slots = (
-        matched.select("doc", "item", "shift", F.explode(F.arrays_zip(F.col("item_slots").alias("was"), F.col("doc_slots").alias("now"))).alias("slot"))
+        matched.select("doc", "item", "shift", F.explode(F.arrays_zip(F.col("item_slots").alias("was"), F.col("now"))).alias("slot"))
         .groupBy("doc", "item", "shift", "slot.was")
         .agg(F.count_distinct("slot.now").alias("values"), F.max(F.col("slot.was") != F.col("slot.now")).alias("changed"))
         .groupBy("doc", "item", "shift")
         .agg(F.max("values").alias("values"), F.max("changed").alias("changed"))
     )
-    consistent = join_grouped(matched.select("doc", "item", "shift", "window", "windows"), slots, ["doc", "item", "shift"], "left")
+    consistent = join_grouped(matched.select("doc", "item", "shift", "item_window", "windows"), slots, ["doc", "item", "shift"], "left")
     return (
         consistent.where("values IS NULL OR values = 1")
         .groupBy("doc", "item")
         .agg(
-            (F.count_distinct("window") / F.first("windows")).alias("coverage"),
+            (F.count_distinct("item_window") / F.first("windows")).alias("coverage"),
             F.min(F.coalesce("changed", F.lit(False))).alias("changed"),
         )
         .where(F.col("coverage") * 100 >= MIN_PERCENT)

@@ -31,6 +31,17 @@ def test_copies_and_changed_values(spark):
     assert found(spark, []) == {} and found(spark, documents, []) == {}
 
 
+def test_names_that_begin_sentences(spark):
+    question = "Tom has 5 apples. Tom gives 2 to Anna. How many apples does Tom have?"
+    documents = [
+        (1, AROUND.format(question.replace("Tom", "Peter"))),
+        (2, AROUND.format(question.replace("Tom has", "Peter has"))),
+        (3, AROUND.format(question.lower())),
+        (4, AROUND.format(question.upper())),
+    ]
+    assert found(spark, documents, [(1, question)]) == {(1, 1): True, (3, 1): False, (4, 1): False}
+
+
 def test_corpus_passages(spark, data_dir):
     """Documents that hold all of an item word for word are found; those without a run of it are not."""
     root = f"{data_dir}/sf0.01"
