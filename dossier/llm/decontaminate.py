@@ -66,7 +66,8 @@ def _template(words: Column) -> Column:
             F.when(first.between("a", "z") & ~after_number, F.lower(bare))
             .when(F.substring(F.translate(bare, "$#+-", ""), 1, 1).between("0", "9") & bare.rlike(_NUMBER), F.lit("<number>"))
             .when(F.substring(bare, 1, 1).between("0", "9") & bare.rlike(_MEASURE), F.lit("<measure>"))
-            .when(F.substring(before, 1, 1).between("0", "9") & F.lower(bare).isin(UNITS), F.lit("<unit>"))
+            # A number may end the line above, so "In" after one begins a sentence.
+            .when(after_number & F.lower(bare).isin(UNITS) & ~(starts_upper & F.lower(bare).isin(COMMON)), F.lit("<unit>"))
             # The same word has the same type wherever it stands, whatever comes before it.
             .when(starts_upper & ~F.lower(bare).isin(COMMON), F.lit("<name>"))
             .otherwise(F.lower(bare))
@@ -82,6 +83,12 @@ def _windows(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
+def _short_runs(tokens: Column, length: int) -> Column:
+    """Hashes of all runs of fewer than `WINDOW` tokens in a text that is longer than they are."""
+    runs = F.transform(F.sequence(F.lit(0), F.size(tokens) - length), lambda i: F.xxhash64(F.slice(tokens, i + 1, length)))
+    return F.when(F.size(tokens) > length, runs).otherwise(F.array().cast("array<bigint>"))
+
+
 def _prepared(rows: DataFrame, key: str, name: str) -> DataFrame:
     return (
         rows.select(F.col(key).alias(name), _words(F.col("text")).alias("words"))
@@ -90,11 +97,11 @@ def _prepared(rows: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
-def _runs(prepared: DataFrame, name: str) -> DataFrame:
+def _runs(prepared: DataFrame, name: str, short: list[int] = ()) -> DataFrame:
     """Rows for each run with its place and the values behind its placeholders.
 
     A run with placeholders has a second row, found by its plain words (`hash`) but counted as the
-    same run (`window`).
+    same run (`window`). Runs of the lengths in `short` are added by their plain words.
     """
     values = lambda i: F.filter(
         F.transform(
@@ -112,7 +119,15 @@ def _runs(prepared: DataFrame, name: str) -> DataFrame:
     by_words = F.filter(
         F.transform("plain_runs", lambda h, i: row(h, F.get("template_runs", i), i, True)), lambda r: r["hash"] != r["window"]
     )
-    return hashed.select(name, F.inline(F.concat(by_template, by_words))).toDF(
+    no_slots = F.array().cast("array<string>")
+    by_length = [
+        F.transform(
+            _short_runs(F.col("plain"), length),
+            lambda h, i: F.struct(h.alias("hash"), h.alias("window"), i.alias("place"), no_slots.alias("slots"), F.lit(True).alias("plain")),
+        )
+        for length in short
+    ]
+    return hashed.select(name, F.inline(F.concat(by_template, by_words, *by_length))).toDF(
         name, "hash", f"{name}_window", f"{name}_place", f"{name}_slots", f"{name}_plain"
     )
 
@@ -121,16 +136,24 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
     """Pairs of a document and a benchmark item of which it holds at least `MIN_PERCENT` percent.
 
     Returns doc_id, item_id, the share of the item's runs found (`coverage`), and whether values were
-    changed (`changed`). Texts without words match nothing. Repeated documents are reported once per
-    id, repeated items likewise; empty tables give an empty result; further columns are ignored.
+    changed (`changed`). Items of fewer than `WINDOW` words are found word for word inside longer
+    texts, and with changed values only as a whole text. Texts without words match nothing. Repeated
+    documents are reported once per id, repeated items likewise; empty tables give an empty result;
+    further columns are ignored.
     """
     items = cut_lineage(_runs(_prepared(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id", "text"]), "item_id", "item"), "item"))
     known = items.select("hash", "item_window", "item").distinct()
     known = F.broadcast(known) if items.count() <= MAX_COPIED_WINDOWS else known
     sizes = items.groupBy("item").agg(F.count_distinct("item_window").alias("windows"))
 
+    # The lengths of items that are shorter than a run: four numbers at most.
+    lengths = benchmark.where("item_id IS NOT NULL").select(F.size(_words(F.col("text"))).alias("n")).where(F.col("n").between(1, WINDOW - 1))
+    short = sorted(row.n for row in lengths.distinct().collect())
+
     tokens = _prepared(documents.where(F.col(key).isNotNull()), key, "doc")
     hashes = F.array_union(_windows(F.col("template")), _windows(F.col("plain")))
+    for length in short:
+        hashes = F.array_union(hashes, _short_runs(F.col("plain"), length))
     hits = tokens.select("doc", F.explode(hashes).alias("hash")).join(known, "hash")
     likely = (
         hits.groupBy("doc", "item").agg(F.count_distinct("item_window").alias("found"))
@@ -142,7 +165,7 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
     # Only documents that hold enough of an item are looked at again, now with their values.
     chosen = documents.join(likely.select(F.col("doc").alias(key)).distinct(), key, "left_semi")
     matched = (
-        _runs(_prepared(chosen, key, "doc"), "doc")
+        _runs(_prepared(chosen, key, "doc"), "doc", short)
         .join(items, "hash")
         .join(likely, ["doc", "item"])
         .withColumn("shift", F.col("doc_place") - F.col("item_place"))

@@ -42,6 +42,22 @@ def test_names_that_begin_sentences(spark):
     assert found(spark, documents, [(1, question)]) == {(1, 1): True, (3, 1): False, (4, 1): False}
 
 
+def test_short_questions_in_longer_texts(spark):
+    items = [(1, "Which planet is closest to the sun?"), (2, "Who wrote Hamlet?"), (3, "In which town was Goethe born?"), (4, "What is 7 + 2?")]
+    documents = [
+        (1, "Exercise 3\nWhich planet is closest to the sun?"),
+        (2, "Some heading\nWhich planet is closest to the sun? Nobody in the class knew it."),
+        (3, "The teacher asked them: who wrote Hamlet? Nobody in the class knew it."),
+        (4, "Exercise 3\nIn which town was Schiller born?"),
+        (5, "Nobody in the class knew who wrote it."),
+        (6, "They were asked what is 7 + 2? and knew it."),
+        (7, "What is 9 + 3?"),
+    ]
+    assert found(spark, documents, items) == {
+        (1, 1): False, (2, 1): False, (3, 2): False, (4, 3): True, (6, 4): False, (7, 4): True,
+    }
+
+
 def test_corpus_passages(spark, data_dir):
     """Documents that hold all of an item word for word are found; those without a run of it are not."""
     root = f"{data_dir}/sf0.01"
