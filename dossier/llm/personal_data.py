@@ -22,8 +22,14 @@ EMAIL = (
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Any token with a digit in it may be an identifier.
-TOKEN = r"(?<![0-9A-Za-z_.-])(?=[A-Za-z_.-]*+[0-9])[0-9A-Za-z_.-]*+"
+# Any token with a digit in it may be an identifier, together with the groups of digits that follow
+# it: "(212) 555-0143", "020 7946 0958". Addresses, dates and times that follow are no such groups.
+_OTHER = r"[0-9]++(?:\.[0-9]++){3}|[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?![0-9])"
+_GROUP = rf"(?:\([0-9]++\)|(?!{_OTHER})[0-9]++(?:[.-][0-9]++)*+)(?![A-Za-z_@%+]|[.:-][0-9A-Za-z])"
+TOKEN = (
+    r"(?<![0-9A-Za-z_.-])(?:\([0-9]++\)|(?=[A-Za-z_.-]*+[0-9])[0-9A-Za-z_.-]++)"
+    rf"(?:(?<=[0-9)])[\x20.-]?{_GROUP})*+"
+)
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone")
@@ -95,7 +101,7 @@ def find_by_form(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     for kind in KINDS:
         searched = searched.withColumn(kind, _found(F.col("text"), kind, patterns[kind]))
     tokens = F.filter(
-        F.when(F.col("text").rlike("[:=#] ?[\"']?[0-9A-Za-z_.-]*[0-9]"), _matches(F.col("text"), TOKEN)).otherwise(
+        F.when(F.col("text").rlike("[:=#] ?[\"']?\\(?[0-9A-Za-z_.-]*[0-9]"), _matches(F.col("text"), TOKEN)).otherwise(
             F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
         ),
         lambda m: (_digits(m["value"]) >= MIN_DIGITS) & m["before"].rlike(LABEL),

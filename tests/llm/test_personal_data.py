@@ -70,6 +70,19 @@ def test_trusted_labels_discover_other_forms(spark):
     assert found[101] == found[102] == found[200] == []
 
 
+def test_learned_numbers_in_groups(spark):
+    """Invented numbers in the usual forms behind a trusted label are found whole."""
+    numbers = ["(212) 555-0143", "020 7946 0958", "01234 567890", "(212)555-0143", "0044 (0)20 7946 0958", "555.010.7777"]
+    rows = [(1000 + i, f"phone: {number} now") for i, number in enumerate(numbers)]
+    rows += [(2000, "phone: 5550107 192.168.1.1"), (2001, "phone: 5550107 2024-05-06"), (2002, "phone: 5550107 12:30"), (2003, "phone: 12 34")]
+    documents = labelled_documents(spark).union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {row.doc_id: [tuple(s) for s in row.spans if s.kind == "id"] for row in personal_data.find(documents).collect()}
+    for i, number in enumerate(numbers):
+        assert found[1000 + i] == [("id", 7, 7 + len(number))], number
+    assert found[2000] == found[2001] == found[2002] == [("id", 7, 14)]
+    assert found[2003] == []
+
+
 def test_masking_keeps_rows_and_columns(spark, odd_documents):
     rows = [(1, "x a@b.cc y", 5), (1, "x a@b.cc y", 5), (2, None, 6), (3, "é😀 +1 555 010 9999", 7)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
