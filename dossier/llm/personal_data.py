@@ -3,8 +3,8 @@
 Four kinds have a form of their own: e-mail addresses, IP addresses, payment cards and phone
 numbers. These finds are the seeds of a bootstrap. The labels in front of them ("phone:",
 "account =") become lexical patterns; a pattern that introduces known instances nearly every
-time is trusted; what trusted patterns introduce becomes known in turn, whatever its form. After
-a few rounds the trusted patterns yield identifiers that no form describes.
+time is trusted; what trusted patterns introduce becomes known in turn, whatever its form. Once no
+further pattern is trusted, the trusted ones yield identifiers that no form describes.
 """
 
 from __future__ import annotations
@@ -42,7 +42,6 @@ LABEL_REACH = 60
 MIN_DIGITS = 5
 MIN_KNOWN = 5
 MIN_SHARE = 0.8
-ROUNDS = 3
 
 
 def _digits(value: Column) -> Column:
@@ -123,8 +122,8 @@ def find_by_form(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
-def trusted_labels(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Labels whose instances are known nearly every time, scored over a few rounds.
+def trusted_labels(found: DataFrame) -> DataFrame:
+    """Labels whose instances are known nearly every time, scored until no label is added.
 
     The graph has an edge for each label and distinct value it introduces. A label is trusted with
     at least `MIN_KNOWN` known values that make up `MIN_SHARE` of all its values; its other values
@@ -136,18 +135,25 @@ def trusted_labels(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         .groupBy(F.col("s.label").alias("label"), F.col("s.value").alias("value"))
         .agg(F.max(F.col("s.kind") != LEARNED).alias("known"))
     )
-    trusted = None
-    for _ in range(rounds):
-        trusted = (
+    before = 0
+    while True:
+        trusted = cut_lineage(
             edges.groupBy("label")
             .agg(F.count_if("known").alias("known_values"), F.count("*").alias("all_values"))
             .where((F.col("known_values") >= MIN_KNOWN) & (F.col("known_values") >= MIN_SHARE * F.col("all_values")))
+            .select("label")
         )
+        # Known values stay known, so trusted labels stay trusted.
+        number = trusted.count()
+        if number == before:
+            return trusted
+        before = number
         learned = edges.join(trusted, "label", "left_semi").select("value").distinct().withColumn("learned", F.lit(True))
-        edges = edges.join(learned, "value", "left").select(
-            "label", "value", (F.col("known") | F.coalesce("learned", F.lit(False))).alias("known")
+        edges = cut_lineage(
+            edges.join(learned, "value", "left").select(
+                "label", "value", (F.col("known") | F.coalesce("learned", F.lit(False))).alias("known")
+            )
         )
-    return trusted.select("label")
 
 
 def _joined(spans: Column) -> Column:

@@ -83,6 +83,18 @@ def test_learned_numbers_in_groups(spark):
     assert found[2003] == []
 
 
+def test_labels_trusted_through_a_long_chain(spark):
+    """Invented labels: each is trusted only once the one before has made five of its values known."""
+    texts = []
+    for n, label in enumerate(["aa", "bb", "cc", "dd", "ee", "ff"]):
+        known = range(20 if n == 0 else 15)
+        texts += [f"{label}: +1 555 {n}{i:02} 1000" for i in known]
+        texts += [f"{label}: {m}000{i}77" for m in ([n] if n == 0 else [n - 1, n]) for i in range(5)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data.find(documents).collect()
+    assert all(len(row.spans) == 1 for row in rows) and len(rows) == len(texts)
+
+
 def test_masking_keeps_rows_and_columns(spark, odd_documents):
     rows = [(1, "x a@b.cc y", 5), (1, "x a@b.cc y", 5), (2, None, 6), (3, "é😀 +1 555 010 9999", 7)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
