@@ -13,6 +13,10 @@ from dossier.llm import decontaminate, near_duplicates, personal_data, pieces, q
 from dossier.plans.lineage import scratch_path
 
 
+# Documents that share this percentage of their shingles are near-duplicates.
+SIMILAR_PERCENT = 80
+
+
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, "doc_id", "left_semi")
 
@@ -24,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _keep(docs, near_duplicates.group(docs).where("kept").select("doc_id"))
+    return _keep(docs, near_duplicates.group(docs, percent=SIMILAR_PERCENT).where("kept").select("doc_id"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A document's set holds the hashes of its distinct runs of five words. Its signature has `SYMBOLS`
 minhash symbols of 16 bits; two sets agree in a symbol as often as they overlap. To find all pairs
-whose signatures differ in at most `MAX_DISTANCE` symbols, a signature is cut into `CHUNKS` parts:
-so few differences leave at least one part with one difference or none. Each part is therefore
+whose signatures are near, a signature is cut into `CHUNKS` parts: the differences of similar sets
+leave, nearly for certain, at least one part with one difference or none. Each part is therefore
 looked up once for each symbol that may differ, with that symbol left out. Pairs found this way are
 confirmed on their full sets.
 
@@ -15,7 +15,8 @@ makes all its pairs, while no link between groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,6 @@ SHINGLE_WORDS = 5
 CHUNKS = 10
 CHUNK_SYMBOLS = 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-MAX_DISTANCE = 2 * CHUNKS - 1
 MIN_PERCENT = 85
 PIVOT_GROWTH = 8
 
@@ -101,14 +101,23 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for left, right in zip(batch.column(2), batch.column(3)):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * both >= MIN_PERCENT * (len(a) + len(b) - both))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+def _max_distance(percent: int) -> int:
+    """Symbols in which the signatures of two sets with this overlap differ at most, but for a few in a million."""
+    differs = 1 - percent / 100
+    return int(SYMBOLS * differs + 4.75 * math.sqrt(SYMBOLS * differs * (1 - differs)))
+
+
+def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for left, right in zip(batch.column(2), batch.column(3)):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return confirm
 
 
 def _distance(a: str, b: str) -> Column:
@@ -125,13 +134,13 @@ def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), key))], names=["shingle", "id"])
 
 
-def _could_link(size_a: str, common_a: str, size_b: str, common_b: str) -> Column:
+def _could_link(size_a: str, common_a: str, size_b: str, common_b: str, percent: int) -> Column:
     """Whether two sets can overlap enough, given how many shingles each shares with any set at all."""
     common = F.least(common_a, common_b)
-    return common * 100 >= (F.col(size_a) + F.col(size_b) - common) * MIN_PERCENT
+    return common * 100 >= (F.col(size_a) + F.col(size_b) - common) * percent
 
 
-def _only_linkable(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def _only_linkable(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Drop documents that cannot be linked with any other one of their key.
 
     Shingles that no other compared document has cannot overlap. An edited copy with too many of
@@ -145,14 +154,14 @@ def _only_linkable(rows: DataFrame, sets: DataFrame) -> DataFrame:
     rows = rows.join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
     smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
     # A set can only be linked with one of nearly its own size.
-    partner = F.greatest("smallest", F.col("size") * MIN_PERCENT / 100)
+    partner = F.greatest("smallest", F.col("size") * percent / 100)
     return (
         join_grouped(rows, smallest, "key").withColumn("partner", partner)
-        .where(_could_link("size", "common", "partner", "common")).drop("smallest", "partner")
+        .where(_could_link("size", "common", "partner", "common", percent)).drop("smallest", "partner")
     )
 
 
-def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
+def _links(signed: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Links between documents with different sets, enough of them to join all that belong together."""
     keys = signed.mapInArrow(_parts, "key bigint, id bigint")
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
@@ -168,12 +177,12 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
             .distinct()
             .join(traits.toDF("a", "size_a", "signature_a"), "a")
             .join(traits.toDF("b", "size_b", "signature_b"), "b")
-            .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * MIN_PERCENT)
-            .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+            .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+            .where(_distance("signature_a", "signature_b") <= _max_distance(percent))
             .select("a", "b")
         )
         with_sets = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        return cut_lineage(with_sets.select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a bigint, b bigint"))
+        return cut_lineage(with_sets.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a bigint, b bigint"))
 
     def undecided(rows: DataFrame, links: DataFrame) -> DataFrame:
         """Rows of keys whose documents do not all belong together yet, with the group of each."""
@@ -187,7 +196,7 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     likely = shared_keys.where("id != first").groupBy(F.col("id").alias("b")).agg(F.mode("first").alias("a"))
     links = confirmed(likely)
     rows = undecided(shared_keys.select("key", "id"), links).drop("group")
-    rows = cut_lineage(_only_linkable(rows.join(traits.drop("signature"), "id"), sets))
+    rows = cut_lineage(_only_linkable(rows.join(traits.drop("signature"), "id"), sets, percent))
 
     # In each of these, all are compared with the document that has the fewest shingles of its own,
     # the likely original of a family; then with more and more others. A document that has met all
@@ -205,16 +214,16 @@ def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
             "key", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"), F.col("common").alias("common_b")
         )
         pairs = rows.withColumnRenamed("id", "a").join(centres, "key").where("group != group_b")
-        links = links.union(confirmed(pairs.where(_could_link("size", "common", "size_b", "common_b")).select("a", "b")))
+        links = links.union(confirmed(pairs.where(_could_link("size", "common", "size_b", "common_b", percent)).select("a", "b")))
         rows = rows.where(~F.col("pivot")).drop("pivot", "group")
         pivots *= PIVOT_GROWTH
     return links
 
 
-def group(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+def group(documents: DataFrame, key: str = "doc_id", percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document: its set's size, its group's smallest id, and whether it is that one.
 
-    Documents are linked when their sets overlap by at least `MIN_PERCENT` percent of their union.
+    Documents are linked when their sets overlap by at least `percent` percent of their union.
     Texts without words have an empty set and stay alone. Rows with equal texts share a group, rows
     with equal ids too; an empty table gives an empty result; further columns are ignored. The key
     must hold integers; rows with a null key are left out, as nothing could refer to them.
@@ -228,7 +237,7 @@ def group(documents: DataFrame, key: str = "doc_id") -> DataFrame:
         .groupBy("code")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
-    links = _links(classes.select("id", "n_shingles", "signature"), chosen)
+    links = _links(classes.select("id", "n_shingles", "signature"), chosen, percent)
     groups = classes.select("code", "id").join(connected_components(links).toDF("id", "component"), "id", "left")
     members = groups.select("code", F.coalesce("component", "id").alias("component"))
     return (
