@@ -16,17 +16,19 @@ counted over the corpus, and each block gets back the counts of its own pairs, n
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from dossier.plans.lineage import scratch_path
 
@@ -34,9 +36,10 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 PIECE_ENDS = 1 << 16
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 # A task starts its list of aligned words anew beyond this number, which bounds its memory.
 KNOWN_WORDS = 400_000
+_LEARNED_WORDS = 50_000
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _B_BITS = 32
@@ -90,145 +93,188 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+# How the byte-level tokenizer cuts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Tokenizers:
-    """Both tokenizers with the bytes of each token."""
+    """Both tokenizers with the bytes of each token. Strings of special tokens are plain text."""
 
     def __init__(self, folder: str):
-        self.a = Tokenizer.from_file(os.path.join(folder, BYTE_TOKENIZER))
-        self.a.encode_special_tokens = True
+        with open(os.path.join(folder, BYTE_TOKENIZER), encoding="utf-8") as file:
+            model = json.load(file)
+        alphabet, special = byte_alphabet(), {token["id"] for token in model["added_tokens"] if token["special"]}
+        # Tokens are numbered in the order in which they are merged.
+        ranks = {bytes(map(alphabet.get, token)): i for token, i in model["model"]["vocab"].items() if i not in special}
+        self.a = tiktoken.Encoding("byte", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
-        alphabet = byte_alphabet()
-        size = self.a.get_vocab_size()
-        self.a_bytes = [bytes(alphabet.get(c, 0x20) for c in self.a.id_to_token(i)) for i in range(size)]
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(self.b.id_to_piece(i) for i in range(self.b.vocab_size()))
         ]
-        self.a_sizes = np.array([len(token) for token in self.a_bytes])
-        self.b_sizes = np.array([len(token) for token in self.b_bytes])
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of each word with a space before it."""
-        a = [found.ids for found in self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)]
-        return a, self.b.encode(words, num_threads=1)
+        return [self.a.encode_ordinary(" " + word) for word in words], self.b.encode(words, num_threads=1)
+
+
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums over consecutive stretches of the values."""
+    total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
+    ends = np.cumsum(counts)
+    return total[ends] - total[ends - counts]
+
 
+def _expanded(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each first one on, as many as its count."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(first - before, counts) + np.arange(int(counts.sum()))
 
-@dataclass
-class Word:
-    """The alignment of one word: its numbers of tokens and groups, its groups as text, its links."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: np.ndarray
+class Side:
+    """The tokens of many words on one side, one word after the other."""
 
+    def __init__(self, ids: list[list[int]], token_bytes: list[bytes]):
+        self.counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int64, int(self.counts.sum()))
+        self.token_bytes = token_bytes
+        self.sizes = np.fromiter(map(len, token_bytes), np.int64, len(token_bytes))
 
-class Words(dict):
-    """Alignments by word; None for words whose tokens do not give back their bytes."""
+    def keep(self, words: np.ndarray) -> None:
+        self.ids, self.counts = self.ids[np.repeat(words, self.counts)], self.counts[words]
+
+    def differs(self, written: list[bytes]) -> np.ndarray:
+        """Words whose tokens do not give back their bytes."""
+        lengths = np.fromiter(map(len, written), np.int64, len(written))
+        wrong = _sums(self.sizes[self.ids], self.counts) != lengths
+        same_length = np.flatnonzero(~wrong)
+        tokens = self.ids[np.repeat(~wrong, self.counts)].tolist()
+        a, b = (
+            np.frombuffer(b"".join(parts), np.uint8)
+            for parts in ([self.token_bytes[i] for i in tokens], [written[i] for i in same_length.tolist()])
+        )
+        wrong[same_length] = _sums(a != b, lengths[same_length]) > 0
+        return wrong
+
+
+class Words:
+    """Alignments of the distinct words met so far: word i has links first[i]:first[i + 1]."""
 
     def __init__(self, tokenizers: Tokenizers):
-        super().__init__()
         self.tokenizers = tokenizers
+        n_a, n_b = len(tokenizers.a_bytes), len(tokenizers.b_bytes)
+        # Each token as written in a group: followed by another one, or last on its side.
+        self.written = pa.array(
+            [f"{i}{mark}".encode() for size, marks in ((n_a, ",|"), (n_b, ",;")) for mark in marks for i in range(size)]
+        )
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.counts = np.zeros((4, 0), np.int64)
+        self.exact = np.zeros(0, bool)
+        self.links = np.zeros(0, np.int64)
+        self.groups: list[bytes] = []
 
     def learn(self, words: list[str]) -> None:
-        t = self.tokenizers
-        exact, a_ids, b_ids = [], [], []
-        for word, a, b in zip(words, *t.encode(words)):
-            written = b" " + word.encode()
-            if b"".join([t.a_bytes[i] for i in a]) == written == b"".join([t.b_bytes[i] for i in b]):
-                exact.append(word)
-                a_ids.append(a)
-                b_ids.append(b)
-            else:
-                self[word] = None
-        if not exact:
-            return
-        a_counts, b_counts = (np.array([len(ids) for ids in side]) for side in (a_ids, b_ids))
-        a, b = (np.concatenate([np.array(ids, np.int64) for ids in side]) for side in (a_ids, b_ids))
-        at_a, at_b, closes = align(np.cumsum(t.a_sizes[a]), np.cumsum(t.b_sizes[b]))
-        links = a[at_a] << _B_BITS | b[at_b]
+        written = [b" " + word.encode() for word in words]
+        a, b = (Side(*side) for side in zip(self.tokenizers.encode(words), (self.tokenizers.a_bytes, self.tokenizers.b_bytes)))
+        exact = ~(a.differs(written) | b.differs(written))
+        a.keep(exact)
+        b.keep(exact)
+        ends_a, ends_b = np.cumsum(a.sizes[a.ids]), np.cumsum(b.sizes[b.ids])
+        at_a, at_b, closes = align(ends_a, ends_b)
         # Each word ends on both sides, so no link or group runs over its end.
-        bounds = np.searchsorted(at_a, np.concatenate(([0], np.cumsum(a_counts)))).tolist()
-        closed = closes.tolist()
-        for i, word in enumerate(exact):
-            part = slice(bounds[i], bounds[i + 1])
-            groups = self._groups(a_ids[i], b_ids[i], at_a[part] - at_a[part.start], at_b[part] - at_b[part.start], closed[part])
-            self[word] = Word(int(a_counts[i]), int(b_counts[i]), groups.count("|"), groups, links[part])
-
-    @staticmethod
-    def _groups(a: list[int], b: list[int], at_a: np.ndarray, at_b: np.ndarray, closes: list[bool]) -> str:
-        written, a_first, b_first = [], 0, 0
-        for a_last, b_last, closed in zip(at_a.tolist(), at_b.tolist(), closes):
-            if closed:
-                written.append(",".join(map(str, a[a_first : a_last + 1])) + "|" + ",".join(map(str, b[b_first : b_last + 1])))
-                a_first, b_first = a_last + 1, b_last + 1
-        return ";".join(written)
+        word = np.repeat(np.arange(len(a.counts)), a.counts)[at_a]
+        counts = np.zeros((4, len(words)), np.int64)
+        counts[:, exact] = a.counts, b.counts, np.bincount(word[closes], minlength=len(a.counts)), np.bincount(word, minlength=len(a.counts))
+
+        closed = ends_a[at_a[closes]]
+        group_a, group_b = np.searchsorted(closed, ends_a), np.searchsorted(closed, ends_b)
+        last_a, last_b = (np.append(group[1:] != group[:-1], True)[: len(group)] for group in (group_a, group_b))
+        n_a, n_b = len(a.token_bytes), len(b.token_bytes)
+        tokens = np.concatenate((a.ids + n_a * last_a, 2 * n_a + b.ids + n_b * last_b))
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        bounds = np.concatenate(([0], np.cumsum(counts[0] + counts[1])))
+        parts = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.written.take(pa.array(tokens[order])))
+
+        self.numbers |= {word: len(self.numbers) + i for i, word in enumerate(words)}
+        self.counts = np.concatenate((self.counts, counts), axis=1)
+        self.exact = np.append(self.exact, exact)
+        self.links = np.append(self.links, a.ids[at_a] << _B_BITS | b.ids[at_b])
+        self.groups += pc.binary_join(parts, b"").to_pylist()
 
 
 _BLOCK = (
-    "block string, doc_id array<bigint>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, "
+    "block string, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, "
     "groups_sha256 array<string>, pairs array<bigint>, documents array<int>, places array<int>, times array<int>, n_places array<int>"
 )
-
-
-class Block:
-    """Documents whose pairs of tokens are numbered together."""
-
-    def __init__(self):
-        self.rows, self.links, self.size = [], [], 0
-
-    def add(self, key: int, text: str, words: Words) -> None:
-        self.size += len(text)
-        parts = _BETWEEN_WORDS.split(text) if text else []
-        new = [word for word in dict.fromkeys(parts) if word not in words]
-        if new:
-            words.learn(new)
-        found = [words[word] for word in parts]
-        if not found or None in found:
-            self.rows.append((key, 0, 0, 0, 0, ""))
-            self.links.append(np.zeros((2, 0), np.int64))
-            return
-        digest = hashlib.sha256(";".join([word.groups for word in found]).encode()).hexdigest()
-        links = np.concatenate([word.links for word in found])
-        counts = [sum([getattr(word, name) for word in found]) for name in ("n_a", "n_b", "n_groups")]
-        self.rows.append((key, *counts, len(links), digest))
-        self.links.append(np.stack(np.unique(links, return_counts=True)))
-
-    def stored(self) -> pa.RecordBatch:
-        pairs, times = np.concatenate(self.links, axis=1)
-        distinct, places, documents = np.unique(pairs, return_inverse=True, return_counts=True)
-        schema = {field.name: field.type for field in _arrow_schema()}
-        columns = dict(zip(("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"), zip(*self.rows)))
-        columns |= {
-            "pairs": distinct, "documents": documents, "places": places, "times": times,
-            "n_places": [links.shape[1] for links in self.links],
-        }
-        arrays = [pa.array([os.urandom(16).hex()])]
-        for name, values in columns.items():
-            values = pa.array(values, schema[name].value_type)
-            arrays.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
-        return pa.RecordBatch.from_arrays(arrays, names=["block", *columns])
-
-
-def _arrow_schema() -> pa.Schema:
-    kinds = {"array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string()), "string": pa.string()}
-    return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in _BLOCK.split(", "))])
-
-
-def _aligned(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+_INTEGERS = {"documents", "places", "times", "n_places"}
+
+
+def _block(keys: list[int], texts: list[str], words: Words) -> pa.RecordBatch:
+    """One row for some documents, whose pairs of tokens are numbered together."""
+    parts = [_BETWEEN_WORDS.split(text) if text else [] for text in texts]
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in words.numbers]
+    for at in range(0, len(new), _LEARNED_WORDS):
+        words.learn(new[at : at + _LEARNED_WORDS])
+    number = np.fromiter(map(words.numbers.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
+    del parts, new
+
+    # Texts with a word that does not come back have no tokens at all.
+    fine = _sums(~words.exact[number], sizes) == 0
+    number, sizes = number[np.repeat(fine, sizes)], np.where(fine, sizes, 0)
+    columns = {"doc_id": keys} | {
+        name: _sums(words.counts[i][number], sizes) for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))
+    }
+    digests, at = [], 0
+    for size in sizes.tolist():
+        groups = b"".join([words.groups[i] for i in number[at : at + size].tolist()])
+        digests.append(hashlib.sha256(groups[:-1]).hexdigest() if size else "")
+        at += size
+    columns["groups_sha256"] = digests
+
+    # The pairs of each distinct word are numbered once.
+    n_links = words.counts[3]
+    used, own = np.unique(number, return_inverse=True)
+    first = np.cumsum(n_links) - n_links
+    pairs, place = np.unique(words.links[_expanded(first[used], n_links[used])], return_inverse=True)
+    own_first = np.cumsum(n_links[used]) - n_links[used]
+    places = place[_expanded(own_first[own], n_links[number])]
+    document = np.repeat(np.arange(len(keys)), columns["n_links"])
+    held, times = np.unique(document * max(len(pairs), 1) + places, return_counts=True)
+    document, places = np.divmod(held, max(len(pairs), 1))
+    columns |= {
+        "pairs": pairs, "documents": np.bincount(places, minlength=len(pairs)), "places": places, "times": times,
+        "n_places": np.bincount(document, minlength=len(keys)),
+    }
+    arrays = [pa.array([os.urandom(16).hex()])]
+    for name, values in columns.items():
+        values = pa.array(values, pa.string() if name == "groups_sha256" else pa.int32() if name in _INTEGERS else pa.int64())
+        arrays.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
+    return pa.RecordBatch.from_arrays(arrays, names=["block", *columns])
+
+
+def _aligned(folder: str, block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, block = Words(Tokenizers(folder)), Block()
+        words = Words(Tokenizers(folder))
+        keys, texts, size = [], [], 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                block.add(key, text.as_py(), words)
-                if block.size > BLOCK_BYTES:
-                    yield block.stored()
-                    block = Block()
-                if len(words) > KNOWN_WORDS:
-                    words.clear()
-        if block.rows:
-            yield block.stored()
+                keys.append(key)
+                texts.append(text.as_py())
+                size += len(texts[-1])
+                if size > block_bytes:
+                    yield _block(keys, texts, words)
+                    keys, texts, size = [], [], 0
+                    if len(words.numbers) > KNOWN_WORDS:
+                        words.forget()
+        if keys:
+            yield _block(keys, texts, words)
 
     return apply
 
@@ -249,8 +295,7 @@ def _scored(key: tuple, blocks: pa.Table, pairs: pa.Table) -> pa.Table:
     for values in (best, count):
         total = np.concatenate(([0], np.cumsum(values[places] * times)))
         sums.append(pa.array(total[bounds[1:]] - total[bounds[:-1]]))
-    measures = [row[name].cast(pa.int64()) for name in _MEASURES[:4]]
-    return pa.table([row["doc_id"], *measures, *sums, row["groups_sha256"]], names=["doc_id", *_MEASURES, "groups_sha256"])
+    return pa.table([row["doc_id"], *(row[name] for name in _MEASURES[:4]), *sums, row["groups_sha256"]], names=["doc_id", *_MEASURES, "groups_sha256"])
 
 
 def align_documents(documents: DataFrame, key: str = "doc_id", folder: str | None = None) -> DataFrame:
@@ -268,7 +313,7 @@ def align_documents(documents: DataFrame, key: str = "doc_id", folder: str | Non
     folder = folder or os.environ["TOKENIZER_DIR"]
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     path = scratch_path(spark, "aligned")
-    texts.mapInArrow(_aligned(folder), _BLOCK).write.parquet(path)
+    texts.mapInArrow(_aligned(folder, BLOCK_BYTES), _BLOCK).write.parquet(path)
     blocks = spark.read.schema(_BLOCK).parquet(path)
 
     own = blocks.select("block", F.explode(F.arrays_zip("pairs", "documents")).alias("own")).select(

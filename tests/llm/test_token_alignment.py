@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from dossier.llm import token_alignment
 
@@ -11,10 +12,12 @@ from dossier.llm import token_alignment
 def expected_alignments(texts):
     """Encode whole texts and compare every token with every other that may overlap it."""
     tokenizers = token_alignment.Tokenizers(os.environ["TOKENIZER_DIR"])
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_alignment.BYTE_TOKENIZER))
+    whole.encode_special_tokens = True
     aligned, documents = [], Counter()
     for key, text in texts:
         text = text or ""
-        a = tokenizers.a.encode(" " + text, add_special_tokens=False).ids if text else []
+        a = whole.encode(" " + text, add_special_tokens=False).ids if text else []
         b = tokenizers.b.encode(text) if text else []
         sides = [[tokenizers.a_bytes[i] for i in a], [tokenizers.b_bytes[i] for i in b]]
         if any(b"".join(side) != (" " + text).encode() for side in sides):
