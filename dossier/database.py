@@ -6,18 +6,25 @@ from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.schema import TABLES
+from dossier.schema import FOREIGN_KEYS, TABLES, ForeignKey
 
 
 class Database(Mapping[str, DataFrame]):
     """Maps table names to DataFrames. Changes return a new Database; nothing is mutated.
 
     A table may be given as a function returning its DataFrame; it is then opened on first use,
-    so a query touching three tables does not list the files of all eleven.
+    so a query touching three tables does not list the files of all eleven. The foreign keys travel
+    with the tables, since a column that moves to another table takes its foreign key along.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+        foreign_keys: tuple[ForeignKey, ...] = FOREIGN_KEYS,
+    ):
         self.spark = spark
+        self.foreign_keys = foreign_keys
         self._tables = dict(tables._tables) if isinstance(tables, Database) else dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -42,7 +49,16 @@ class Database(Mapping[str, DataFrame]):
     def replace(self, **tables: DataFrame) -> Database:
         merged = dict(self._tables)
         merged.update(tables)
-        return Database(self.spark, merged)
+        return Database(self.spark, merged, self.foreign_keys)
+
+    def with_foreign_keys(self, foreign_keys: tuple[ForeignKey, ...]) -> Database:
+        return Database(self.spark, self._tables, foreign_keys)
+
+    def children_of(self, table: str) -> list[ForeignKey]:
+        return [fk for fk in self.foreign_keys if fk.parent == table]
+
+    def parents_of(self, table: str) -> list[ForeignKey]:
+        return [fk for fk in self.foreign_keys if fk.table == table]
 
     def register_views(self) -> None:
         """Expose every table as a temporary view for ad hoc `spark.sql`."""

@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # After trimming surrounding blanks: an optional sign, then ASCII decimal digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def trim_blanks(text: Column) -> Column:
     """Remove surrounding blanks: spaces, tabs and line ends."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
 
 def is_integer_text(text: Column) -> Column:

@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dossier.database import Database
 from dossier.operators import analytics, changes, generate, ingest, integrity, joins, lookups, ordering, reports, staffing, validation
 from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
 from dossier.sources import writers
 from dossier.streaming import requests as requests_stream
 from dossier.streaming import results as results_stream
-from dossier.sources.parquet import load_database, read_table
+from dossier.sources.parquet import load_database, read_table, write_foreign_keys
 
 
 def successful_agent_missions(spark: SparkSession, root: str, threshold: float = 0.35) -> DataFrame:
@@ -312,24 +313,32 @@ def remove_role_conflicts(spark: SparkSession, root: str, scope: str = "agent",
     return _saved(spark, removed, out, "_removed")
 
 
-def move_column_to_child(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Move pack_id from agent to agent_mission; writes both tables and the agents whose kit is lost."""
-    out = _out(spark, out_dir, "move-to-child")
-    assignments, agents, lost = changes.move_column_to_child(load_database(spark, root))
-    agents.write.mode("errorifexists").parquet(f"{out}/agent.parquet")
+def _moved_to_child(spark: SparkSession, root: str, out: str) -> Database:
+    moved, lost = changes.move_column_to_child(load_database(spark, root))
+    moved.agent.write.mode("errorifexists").parquet(f"{out}/agent.parquet")
     lost.write.mode("errorifexists").parquet(f"{out}/_lost_kits.parquet")
-    return _saved(spark, assignments, out, "agent_mission")
+    write_foreign_keys(moved, out)
+    assignments = _saved(spark, moved.agent_mission, out, "agent_mission")
+    return moved.replace(agent=spark.read.parquet(f"{out}/agent.parquet"), agent_mission=assignments)
+
+
+def move_column_to_child(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Move pack_id and its foreign key from agent to agent_mission.
+
+    Writes both tables, the foreign keys and the agents whose kit is lost.
+    """
+    return _moved_to_child(spark, root, _out(spark, out_dir, "move-to-child")).agent_mission
 
 
 def move_column_to_parent(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Move pack_id down to agent_mission and back up to agent; writes both tables and conflicts."""
+    """Move pack_id down to agent_mission and back up to agent; writes both tables, the foreign keys
+    and the agents whose assignments carry differing kits."""
     out = _out(spark, out_dir, "move-to-parent")
-    down = move_column_to_child(spark, root, f"{out}/down")
-    agents = spark.read.parquet(f"{out}/down/agent.parquet")
-    moved, assignments, differing = changes.move_column_to_parent(agents, down)
-    assignments.write.mode("errorifexists").parquet(f"{out}/agent_mission.parquet")
+    moved, differing = changes.move_column_to_parent(_moved_to_child(spark, root, f"{out}/down"))
+    moved.agent_mission.write.mode("errorifexists").parquet(f"{out}/agent_mission.parquet")
     differing.write.mode("errorifexists").parquet(f"{out}/_differing_kits.parquet")
-    return _saved(spark, moved, out, "agent")
+    write_foreign_keys(moved, out)
+    return _saved(spark, moved.agent, out, "agent")
 
 
 def export_text_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -7,13 +7,15 @@ to the requests; date and time lookups are range joins (see `range_join`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.database import Database
-from dossier.plans.ranges import range_join
+from dossier.plans.ranges import range_join, sums_at
+from dossier.plans.skew import join_grouped
 
 LOOKUPS = (
     "agents_of_person", "operator_medical_history", "agent_equipment", "results_in_period", "assignments_ending_after",
@@ -86,21 +88,86 @@ def assignments_ending_after_batch(db: Database, requests: DataFrame) -> DataFra
     )
 
 
+def _times_found(rows: DataFrame, key: str) -> DataFrame:
+    """How many rows hold each key, as (key, times)."""
+    return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("times"))
+
+
+def _weighted(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Multiply each row's weight by how often its key is found on the other side of a join."""
+    return join_grouped(rows, found, key).withColumn("weight", F.col("weight") * F.col("times")).drop("times", key)
+
+
+def _ended_records(db: Database) -> DataFrame:
+    """Health records by end, weighted by the operator profiles of their person."""
+    profiles = db.unit_profile.select("person_id", "operator_id").join(
+        db.operator_role.select("operator_id"), "operator_id", "left_semi"
+    )
+    records = db.med_record.select("person_id", F.col("person_id").alias("_person"), F.col("date_to").alias("value"), F.lit(1).alias("weight"))
+    known = _weighted(records, _times_found(db.person.select("person_id"), "person_id"), "person_id")
+    return _weighted(known.withColumnRenamed("_person", "person_id"), _times_found(profiles, "person_id"), "person_id")
+
+
+def _missions_with_operator(db: Database) -> DataFrame:
+    """How many rows each mission gives when joined with its operator, as (mission_id, times)."""
+    missions = db.mission.select("mission_id", "operator_id", F.lit(1).alias("weight"))
+    led = _weighted(missions, _times_found(db.operator_role, "operator_id"), "operator_id")
+    return led.groupBy("mission_id").agg(F.sum("weight").alias("times"))
+
+
+def _timed_results(db: Database) -> DataFrame:
+    results = db.mission_result.select("mission_id", F.col("time").alias("value"), F.lit(1).alias("weight"))
+    return _weighted(results, _missions_with_operator(db), "mission_id")
+
+
+def _ended_assignments(db: Database) -> DataFrame:
+    ended = db.agent_mission.select("mission_id", "agent_id", F.col("date_to").alias("value"), F.lit(1).alias("weight"))
+    return _weighted(_weighted(ended, _missions_with_operator(db), "mission_id"), _times_found(db.agent, "agent_id"), "agent_id")
+
+
+def _counted_by_date(requests: DataFrame, weighted: DataFrame, low: str | None, high: str | None, inclusive: bool) -> DataFrame:
+    """Rows between two bounds per request, as differences of running sums; no row meets a request."""
+    bounds = reduce(DataFrame.union, [requests.select(F.col(c).alias("value")) for c in (low, high) if c])
+    sums = sums_at(weighted, bounds)
+    counted = requests
+    for column, side in ((low, "low"), (high, "high")):
+        if column:
+            own = sums.toDF(column, *(f"_{side}_{name}" for name in ("below", "upto", "above")))
+            counted = join_grouped(counted, own, column)
+    if low and high:
+        rows = F.col("_high_upto") - F.col("_low_below") if inclusive else F.col("_high_below") - F.col("_low_upto")
+    elif high:
+        rows = F.col("_high_upto" if inclusive else "_high_below")
+    else:
+        rows = F.col("_low_above")
+    return counted.select("request_id", F.greatest(rows, F.lit(0)).alias("count"))
+
+
+def _counted_by_name(db: Database, requests: DataFrame, run: Callable[[Database, DataFrame], DataFrame]) -> DataFrame:
+    """Rows per request; each distinct name is looked up once, however often it is requested."""
+    names = requests.select(F.col("name").alias("request_id"), "name").filter(F.col("name").isNotNull()).distinct()
+    counts = run(db, names).groupBy(F.col("request_id").alias("name")).count()
+    return join_grouped(requests, counts, "name").select("request_id", "count")
+
+
 def parameter_batch(db: Database, requests: DataFrame) -> DataFrame:
-    """Run every request of (request_id, lookup, name, d, a, b); one row per request and lookup
-    with the number of rows it returns (0 when nothing matches)."""
-    runs = {
-        "agents_of_person": agents_of_person_batch,
-        "operator_medical_history": operator_medical_history_batch,
-        "agent_equipment": agent_equipment_batch,
-        "results_in_period": results_in_period_batch,
-        "assignments_ending_after": assignments_ending_after_batch,
+    """Count the rows of every request of (request_id, lookup, name, d, a, b), 0 when nothing matches.
+
+    The lookups above return the rows themselves, each with its request. To count them, dates need no
+    pair of a row and a request: running sums over the sorted dates give the rows before any bound.
+    """
+
+    def of(lookup: str) -> DataFrame:
+        return requests.filter(F.col("lookup") == lookup)
+
+    counted = {
+        "agents_of_person": _counted_by_name(db, of("agents_of_person"), agents_of_person_batch),
+        "agent_equipment": _counted_by_name(db, of("agent_equipment"), agent_equipment_batch),
+        "operator_medical_history": _counted_by_date(of("operator_medical_history"), _ended_records(db), None, "d", False),
+        "results_in_period": _counted_by_date(of("results_in_period"), _timed_results(db), "a", "b", True),
+        "assignments_ending_after": _counted_by_date(of("assignments_ending_after"), _ended_assignments(db), "d", None, False),
     }
-    counted = [
-        run(db, requests.filter(F.col("lookup") == lookup)).groupBy("request_id").count().withColumn("lookup", F.lit(lookup))
-        for lookup, run in runs.items()
-    ]
-    found = reduce(DataFrame.unionByName, counted)
+    found = reduce(DataFrame.unionByName, [rows.withColumn("lookup", F.lit(lookup)) for lookup, rows in counted.items()])
     return (
         requests.select("request_id", "lookup")
         .join(found, ["request_id", "lookup"], "left")

@@ -7,7 +7,7 @@ children, set_null clears the reference, no_action refuses the change while chil
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from dossier.operators.validation import period_columns
 from dossier.functions.numbers import integer_value
 from dossier.plans.lineage import cut_lineage
 from dossier.plans.skew import join_grouped
-from dossier.schema import LOAD_ORDER, TABLES, children_of, parents_of
+from dossier.schema import LOAD_ORDER, TABLES, ForeignKey
 
 ACTION_COLUMNS = ("table_name", "row_key", "action")
 
@@ -47,7 +47,7 @@ def first_failure(db: Database, rows: DataFrame, table: str) -> Column:
     for rule, column in row_rules(spec, required):
         cond = rule_broken(spec, rule, column)
         chain = F.when(cond, F.lit(rule)) if chain is None else chain.when(cond, F.lit(rule))
-    for fk in parents_of(table):
+    for fk in db.parents_of(table):
         cond = F.col(fk.column).isNotNull() & ~F.coalesce(F.col(f"_has_{fk.column}"), F.lit(False))
         chain = F.when(cond, F.lit("orphan")) if chain is None else chain.when(cond, F.lit("orphan"))
     return chain
@@ -55,7 +55,7 @@ def first_failure(db: Database, rows: DataFrame, table: str) -> Column:
 
 def with_parent_flags(db: Database, rows: DataFrame, table: str) -> DataFrame:
     """Add `_has_<column>`: whether each foreign key names an existing parent row."""
-    for fk in parents_of(table):
+    for fk in db.parents_of(table):
         parents = _keys_of(db[fk.parent], fk.parent_key, fk.column).withColumn(f"_has_{fk.column}", F.lit(True))
         rows = join_grouped(rows, parents, fk.column, "left")
     return rows
@@ -83,7 +83,7 @@ def insert_entities(db: Database, table: str, rows: DataFrame, source_key: str,
             "reason",
         )
     )
-    new_rows = accepted.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
+    new_rows = accepted.select(*[F.col(field.name).cast(field.dataType) for field in db[table].schema])
     return report, db[table].unionByName(new_rows)
 
 
@@ -103,10 +103,9 @@ def assign_agents(db: Database, requests: DataFrame):
         period["date_to"].alias("date_to"),
         period["reason"].alias("_period_reason"),
     )
-    req = req.join(_keys_of(db.agent, "agent_id", "_agent").withColumn("_has_agent", F.lit(True)), "_agent", "left")
-    req = req.join(
-        _keys_of(db.mission, "mission_id", "_mission").withColumn("_has_mission", F.lit(True)), "_mission", "left"
-    )
+    req = join_grouped(req, _keys_of(db.agent, "agent_id", "_agent").withColumn("_has_agent", F.lit(True)), "_agent", "left")
+    missions = _keys_of(db.mission, "mission_id", "_mission").withColumn("_has_mission", F.lit(True))
+    req = join_grouped(req, missions, "_mission", "left")
     reason = (
         F.when(F.col("_period_reason").isNotNull(), F.col("_period_reason"))
         .when(F.col("_has_agent").isNull(), F.lit("bad_agent"))
@@ -229,13 +228,11 @@ def cascade_delete(db: Database, table: str, keys: DataFrame) -> CascadeResult:
         if name not in deleted:
             continue
         gone = _union(deleted[name]).distinct()
-        for fk in children_of(name):
+        for fk in db.children_of(name):
             child_key = TABLES[fk.table].key
-            hits = (
-                db[fk.table]
-                .select(F.col(child_key).alias("row_key"), F.col(fk.column).alias("_parent"))
-                .join(gone.select(F.col("row_key").alias("_parent"), "root_key"), "_parent")
-                .select("row_key", "root_key")
+            children = db[fk.table].select(F.col(child_key).alias("row_key"), F.col(fk.column).alias("_parent"))
+            hits = join_grouped(children, gone.select(F.col("row_key").alias("_parent"), "root_key"), "_parent").select(
+                "row_key", "root_key"
             )
             if fk.on_delete == "cascade":
                 deleted.setdefault(fk.table, []).append(hits)
@@ -270,7 +267,7 @@ def cascade_delete(db: Database, table: str, keys: DataFrame) -> CascadeResult:
         for name, rows in removals.items()
     ]
     if clears is not None:
-        for fk in [fk for name in deleted for fk in children_of(name) if fk.on_delete == "set_null"]:
+        for fk in [fk for name in deleted for fk in db.children_of(name) if fk.on_delete == "set_null"]:
             key = TABLES[fk.table].key
             rows = clears.filter((F.col("table_name") == fk.table) & (F.col("column") == fk.column)).select(
                 F.col("row_key").alias(key)
@@ -281,7 +278,7 @@ def cascade_delete(db: Database, table: str, keys: DataFrame) -> CascadeResult:
             tables[fk.table] = set_columns(tables[fk.table], key, change, [fk.column])
             actions.append(rows.select(F.lit(fk.table).alias("table_name"), F.col(key).alias("row_key"), F.lit("set_null").alias("action")))
     actions.append(refused.select(F.lit(table).alias("table_name"), F.col("root_key").alias("row_key"), F.lit("refused").alias("action")))
-    return CascadeResult(_union(actions).distinct(), blockers, Database(db.spark, tables))
+    return CascadeResult(_union(actions).distinct(), blockers, db.replace(**tables))
 
 
 def truncate_tables(db: Database, tables: list[str]):
@@ -292,7 +289,7 @@ def truncate_tables(db: Database, tables: list[str]):
     """
     emptied = set(tables)
     for name in LOAD_ORDER:
-        if any(fk.parent in emptied for fk in parents_of(name)):
+        if any(fk.parent in emptied for fk in db.parents_of(name)):
             emptied.add(name)
     new = {name: (db.spark.createDataFrame([], df.schema) if name in emptied else df) for name, df in db.items()}
     report = _union(
@@ -301,7 +298,7 @@ def truncate_tables(db: Database, tables: list[str]):
             for name in LOAD_ORDER
         ]
     )
-    return report, Database(db.spark, new)
+    return report, db.replace(**new)
 
 
 def remove_role_conflicts(db: Database, scope: str = "agent"):
@@ -315,8 +312,8 @@ def remove_role_conflicts(db: Database, scope: str = "agent"):
     else:
         raise ValueError("scope must be 'agent' or 'pair'")
     columns = TABLES["agent_mission"].column_names
-    removed = db.agent_mission.join(target, on, "left_semi").select(*columns)
-    kept = db.agent_mission.join(target, on, "left_anti").select(*columns)
+    removed = join_grouped(db.agent_mission, target, on, "left_semi").select(*columns)
+    kept = join_grouped(db.agent_mission, target, on, "left_anti").select(*columns)
     return removed, kept
 
 
@@ -335,7 +332,7 @@ def cascade_rekey(db: Database, table: str, changes: DataFrame):
     repeats = changes.groupBy("old_key").count().filter(F.col("count") > 1).select("old_key", F.lit(True).alias("_repeat"))
     checked = changes.join(taken, "new_key", "left").join(claims, "new_key", "left").join(repeats, "old_key", "left")
     reason = F.when(F.col("_repeat"), F.lit("conflict")).when(F.col("_taken") | F.col("_twice"), F.lit("taken_key"))
-    for fk in children_of(table):
+    for fk in db.children_of(table):
         if fk.on_update == "no_action":
             holders = _keys_of(db[fk.table], fk.column, "old_key").withColumn(f"_held_{fk.table}", F.lit(True))
             checked = checked.join(holders, "old_key", "left")
@@ -352,7 +349,7 @@ def cascade_rekey(db: Database, table: str, changes: DataFrame):
         ok.select(F.lit(table).alias("table_name"), F.col("new_key").alias("row_key"),
                   F.col("old_key").alias(old_col), F.col("new_key").alias(new_col))
     ]
-    for fk in children_of(table):
+    for fk in db.children_of(table):
         if fk.on_update != "cascade":
             continue
         child_key = TABLES[fk.table].key
@@ -366,43 +363,44 @@ def cascade_rekey(db: Database, table: str, changes: DataFrame):
                     F.col(fk.column).alias(old_col), F.col("new_key").alias(new_col))
             .distinct()
         )
-    return _union(reports), rejected, Database(db.spark, tables)
+    return _union(reports), rejected, db.replace(**tables)
 
 
 # Column migrations -----------------------------------------------------------------------------
 
 
-def move_column_to_child(db: Database):
-    """Move pack_id from agent to agent_mission.
+def _move_foreign_key(db: Database, column: str, source: str, target: str) -> tuple[ForeignKey, ...]:
+    """The database's foreign keys, that of `column` now declared on `target`."""
+    return tuple(replace(fk, table=target) if (fk.table, fk.column) == (source, column) else fk for fk in db.foreign_keys)
+
+
+def move_column_to_child(db: Database) -> tuple[Database, DataFrame]:
+    """Move pack_id, with its foreign key, from agent to agent_mission.
 
-    Returns (agent_mission with pack_id, agent without pack_id, agents whose kit is lost because
-    they have no assignment).
+    Returns the changed database, and the agents whose kit is lost because they have no assignment.
     """
     kits = db.agent.select("agent_id", "pack_id")
-    assignments = db.agent_mission.join(kits, "agent_id", "left").select(
-        *TABLES["agent_mission"].column_names, "pack_id"
-    )
+    assignments = db.agent_mission.join(kits, "agent_id", "left").select(*TABLES["agent_mission"].column_names, "pack_id")
     assigned = db.agent_mission.select("agent_id").distinct()
     lost = db.agent.filter(F.col("pack_id").isNotNull()).join(assigned, "agent_id", "left_anti")
-    return assignments, db.agent.drop("pack_id"), lost
+    moved = db.replace(agent_mission=assignments, agent=db.agent.drop("pack_id"))
+    return moved.with_foreign_keys(_move_foreign_key(db, "pack_id", "agent", "agent_mission")), lost
 
 
-def move_column_to_parent(agents: DataFrame, assignments: DataFrame):
-    """Move pack_id from assignments back to agents: the kit of the latest assignment by
-    date_from, ties by higher agent_mission_id.
+def move_column_to_parent(db: Database) -> tuple[Database, DataFrame]:
+    """Move pack_id, with its foreign key, from assignments back to agents: the kit of the latest
+    assignment by date_from, ties by higher agent_mission_id.
 
-    Returns (agent with pack_id, agent_mission without pack_id, agents whose assignments carry
-    differing kits).
+    Returns the changed database, and the agents whose assignments carry differing kits.
     """
-    per_agent = assignments.groupBy("agent_id").agg(
+    per_agent = db.agent_mission.groupBy("agent_id").agg(
         F.max_by("pack_id", F.struct("date_from", "agent_mission_id")).alias("pack_id"),
         F.count_distinct(F.coalesce(F.col("pack_id").cast("string"), F.lit("none"))).alias("_kits"),
     )
-    moved = agents.drop("pack_id").join(per_agent, "agent_id", "left").select(
-        *TABLES["agent"].column_names
-    )
+    agents = db.agent.drop("pack_id").join(per_agent, "agent_id", "left").select(*TABLES["agent"].column_names)
+    moved = db.replace(agent=agents, agent_mission=db.agent_mission.drop("pack_id"))
     differing = per_agent.filter(F.col("_kits") > 1).select("agent_id")
-    return moved, assignments.drop("pack_id"), differing
+    return moved.with_foreign_keys(_move_foreign_key(db, "pack_id", "agent_mission", "agent")), differing
 
 
 REMOVE_ROLE_CONFLICTS_SQL = """

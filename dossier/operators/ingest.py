@@ -16,7 +16,7 @@ from dossier.functions.numbers import integer_value, is_integer_text, trim_blank
 from dossier.functions.times import result_time
 from dossier.operators.integrity import assign_keys, next_key, row_rules, rule_broken
 from dossier.operators.validation import RANK_MAX, RANK_MIN, distinct_requests, field_columns, period_columns
-from dossier.plans.lineage import cut_lineage
+from dossier.plans.lineage import cut_lineage, scratch_path
 from dossier.plans.skew import join_grouped
 from dossier.schema import LOAD_ORDER, TABLES
 from dossier.sources.parquet import read_table
@@ -25,30 +25,35 @@ REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_q
 
 
 def classify_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Distinct rows of a raw table with their copy count and the list of rules each breaks.
+    """Distinct rows of a raw table with their copy count and the list of column rules each breaks.
 
-    Whole-row copies collapse in one aggregation on all columns. A key held by two differing rows
-    quarantines all of them; the set of such keys is small, so its join back is broadcast.
+    Whole-row copies collapse in one aggregation on all columns.
     """
     spec = TABLES[table]
     rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    if table == "mission_result":
-        rows = rows.withColumn("_time", result_time(F.col("time")))
-    repeated = (
-        rows.filter(F.col(spec.key).isNotNull())
-        .groupBy(spec.key)
-        .count()
-        .filter(F.col("count") > 1)
-        .select(spec.key, F.lit(True).alias("_repeated"))
-    )
-    rows = rows.join(repeated, spec.key, "left")
     reasons = [F.when(rule_broken(spec, rule, col), F.lit(f"{rule}:{col}")) for rule, col in row_rules(spec)]
     if table == "mission_result":
+        rows = rows.withColumn("_time", result_time(F.col("time")))
         reasons.append(F.when(F.col("time").isNotNull() & F.col("_time").isNull(), F.lit("bad_time:time")))
-    reasons.append(F.when(F.col("_repeated"), F.lit(f"repeated_key:{spec.key}")))
     return rows.withColumn("reasons", F.array_compact(F.array(*reasons)))
 
 
+def with_repeated_keys(classified: DataFrame, table: str) -> DataFrame:
+    """Add the reason of all rows whose key appears in two differing rows.
+
+    Only the key column is read to find such keys. Where there are none, the rows stay as they are.
+    """
+    key = TABLES[table].key
+    repeated = cut_lineage(
+        classified.select(key).filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1).select(key)
+    )
+    if repeated.isEmpty():
+        return classified
+    flagged = join_grouped(classified, repeated.withColumn("_repeated", F.lit(True)), key, "left")
+    reason = F.when(F.col("_repeated"), F.array(F.lit(f"repeated_key:{key}"))).otherwise(F.array().cast("array<string>"))
+    return flagged.withColumn("reasons", F.concat("reasons", reason)).drop("_repeated")
+
+
 def loaded_rows(classified: DataFrame, table: str) -> DataFrame:
     spec = TABLES[table]
     ok = classified.filter(F.size("reasons") == 0)
@@ -65,22 +70,23 @@ def quarantined_rows(classified: DataFrame, table: str) -> DataFrame:
 
 
 def load_raw_table(spark: SparkSession, root: str, out_dir: str, table: str) -> tuple[str, int, int, int, int]:
-    """Load one raw table: write its typed and quarantined rows, return its report row."""
-    classified = classify_rows(read_table(spark, root, table), table).persist()
-    try:
-        loaded_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
-        quarantined_rows(classified, table).write.mode("errorifexists").parquet(
-            f"{out_dir}/quarantine/{table}.parquet"
-        )
-        good = F.size("reasons") == 0
-        row = classified.agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).alias("read"),
-            F.count_if(good).alias("loaded"),
-            F.count_if(~good).alias("quarantined"),
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate"),
-        ).first()
-    finally:
-        classified.unpersist()
+    """Load one raw table: write its typed and quarantined rows, return its report row.
+
+    The raw files are read and grouped once. The classified rows are stored as a table, from which
+    the typed rows, the quarantined ones and the counts are read, each with the columns it needs.
+    """
+    path = f"{scratch_path(spark, 'classified')}/{table}.parquet"
+    classify_rows(read_table(spark, root, table), table).write.parquet(path)
+    classified = with_repeated_keys(spark.read.parquet(path), table)
+    loaded_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
+    quarantined_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{table}.parquet")
+    good = F.size("reasons") == 0
+    row = classified.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("read"),
+        F.count_if(good).alias("loaded"),
+        F.count_if(~good).alias("quarantined"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate"),
+    ).first()
     return table, int(row["read"]), int(row["loaded"]), int(row["quarantined"]), int(row["duplicate"])
 
 
@@ -123,9 +129,8 @@ def checked_requests(db: Database, requests: DataFrame) -> DataFrame:
         period["date_from"].alias("_date_from"),
         period["date_to"].alias("_date_to"),
         period["reason"].alias("_period_reason"),
-        (F.coalesce(is_integer_text(F.col("rank")), F.lit(False)) & rank_value.between(RANK_MIN, RANK_MAX)).alias(
-            "_rank_ok"
-        ),
+        # A number too large for the type is no rank either.
+        F.coalesce(is_integer_text(F.col("rank")) & rank_value.between(RANK_MIN, RANK_MAX), F.lit(False)).alias("_rank_ok"),
         integer_value(F.col("rank"), "int").alias("_rank"),
         integer_value(F.col("person_id")).alias("_person"),
         integer_value(F.col("agent_id")).alias("_agent"),

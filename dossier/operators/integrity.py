@@ -1,8 +1,8 @@
 """Keys, defaults and integrity rules that the storage layer does not enforce.
 
 Parquet tables accept any rows, so the declared NOT NULL, length, status, primary-key and
-foreign-key rules are checked here as distributed jobs: per-row rules in one projection per
-table, repeated keys with a partial aggregation, and orphans with an anti join per foreign key.
+foreign-key rules are checked here as distributed jobs: one scan of each table, and one grouping of
+all keys and references together.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.database import Database
+from dossier.plans.lineage import cut_lineage, scratch_path
 from dossier.plans.positions import with_position
 from dossier.plans.skew import join_grouped
 from dossier.schema import FOREIGN_KEYS, LOAD_ORDER, TABLES, TableSpec
@@ -78,65 +79,56 @@ def failed_rules(spec: TableSpec, required: list[str] | None = None) -> Column:
     )
 
 
-def column_violations(df: DataFrame, table: str) -> DataFrame:
-    """Missing required values, over-long text and unknown statuses, one row per violation."""
+def _entries(db: Database, table: str) -> DataFrame:
+    """The ledger entries of one table, from a single scan: its keys, references and broken rules."""
     spec = TABLES[table]
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.col(spec.key).alias("row_key"),
-        F.explode(failed_rules(spec)).alias("v"),
-    ).select("table_name", "row_key", "v.rule", "v.column_name")
-
-
-def key_counts(df: DataFrame, key: str) -> DataFrame:
-    """Rows per non-NULL key. Shared by the repeated-key check and, as the set of parent keys, by
-    the orphan checks, so each table's keys are aggregated and shuffled once."""
-    return df.filter(F.col(key).isNotNull()).groupBy(key).count()
-
-
-def repeated_keys(df: DataFrame, table: str) -> DataFrame:
-    """Keys held by more than one row, one violation per key."""
-    key = TABLES[table].key
-    return (
-        key_counts(df, key)
-        .filter(F.col("count") > 1)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.col(key).alias("row_key"),
-            F.lit("repeated_key").alias("rule"),
-            F.lit(key).alias("column_name"),
-        )
-    )
-
 
-def orphans(db: Database, fk) -> DataFrame:
-    """Rows whose non-NULL reference names no parent row."""
-    key = TABLES[fk.table].key
-    parents = key_counts(db[fk.parent], fk.parent_key).select(F.col(fk.parent_key).alias(fk.column))
-    references = db[fk.table].select(key, fk.column).filter(F.col(fk.column).isNotNull())
-    return (
-        join_grouped(references, parents, fk.column, "left_anti")
-        .select(
-            F.lit(fk.table).alias("table_name"),
-            F.col(key).alias("row_key"),
-            F.lit("orphan").alias("rule"),
-            F.lit(fk.column).alias("column_name"),
+    def entry(rule: str, column: str, parent: str | None) -> Column:
+        value = F.col(column) if parent else F.lit(None)
+        return F.struct(
+            F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.lit(parent).cast("string").alias("parent"),
+            value.cast("bigint").alias("value"),
         )
+
+    found = [F.when(F.col(spec.key).isNotNull(), entry("key", spec.key, table))]
+    found += [F.when(F.col(fk.column).isNotNull(), entry("reference", fk.column, fk.parent)) for fk in db.parents_of(table)]
+    held = db[table].columns
+    found += [
+        F.when(rule_broken(spec, rule, column), entry(rule, column, None)) for rule, column in row_rules(spec) if column in held
+    ]
+    return db[table].select(
+        F.lit(table).alias("table_name"), F.col(spec.key).alias("row_key"), F.inline(F.array_compact(F.array(*found)))
     )
 
 
 def integrity_audit(db: Database) -> DataFrame:
     """Every violation in all eleven tables: (table_name, row_key, rule, column_name).
 
-    Copies of a row report each rule once, so the union is made distinct; it holds violations
-    only, which are few next to the tables.
+    One scan of each table fills a ledger of all keys and references, tagged by the table that they
+    name, and of the rules each row breaks. Grouped once by table and value, it shows repeated keys and
+    values that are referenced but are no key. Those are few, and only their references are looked up
+    again, in the ledger. Copies of a row report each rule once.
     """
-    parts = []
-    for table in LOAD_ORDER:
-        parts.append(column_violations(db[table], table))
-        parts.append(repeated_keys(db[table], table))
-    parts.extend(orphans(db, fk) for fk in FOREIGN_KEYS)
-    return reduce(DataFrame.unionByName, parts).distinct()
+    path = scratch_path(db.spark, "ledger")
+    reduce(DataFrame.unionByName, [_entries(db, table) for table in LOAD_ORDER if table in db]).write.parquet(path)
+    ledger = db.spark.read.parquet(path)
+    is_key = F.col("rule") == "key"
+    values = (
+        ledger.filter(F.col("parent").isNotNull())
+        .groupBy("parent", "value")
+        .agg(F.count_if(is_key).alias("keys"), F.max(F.when(is_key, F.col("column_name"))).alias("column_name"))
+        .filter(F.col("keys") != 1)
+    )
+    values = cut_lineage(values)
+    repeated = values.filter(F.col("keys") > 1).select(
+        F.col("parent").alias("table_name"), F.col("value").alias("row_key"), F.lit("repeated_key").alias("rule"), "column_name"
+    )
+    missing = values.filter(F.col("keys") == 0).select("parent", "value")
+    orphans = join_grouped(ledger.filter(F.col("rule") == "reference"), missing, ["parent", "value"], "left_semi").withColumn(
+        "rule", F.lit("orphan")
+    )
+    broken = ledger.filter(F.col("parent").isNull())
+    return reduce(DataFrame.unionByName, [repeated, *(part.select(*VIOLATION_COLUMNS) for part in (orphans, broken))]).distinct()
 
 
 def _audit_sql() -> str:

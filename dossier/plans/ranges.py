@@ -1,10 +1,13 @@
-"""Range joins against a table of requests."""
+"""Range joins against a table of requests, and counts for ranges without a join."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dossier.plans.lineage import cut_lineage
+from dossier.plans.positions import with_running_start
+
 
 def _month(c: Column) -> Column:
     return (F.year(c) * 12 + F.month(c) - 1).cast("int")
@@ -52,3 +55,23 @@ def range_join(
         .filter(matches(lo, hi))
         .drop("_month")
     )
+
+
+def sums_at(weighted: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The sums of `weight` below, up to and above each distinct bound: (value, below, upto, above).
+
+    `weighted` holds (value, weight), `bounds` holds (value). Both are grouped by value and sorted
+    together, so the work grows with the two tables and not with their product. NULLs are left out.
+    """
+    totals = cut_lineage(
+        weighted.select("value", F.col("weight").cast("bigint").alias("weight"), F.lit(False).alias("_bound"))
+        .union(bounds.select("value", F.lit(0).cast("bigint"), F.lit(True)))
+        .filter(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.sum("weight").alias("weight"), F.max("_bound").alias("_bound"))
+    )
+    total = totals.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    upto = F.col("below") + F.col("weight")
+    return with_running_start(totals, ["value"], "weight", "below").filter("_bound").select(
+        "value", "below", upto.alias("upto"), (F.lit(total) - upto).alias("above")
+    )

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dossier.functions.times import result_time
-from dossier.operators import analytics, changes, joins, ordering
+from dossier.operators import analytics, batch, changes, ingest, integrity, joins, ordering, validation
 from dossier.operators.changes import assign_operators, cascade_rekey
 from dossier.operators.validation import period_columns
-from dossier.schema import TABLES
+from dossier.schema import STAGING, TABLES
 from dossier.database import Database
+from dossier.sources.parquet import load_database, write_foreign_keys
 from tests.conftest import edge_database
 
 
@@ -146,12 +147,73 @@ def test_pack_rekey_is_refused_while_held(db, spark):
 
 
 def test_column_moves_restore_kits(db):
-    down, agents, lost = changes.move_column_to_child(db)
+    down, lost = changes.move_column_to_child(db)
     assert sorted(r["agent_id"] for r in lost.collect()) == [4]
-    up, _, differing = changes.move_column_to_parent(agents, down)
-    kits = {r["agent_id"]: r["pack_id"] for r in up.collect()}
+    up, differing = changes.move_column_to_parent(down)
+    kits = {r["agent_id"]: r["pack_id"] for r in up.agent.collect()}
     assert kits == {1: 1, 2: 2, 3: None, 4: None, 5: 3}
     assert differing.count() == 0
+    assert up.foreign_keys == db.foreign_keys
+
+
+def test_a_moved_column_takes_its_foreign_key_along(db, spark, scratch):
+    """An assignment with a kit that does not exist is an orphan only after the move."""
+    down, _ = changes.move_column_to_child(db)
+    planted = down.agent_mission.withColumn("pack_id", F.when(F.col("agent_mission_id") == 1, F.lit(777)).otherwise(F.col("pack_id")))
+    down = down.replace(agent_mission=planted)
+    orphans = lambda base: {(r["table_name"], r["row_key"]) for r in integrity.integrity_audit(base).filter("column_name = 'pack_id'").collect()}
+    assert ("agent_mission", 1) in orphans(down)
+    assert {table for table, _ in orphans(down)} <= {"agent_mission", "gear"}
+    # The stored tables keep it, and deletes follow it: assignments now hold the kit, not agents.
+    for name, table in down.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    write_foreign_keys(down, scratch)
+    stored = load_database(spark, scratch)
+    assert "pack_id" in stored.agent_mission.columns and "pack_id" not in stored.agent.columns
+    assert orphans(stored) == orphans(down)
+    refused = changes.cascade_delete(stored, "pack", spark.createDataFrame([(1,)], "pack_id bigint")).blockers.collect()
+    assert refused and {r["table_name"] for r in refused} == {"agent_mission"}
+
+
+@pytest.mark.parametrize("rank", ["9" * 40, "3\u2028", "3\u0085", "-" + "9" * 40])
+def test_impossible_ranks_are_rejected(db, spark, rank):
+    row = (1, dt.datetime(2020, 1, 1), "", "text", rank, "1", "01.01.2000-02.01.2000", "1", None)
+    requests = spark.createDataFrame([row], STAGING["profile_request"].schema())
+    outcomes, profiles, _ = ingest.apply_profile_requests(db, requests)
+    assert [(r["action"], r["reason"]) for r in outcomes.collect()] == [("reject", "bad_rank")]
+    assert profiles.count() == db.unit_profile.count()
+    checked = validation.validate_fields(requests).first()["reason"]
+    assert checked == ("rank_out_of_range" if rank[-1] == "9" else "bad_rank")
+
+
+def test_counts_of_a_batch_equal_its_rows(spark, data_dir):
+    """Made-up requests with repeats, missing and reversed bounds, and names nobody has."""
+    base = load_database(spark, f"{data_dir}/odd")
+    days = [dt.date(1900, 1, 1), dt.date(1930, 6, 30), dt.date(2004, 6, 30), dt.date(2004, 6, 30), dt.date(2100, 1, 1), None]
+    days += [r[0] for table in (base.med_record, base.agent_mission) for r in table.select("date_to").distinct().limit(5).collect()]
+    times = [r[0] for r in base.mission_result.select("time").where("time IS NOT NULL").distinct().limit(6).collect()]
+    names = [r[0] for table in (base.person, base.agent) for r in table.select("name").limit(20).collect()] + ["nobody", None]
+    rows = [(lookup, None, day, None, None) for lookup in ("operator_medical_history", "assignments_ending_after") for day in days]
+    rows += [("results_in_period", None, None, a, b) for a in [*times, None] for b in times]
+    rows += [(lookup, name, None, None, None) for lookup in ("agents_of_person", "agent_equipment") for name in names]
+    requests = spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(rows)], "request_id bigint, lookup string, name string, d date, a timestamp_ntz, b timestamp_ntz"
+    )
+    runs = {lookup: getattr(batch, f"{lookup}_batch") for lookup in batch.LOOKUPS}
+    expected = {(lookup, i): 0 for i, (lookup, *_) in enumerate(rows)}
+    for lookup, run in runs.items():
+        for r in run(base, requests.filter(F.col("lookup") == lookup)).groupBy("request_id").count().collect():
+            # An open lower bound is given by leaving the column out, not by NULL.
+            if lookup != "results_in_period" or rows[r["request_id"]][3] is not None:
+                expected[lookup, r["request_id"]] = r["count"]
+    assert {(r["lookup"], r["request_id"]): r["rows"] for r in batch.parameter_batch(base, requests).collect()} == expected
+    assert sum(n > 0 for n in expected.values()) > 10
+
+
+def test_each_table_is_scanned_once_by_the_audit(spark, data_dir):
+    base = load_database(spark, f"{data_dir}/odd")
+    for table in TABLES:
+        assert integrity._entries(base, table)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
 def test_truncate_follows_references(db):
