@@ -2,15 +2,15 @@
 
 A document's set holds the hashes of its distinct runs of five words. Its signature has `SYMBOLS`
 minhash symbols of 16 bits; two sets agree in a symbol as often as they overlap. To find all pairs
-whose signatures are near, a signature is cut into `CHUNKS` parts: the differences of similar sets
-leave, nearly for certain, at least one part with one difference or none. Each part is therefore
+whose signatures are near, a signature is cut into `CHUNKS` parts. Signatures that differ in fewer
+than two symbols for each part have one part with one difference or none. Each part is therefore
 looked up once for each symbol that may differ, with that symbol left out. Pairs found this way are
 confirmed on their full sets.
 
-Documents with equal sets count as one. Among documents that share a part, a few pivots are
-compared with all others first; what they link needs no comparison any more. Documents with too
-many shingles that nobody else has are settled without comparison. So a large group of copies never
-makes all its pairs, while no link between groups is lost.
+Documents with equal sets count as one. First each is compared with one likely relative, which joins
+nearly all groups. Documents with too many shingles that nobody else has are settled without
+comparison. The rest are dealt into blocks, and blocks that share a part are compared inside tasks:
+only links leave them, never the pairs of a large group, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -25,15 +25,19 @@ from pyspark.sql import functions as F
 
 from dossier.llm.bytetext import mix, ngram_hashes, slices
 from dossier.llm.components import connected_components
+from dossier.llm.linking import stars
 from dossier.plans.lineage import cut_lineage
+from dossier.plans.positions import with_running_start
 from dossier.plans.skew import join_grouped
 
 SHINGLE_WORDS = 5
-CHUNKS = 10
-CHUNK_SYMBOLS = 5
+# Signatures of sets that overlap by 80 percent differ in 22 of 48 symbols at most, nearly for certain,
+# and twelve parts find all pairs that differ in up to 23.
+CHUNKS = 12
+CHUNK_SYMBOLS = 4
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MIN_PERCENT = 85
-PIVOT_GROWTH = 8
+BLOCK_SHINGLES = 200_000
 
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -41,7 +45,7 @@ _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Each row's sorted set of shingle hashes; a text of fewer words is one shingle."""
     for texts in slices(batch.column(batch.schema.get_field_index("text")), lower=True):
-        words = texts.hashes(*texts.words)
+        words = texts.long_hashes(*texts.words)
         shingles = ngram_hashes(words, SHINGLE_WORDS)
         for first, last in zip(texts.word_rows[:-1], texts.word_rows[1:]):
             if last - first >= SHINGLE_WORDS:
@@ -191,33 +195,76 @@ def _links(signed: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
         mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
         return join_grouped(grouped, mixed.select("key"), "key", "left_semi")
 
-    # First every document is compared with one other: the first document of most of its keys. That
-    # joins nearly all groups, and only keys that still hold several of them go on.
+    # Every document is compared with one other: the first document of most of its keys.
     likely = shared_keys.where("id != first").groupBy(F.col("id").alias("b")).agg(F.mode("first").alias("a"))
     links = confirmed(likely)
     rows = undecided(shared_keys.select("key", "id"), links).drop("group")
     rows = cut_lineage(_only_linkable(rows.join(traits.drop("signature"), "id"), sets, percent))
+    return links if rows.isEmpty() else links.union(_links_between_blocks(rows, sets, percent))
 
-    # In each of these, all are compared with the document that has the fewest shingles of its own,
-    # the likely original of a family; then with more and more others. A document that has met all
-    # others of its key leaves it, until every key is settled.
-    pivots = 1
-    while not rows.isEmpty():
-        rows = undecided(rows, links)
-        central = F.min(F.struct(F.col("size") - F.col("common"), "id"))["id"]
-        keyed = rows.groupBy("key").agg(central.alias("central"), F.count("*").alias("members"))
-        drawn = F.pmod(F.xxhash64("id", F.lit(pivots)), F.col("members")) < pivots - 1
-        rows = cut_lineage(
-            join_grouped(rows, keyed, "key").withColumn("pivot", (F.col("id") == F.col("central")) | drawn).drop("central", "members")
-        )
-        centres = rows.where("pivot").select(
-            "key", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"), F.col("common").alias("common_b")
-        )
-        pairs = rows.withColumnRenamed("id", "a").join(centres, "key").where("group != group_b")
-        links = links.union(confirmed(pairs.where(_could_link("size", "common", "size_b", "common_b", percent)).select("a", "b")))
-        rows = rows.where(~F.col("pivot")).drop("pivot", "group")
-        pivots *= PIVOT_GROWTH
-    return links
+
+def _links_between_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of the same key (`key`, `id`, `size`), found by comparing whole blocks."""
+    # Relatives share keys and thus often their smallest one, which puts them into the same block.
+    documents = rows.groupBy("id").agg(F.min("key").alias("first"), F.max("size").alias("size"))
+    placed = cut_lineage(
+        with_running_start(documents, ["first", "id"], "size", "start").select("id", F.expr(f"start div {BLOCK_SHINGLES}").alias("block"))
+    )
+    held = cut_lineage(rows.join(placed, "id").groupBy("key", "block").agg(F.count("*").alias("members")))
+    low, high = held.toDF("key", "low", "members"), held.select("key", F.col("block").alias("high"))
+    meetings = low.join(high, "key").where("low < high OR (low = high AND members > 1)").select("low", "high").distinct()
+    invited = meetings.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("block"), "low", "high")
+    return cut_lineage(
+        placed.join(invited, "block").join(sets, "id").select("low", "high", "block", "id", "shingles")
+        .repartition("low", "high").sortWithinPartitions("low", "high", "block")
+        .mapInArrow(_compare_blocks(percent), "a bigint, b bigint")
+    )
+
+
+def _linked_sets(blocks: list[int], keys: list[int], sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within a single block of sets, or between two blocks."""
+    keys, sizes = np.array(keys, np.int64), np.array([len(shingles) for shingles in sets])
+    # With two blocks, those of the first are compared with those of the second.
+    first = blocks.index(blocks[-1])
+    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    present = np.zeros(len(numbers) + 1, bool)
+    links = [(keys[:0], keys[:0])]
+    for i in range(first or len(sets)):
+        own = numbers[ends[i] - sizes[i] : ends[i]]
+        start = first or i + 1
+        if start == len(sets):
+            break
+        present[own] = True
+        both = np.add.reduceat(present[numbers[ends[start - 1] :]], ends[start - 1 : -1] - ends[start - 1], dtype=np.int64)
+        present[own] = False
+        near = start + np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[start:] - both))
+        links.append((np.full(len(near), keys[i]), keys[near]))
+    return stars(*(np.concatenate(side) for side in zip(*links)))
+
+
+def _compare_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between the sets of each meeting of blocks, whose rows arrive together."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting, rows = None, []
+
+        def compared() -> pa.RecordBatch:
+            a, b = _linked_sets(*map(list, zip(*rows)), percent)
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        for batch in batches:
+            low, high, block, key = (batch.column(i).to_pylist() for i in range(4))
+            for i, shingles in enumerate(batch.column(4)):
+                if rows and (low[i], high[i]) != meeting:
+                    yield compared()
+                    rows = []
+                meeting = (low[i], high[i])
+                rows.append((block[i], key[i], np.frombuffer(shingles.as_py(), np.uint64)))
+        if rows:
+            yield compared()
+
+    return compare
 
 
 def group(documents: DataFrame, key: str = "doc_id", percent: int = MIN_PERCENT) -> DataFrame:

@@ -251,7 +251,7 @@ class Encoder:
         begins[offsets[:-1][filled]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
-        words, sample, word = np.unique(own.hashes(starts, ends), return_index=True, return_inverse=True)
+        words, sample, word = np.unique(own.long_hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
         new = np.flatnonzero(~self._find(words)[1])
@@ -269,25 +269,45 @@ def _model_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def encode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+def _texts_of(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The bytes of each list of ids, with the space before the first word; null lists are empty."""
+    bounds = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(False))))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), table.take(ids.flatten())), pa.scalar(b"", table.type))
+
+
+def encode(documents: DataFrame, model_path: str | None = None, keep: list[str] | None = None, exact: str | None = None) -> DataFrame:
     """The same rows with their texts' piece ids in a new column `ids`.
 
     The model file is read on the driver, by default from the folder that TOKENIZER_DIR names, and
     its table of pieces, whose size the model fixes, goes to every task. Null and empty texts have
-    no ids. A column called `ids` is replaced; all others stay.
+    no ids. Texts are encoded whole, in slices of a few megabytes but at least one text each. With
+    `keep`, only the columns named there are returned beside the ids. With `exact`, a column of that
+    name tells whether the ids decode to the text; the sign that stands for a space in pieces is encoded
+    byte by byte, so that it comes back too. Columns with the names of new ones are replaced.
     """
     pieces = Pieces(_model_path(model_path))
-    others = [name for name in documents.columns if name != "ids"]
-    rows = documents.select(*others, F.expr("coalesce(cast(text as binary), X'')").alias("_bytes"))
+    added = ["ids", *([exact] if exact else [])]
+    others = [name for name in (documents.columns if keep is None else keep) if name not in added]
+    rows = documents.select(*others, *([] if "text" in others else ["text"]))
+    place = rows.columns.index("text")
+    schema = rows.select(*others).schema.add("ids", T.ArrayType(T.IntegerType()))
+    if exact:
+        schema = schema.add(exact, T.BooleanType())
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(pieces)
+        encoder, table = Encoder(pieces), pa.array(pieces.texts, pa.large_binary())
+        nothing = pa.scalar(b"", table.type)
         for batch in batches:
-            for texts in slices(batch.column(len(others))):
-                kept = batch.slice(texts.first, texts.rows).columns[: len(others)]
-                yield pa.RecordBatch.from_arrays([*kept, encoder.rows(texts)], names=[*others, "ids"])
+            for texts in slices(batch.column(place)):
+                part = batch.slice(texts.first, texts.rows)
+                ids = encoder.rows(texts)
+                columns = [*part.columns[: len(others)], ids]
+                if exact:
+                    text = pc.fill_null(part.column(place).cast(table.type), nothing)
+                    written = pc.if_else(pc.equal(text, nothing), text, pc.binary_join_element_wise(pa.scalar(b" ", table.type), text, nothing))
+                    columns.append(pc.equal(_texts_of(ids, table), written))
+                yield pa.RecordBatch.from_arrays(columns, names=[*others, *added])
 
-    schema = rows.drop("_bytes").schema.add("ids", T.ArrayType(T.IntegerType()))
     return rows.mapInArrow(apply, schema)
 
 
@@ -301,11 +321,7 @@ def decode(encoded: DataFrame, model_path: str | None = None, output: str = "dec
             for first in range(0, batch.num_rows, DECODED_ROWS):
                 part = batch.slice(first, DECODED_ROWS)
                 ids = part.column(part.schema.get_field_index("ids"))
-                texts = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(False)))), pa.int32()),
-                    table.take(ids.flatten()),
-                )
-                decoded = pc.binary_join(texts, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+                decoded = _texts_of(ids, table).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*others, output])
 
     decoded = encoded.select(*others).mapInArrow(apply, encoded.select(*others).schema.add(output, T.BinaryType()))
@@ -315,6 +331,5 @@ def decode(encoded: DataFrame, model_path: str | None = None, output: str = "dec
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document of the corpus, and whether they decode to its text."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    back = decode(encode(documents))
-    return back.select("doc_id", "ids", F.size("ids").alias("n_pieces"), (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
+    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), keep=["doc_id"], exact="exact")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "exact")

@@ -49,7 +49,7 @@ def _repeated_lines(texts: Texts) -> np.ndarray:
     filled = words[ends] > words[starts]
     starts, ends = starts[filled], ends[filled]
     rows = texts.row_of(starts)
-    keys = texts.hashes(starts, ends)
+    keys = texts.long_hashes(starts, ends)
     order = np.lexsort((keys, rows))
     keys, rows = keys[order], rows[order]
     same = (keys[1:] == keys[:-1]) & (rows[1:] == rows[:-1])
@@ -58,7 +58,7 @@ def _repeated_lines(texts: Texts) -> np.ndarray:
 
 def _repeated_words(texts: Texts) -> np.ndarray:
     """Words that lie in a run of three words found twice or more in their row."""
-    runs = ngram_hashes(texts.hashes(*texts.words), 3)
+    runs = ngram_hashes(texts.long_hashes(*texts.words), 3)
     found = np.zeros(texts.rows, np.int64)
     for row, (first, last) in enumerate(zip(texts.word_rows[:-1], texts.word_rows[1:])):
         if last - first < 4:

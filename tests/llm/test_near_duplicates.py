@@ -1,7 +1,7 @@
 import random
 import re
 
-from dossier.llm import near_duplicates
+from dossier.llm import near_duplicates, pieces, quality_rules
 from dossier.llm.components import connected_components
 
 
@@ -55,6 +55,37 @@ def test_chains_of_ever_more_edits(spark):
     assert found_groups(documents) == expected_groups(texts)
 
 
+def test_small_blocks_meet(spark, monkeypatch):
+    """Invented copies of one text with edits of their own, dealt into many blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 700)
+    choose = random.Random(8)
+    words = [f"w{i}" for i in range(200)]
+    texts = {}
+    for key in range(150):
+        edited = list(words)
+        for place in choose.sample(range(200), choose.randrange(1, 5)):
+            edited[place] = f"x{choose.randrange(5)}"
+        texts[key] = " ".join(edited)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert found_groups(documents) == expected_groups(texts)
+
+
+def colliding_words():
+    """Two different words of 2,048 letters, made so that hashes modulo 2^64 agree for any odd base."""
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    return tuple("".join("ab"[sign ^ turned] for sign in signs) for turned in (0, 1))
+
+
+def test_words_that_defeat_simple_hashes(spark):
+    texts = dict(enumerate(colliding_words()))
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert found_groups(documents) == expected_groups(texts)
+    lines = spark.createDataFrame([(0, "\n".join(texts.values()))], "doc_id long, text string")
+    assert quality_rules.measure(lines, "doc_id").first()["n_dup_lines"] == 0
+    both = spark.createDataFrame([(0, " ".join(texts.values()))], "doc_id long, text string")
+    assert pieces.decode(pieces.encode(both)).first()["decoded"] == " ".join(texts.values())
+
+
 def test_odd_texts(spark, odd_documents):
     texts = {row.doc_id: row.text for row in odd_documents.collect()}
     assert found_groups(odd_documents) == expected_groups(texts)

@@ -1,6 +1,7 @@
 import os
 
 import sentencepiece
+from pyspark.sql import functions as F
 
 from dossier.llm import pieces
 
@@ -21,3 +22,11 @@ def test_ids_equal_the_model_and_decode_to_the_text(spark, data_dir, odd_documen
             assert row.ids == model.encode(row.text or ""), (row.text or "")[:200]
             assert row.decoded == (row.text or "")
     assert pieces.encode(odd_documents.limit(0)).collect() == []
+
+
+def test_every_text_comes_back(spark, odd_documents):
+    """Also one with the sign that stands for a space in pieces; columns named like helpers stay."""
+    texts = odd_documents.select("doc_id", "text").union(spark.createDataFrame([(99, "a\u2581b")], "doc_id long, text string"))
+    found = pieces.encode(texts.withColumn("_bytes", F.lit(1)), exact="exact").collect()
+    assert len(found) == texts.count() and all(row.exact for row in found)
+    assert {row["_bytes"] for row in found} == {1}
