@@ -2,7 +2,8 @@
 
 Texts are brought to templates: numbers, units after them and names become typed placeholders.
 Runs of `WINDOW` template tokens are looked up among those of the benchmark by hash, and so are runs
-of the words themselves in small letters, for copies in other case. For documents
+of the words themselves in small letters, for copies in other case. Items of hardly any words of their
+own, such as a single name or a row of numbers, count only as a whole line or text. For documents
 that hold enough of an item, the values behind the placeholders are compared: a re-parameterised
 question replaces each value by one other value throughout, chance matches do not.
 """
@@ -17,6 +18,9 @@ from dossier.plans.skew import join_grouped
 
 WINDOW = 5
 MIN_PERCENT = 80
+# An item is looked for inside texts if it has so many words, and so many that are no placeholders.
+MIN_WORDS = 3
+MIN_LITERALS = 2
 # Benchmark windows up to this number are copied to every task; more are joined by a shuffle.
 MAX_COPIED_WINDOWS = 1_000_000
 
@@ -76,17 +80,27 @@ def _template(words: Column) -> Column:
     return F.transform(F.transform(words, _bare), token)
 
 
-def _windows(tokens: Column) -> Column:
+def _codes(tokens: Column) -> Column:
+    """A hash of each token, so that runs of tokens are hashed from whole numbers."""
+    return F.transform(tokens, lambda token: F.xxhash64(token))
+
+
+def _run(codes: Column, first: Column, length: int) -> Column:
+    # Places beyond the end are NULL, which adds nothing to a hash.
+    return F.xxhash64(*(F.get(codes, first + k) for k in range(length)))
+
+
+def _windows(codes: Column) -> Column:
     """Hashes of all runs of `WINDOW` tokens; shorter texts are one run."""
-    last = F.greatest(F.size(tokens) - WINDOW, F.lit(0))
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(tokens, i + 1, WINDOW)))
-    return F.when(F.size(tokens) > 0, runs).otherwise(F.array().cast("array<bigint>"))
+    last = F.greatest(F.size(codes) - WINDOW, F.lit(0))
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: _run(codes, i, WINDOW))
+    return F.when(F.size(codes) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
-def _short_runs(tokens: Column, length: int) -> Column:
+def _short_runs(codes: Column, length: int) -> Column:
     """Hashes of all runs of fewer than `WINDOW` tokens in a text that is longer than they are."""
-    runs = F.transform(F.sequence(F.lit(0), F.size(tokens) - length), lambda i: F.xxhash64(F.slice(tokens, i + 1, length)))
-    return F.when(F.size(tokens) > length, runs).otherwise(F.array().cast("array<bigint>"))
+    runs = F.transform(F.sequence(F.lit(0), F.size(codes) - length), lambda i: _run(codes, i, length))
+    return F.when(F.size(codes) > length, runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def _prepared(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -94,6 +108,8 @@ def _prepared(rows: DataFrame, key: str, name: str) -> DataFrame:
         rows.select(F.col(key).alias(name), _words(F.col("text")).alias("words"))
         .withColumn("template", _template(F.col("words")))
         .withColumn("plain", F.transform("words", lambda w: F.lower(_bare(w))))
+        .withColumn("template_codes", _codes(F.col("template")))
+        .withColumn("plain_codes", _codes(F.col("plain")))
     )
 
 
@@ -113,7 +129,7 @@ def _runs(prepared: DataFrame, name: str, short: list[int] = ()) -> DataFrame:
     row = lambda hash, window, i, plain: F.struct(
         hash.alias("hash"), window.alias("window"), i.alias("place"), values(i).alias("slots"), F.lit(plain).alias("plain")
     )
-    template, plain = _windows(F.col("template")), _windows(F.col("plain"))
+    template, plain = _windows(F.col("template_codes")), _windows(F.col("plain_codes"))
     hashed = prepared.withColumn("template_runs", template).withColumn("plain_runs", plain)
     by_template = F.transform("template_runs", lambda h, i: row(h, h, i, False))
     by_words = F.filter(
@@ -122,7 +138,7 @@ def _runs(prepared: DataFrame, name: str, short: list[int] = ()) -> DataFrame:
     no_slots = F.array().cast("array<string>")
     by_length = [
         F.transform(
-            _short_runs(F.col("plain"), length),
+            _short_runs(F.col("plain_codes"), length),
             lambda h, i: F.struct(h.alias("hash"), h.alias("window"), i.alias("place"), no_slots.alias("slots"), F.lit(True).alias("plain")),
         )
         for length in short
@@ -132,28 +148,46 @@ def _runs(prepared: DataFrame, name: str, short: list[int] = ()) -> DataFrame:
     )
 
 
+def _whole(documents: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """Documents of which a line or the whole text has just the words of an item."""
+
+    def written(text: Column) -> Column:
+        return F.array_join(F.transform(_words(text), lambda w: F.lower(_bare(w))), " ")
+
+    lines = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n")))
+    held = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.explode(F.transform(lines, written)).alias("written"))
+    wanted = items.select(F.array_join("plain", " ").alias("written"), "item")
+    return held.where("written != ''").join(wanted, "written").select("doc", "item").distinct()
+
+
 def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least `MIN_PERCENT` percent.
 
     Returns doc_id, item_id, the share of the item's runs found (`coverage`), and whether values were
     changed (`changed`). Items of fewer than `WINDOW` words are found word for word inside longer
-    texts, and with changed values only as a whole text. Texts without words match nothing. Repeated
+    texts, and with changed values only as a whole text. Items of fewer than `MIN_WORDS` words, or of
+    little but numbers and names, are found word for word as a line or a whole text. Texts without words match nothing. Repeated
     documents are reported once per id, repeated items likewise; empty tables give an empty result;
     further columns are ignored.
     """
-    items = cut_lineage(_runs(_prepared(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id", "text"]), "item_id", "item"), "item"))
+    prepared = cut_lineage(_prepared(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id", "text"]), "item_id", "item"))
+    literals = F.size(F.filter("template", lambda token: ~token.startswith("<")))
+    telling = (literals >= MIN_LITERALS) & (F.size("words") >= MIN_WORDS)
+    vague = prepared.where(~telling & (F.size("words") > 0))
+    items = cut_lineage(_runs(prepared.where(telling), "item"))
     known = items.select("hash", "item_window", "item").distinct()
     known = F.broadcast(known) if items.count() <= MAX_COPIED_WINDOWS else known
     sizes = items.groupBy("item").agg(F.count_distinct("item_window").alias("windows"))
 
     # The lengths of items that are shorter than a run: four numbers at most.
-    lengths = benchmark.where("item_id IS NOT NULL").select(F.size(_words(F.col("text"))).alias("n")).where(F.col("n").between(1, WINDOW - 1))
+    lengths = prepared.where(telling).select(F.size("words").alias("n")).where(F.col("n") < WINDOW)
     short = sorted(row.n for row in lengths.distinct().collect())
 
     tokens = _prepared(documents.where(F.col(key).isNotNull()), key, "doc")
-    hashes = F.array_union(_windows(F.col("template")), _windows(F.col("plain")))
-    for length in short:
-        hashes = F.array_union(hashes, _short_runs(F.col("plain"), length))
+    tokens = tokens.select("doc", "plain_codes", _windows(F.col("template_codes")).alias("by_template"), _windows(F.col("plain_codes")).alias("by_words"))
+    # Most runs hold no placeholder and are the same either way.
+    others = F.filter("by_words", lambda h, i: h != F.get("by_template", i))
+    hashes = F.concat("by_template", others, *(_short_runs(F.col("plain_codes"), length) for length in short))
     hits = tokens.select("doc", F.explode(hashes).alias("hash")).join(known, "hash")
     likely = (
         hits.groupBy("doc", "item").agg(F.count_distinct("item_window").alias("found"))
@@ -181,7 +215,7 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
         .agg(F.max("values").alias("values"), F.max("changed").alias("changed"))
     )
     consistent = join_grouped(matched.select("doc", "item", "shift", "item_window", "windows"), slots, ["doc", "item", "shift"], "left")
-    return (
+    inside = (
         consistent.where("values IS NULL OR values = 1")
         .groupBy("doc", "item")
         .agg(
@@ -189,8 +223,10 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
             F.min(F.coalesce("changed", F.lit(False))).alias("changed"),
         )
         .where(F.col("coverage") * 100 >= MIN_PERCENT)
-        .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "coverage", "changed")
     )
+    if not vague.isEmpty():
+        inside = inside.union(_whole(documents, vague, key).select("doc", "item", F.lit(1.0), F.lit(False)))
+    return inside.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "coverage", "changed")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

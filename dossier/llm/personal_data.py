@@ -38,6 +38,8 @@ LEARNED = "id"
 # A label and its separator, at the end of what stands before an instance.
 LABEL = r"(\p{L}[\p{L}.-]*) ?[:=#] ?[\"']?$"
 LABEL_REACH = 60
+# Matches are placed in runs of this length, since each one placed copies those before it in its run.
+RUN_MATCHES = 256
 
 MIN_DIGITS = 5
 MIN_KNOWN = 5
@@ -60,10 +62,18 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _matches(text: Column, pattern: str) -> Column:
     """All matches from left to right, with code point offsets and the text just before each."""
-    gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("found"))
+    # The last gap has no match after it.
+    parts = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value")), F.lit(1), F.size(values))
+
+    def cut(parts: Column) -> Column:
+        last = F.floor((F.size(parts) - 1) / RUN_MATCHES).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda k: F.slice(parts, k * RUN_MATCHES + 1, F.lit(RUN_MATCHES)))
+
+    # As the only element of an array, the parts are found once and not again for each run.
+    runs = F.flatten(F.transform(F.array(parts), cut))
+    length = lambda part: F.length(part["gap"]) + F.length(part["value"])
+    nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
@@ -74,8 +84,18 @@ def _matches(text: Column, pattern: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
-    # The last gap has no match after it.
-    return F.aggregate(F.slice(parts, F.lit(1), F.size(values)), start, add, lambda state: state["found"])
+    def add_run(state: Column, run: Column) -> Column:
+        end = state["at"] + F.aggregate(run, F.lit(0), lambda sum, part: sum + length(part))
+        begun = F.struct(state["at"].alias("at"), run.alias("run"))
+        return F.struct(end.alias("at"), F.concat(state["begun"], F.array(begun)).alias("begun"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,run:array<struct<gap:string,value:string>>>>").alias("begun"))
+    begun = F.aggregate(runs, start, add_run, lambda state: state["begun"])
+    placed = F.transform(
+        begun,
+        lambda b: F.aggregate(b["run"], F.struct(b["at"].alias("at"), nothing.alias("found")), add, lambda state: state["found"]),
+    )
+    return F.flatten(placed)
 
 
 def _found(text: Column, kind: str, pattern: str) -> Column:

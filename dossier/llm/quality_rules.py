@@ -2,9 +2,10 @@
 
 Every text is measured on its own first: words, symbols, repeated lines and repeated word runs.
 A document that breaks a hard rule (too short, or mostly repeated runs) goes. A document that only
-breaks a soft rule goes when its host breaks soft rules often; the same slip from a host with a
-clean record is forgiven. A host's rate is shrunk towards the rate of all hosts with a beta prior
-fitted to the hosts themselves, so that a host with few documents is not condemned by one of them.
+breaks a soft rule goes unless its host breaks them clearly less often than hosts usually do; the same
+slip from a host with a clean record is forgiven. A host's rate is shrunk towards the rate of all hosts
+with a beta prior fitted to the hosts themselves, so that few documents make no record. The prior
+also sets the limit: half its standard deviation below its mean.
 A document that breaks no rule always stays.
 """
 
@@ -24,7 +25,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_SYMBOLS_PER_WORD = 0.3
 MAX_REPEATED_LINES_PER_WORD = 0.02
-FORGIVEN_RATE = 0.01
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -127,6 +127,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
             F.least(F.lit(1000.0), F.col("mean") * (1 - F.col("mean")) / F.greatest("var", F.lit(1e-9)) - 1),
         ).alias("weight"),
     )
+    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
     # The prior is a single row.
     return hosts.join(F.broadcast(prior)).select(
         "host",
@@ -135,6 +136,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
         ((F.col("host_failed") + F.col("mean") * F.col("weight")) / (F.col("host_docs") + F.col("weight"))).alias(
             "host_rate"
         ),
+        (F.col("mean") - deviation / 2).alias("host_limit"),
     )
 
 
@@ -155,8 +157,8 @@ def judge(documents: DataFrame, host: str = "source", key: str = "doc_id") -> Da
     rates = host_rates(measured).withColumnRenamed("host", "_host")
     return (
         measured.join(rates, F.col("host").eqNullSafe(F.col("_host")), "left")
-        .withColumn("kept", ~F.col("base_failed") & ~(F.col("soft_failed") & (F.col("host_rate") > FORGIVEN_RATE)))
-        .select("doc_id", *MEASURES, "base_failed", "kept", "soft_failed", "host", "host_rate")
+        .withColumn("kept", ~F.col("base_failed") & ~(F.col("soft_failed") & (F.col("host_rate") > F.col("host_limit"))))
+        .select("doc_id", *MEASURES, "base_failed", "kept", "soft_failed", "host", "host_rate", "host_limit")
     )
 
 

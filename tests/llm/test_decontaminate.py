@@ -58,6 +58,24 @@ def test_short_questions_in_longer_texts(spark):
     }
 
 
+def test_items_that_say_little_count_as_whole_lines(spark):
+    items = [(1, "Paris"), (2, "2 4 8 16 32"), (3, "Anna Karenina"), (4, "1 2 3")]
+    documents = [
+        (1, "They went to Paris and stayed there for a week."),
+        (2, "The shops sold 3 9 12 40 51 of them on those days, or 2 4 8 16 32 elsewhere."),
+        (3, "Capital of France:\nparis.\nNext question"),
+        (4, "2, 4, 8, 16, 32"),
+        (5, "Read Anna Karenina before 1 2 3 go."),
+        (6, None),
+    ]
+    assert found(spark, documents, items) == {(3, 1): False, (4, 2): False}
+
+
+def test_large_benchmarks_are_joined_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MAX_COPIED_WINDOWS", 0)
+    test_copies_and_changed_values(spark)
+
+
 def test_corpus_passages(spark, data_dir):
     """Documents that hold all of an item word for word are found; those without a run of it are not."""
     root = f"{data_dir}/sf0.01"

@@ -105,3 +105,11 @@ def test_masking_keeps_rows_and_columns(spark, odd_documents):
     )
     assert personal_data.mask(odd_documents).count() == odd_documents.count()
     assert personal_data.find(odd_documents.limit(0)).collect() == []
+
+
+def test_many_matches_in_one_text(spark):
+    """An invented text with more matches than one run holds."""
+    text = " ".join(f"a{i}@mail{i}.example и 10.0.{i % 256}.{i % 99}" for i in range(1500))
+    expected = [(kind, m.start(), m.end()) for kind, pattern in (("email", r"[a-z0-9]+@[a-z0-9.]+"), ("ip", r"(?<= )10[0-9.]+")) for m in re.finditer(pattern, text)]
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(span) for span in personal_data.find(documents).first()["by_form"]] == expected

@@ -54,5 +54,11 @@ def test_a_soft_slip_is_forgiven_only_on_a_clean_host(spark):
     assert verdicts[6000] and all(verdicts[i] for i in range(2000))
 
 
+def test_hosts_of_the_corpus_change_verdicts(spark, data_dir):
+    rows = quality_rules.document_verdicts(spark, f"{data_dir}/sf0.01").where("soft_failed AND NOT base_failed").collect()
+    assert {row.kept for row in rows} == {True, False}
+    assert all(row.kept == (row.host_rate <= row.host_limit) for row in rows)
+
+
 def test_empty_table(spark, odd_documents):
     assert quality_rules.judge(odd_documents.limit(0)).collect() == []
