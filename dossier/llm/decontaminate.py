@@ -48,13 +48,10 @@ _NUMBER = r"^[#$€£+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th)?$"
 _MEASURE = r"^[$€£]?[0-9][0-9.,]*(?:%|€|\p{Alpha}{1,3})$"
 
 
-def _bare(word: Column) -> Column:
-    return F.btrim(word, F.lit(_EDGES))
-
-
 def _words(text: Column) -> Column:
-    """The words of a text as written; signs that stand alone are none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), _SEPARATORS, -1), lambda w: _bare(w) != "")
+    """The words of a text without the signs at their edges; signs that stand alone are none."""
+    parts = F.split(F.coalesce(text, F.lit("")), _SEPARATORS, -1)
+    return F.filter(F.transform(parts, lambda part: F.btrim(part, F.lit(_EDGES))), lambda word: word != "")
 
 
 def _template(words: Column) -> Column:
@@ -77,7 +74,7 @@ def _template(words: Column) -> Column:
             .otherwise(F.lower(bare))
         )
 
-    return F.transform(F.transform(words, _bare), token)
+    return F.transform(words, token)
 
 
 def _codes(tokens: Column) -> Column:
@@ -107,7 +104,7 @@ def _prepared(rows: DataFrame, key: str, name: str) -> DataFrame:
     return (
         rows.select(F.col(key).alias(name), _words(F.col("text")).alias("words"))
         .withColumn("template", _template(F.col("words")))
-        .withColumn("plain", F.transform("words", lambda w: F.lower(_bare(w))))
+        .withColumn("plain", F.transform("words", F.lower))
         .withColumn("template_codes", _codes(F.col("template")))
         .withColumn("plain_codes", _codes(F.col("plain")))
     )
@@ -152,7 +149,7 @@ def _whole(documents: DataFrame, items: DataFrame, key: str) -> DataFrame:
     """Documents of which a line or the whole text has just the words of an item."""
 
     def written(text: Column) -> Column:
-        return F.array_join(F.transform(_words(text), lambda w: F.lower(_bare(w))), " ")
+        return F.array_join(F.transform(_words(text), F.lower), " ")
 
     lines = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n")))
     held = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.explode(F.transform(lines, written)).alias("written"))
