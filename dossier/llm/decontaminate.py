@@ -44,6 +44,7 @@ COMMON = (
 _SEPARATORS = r"[\x00-\x20 ]+"
 # What stands at a word's edges is no part of it; signs that are units are.
 _EDGES = "!\"&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_DIGITS, _SMALL = range(ord("0"), ord("9") + 1), range(ord("a"), ord("z") + 1)
 _NUMBER = r"^[#$€£+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th)?$"
 _MEASURE = r"^[$€£]?[0-9][0-9.,]*(?:%|€|\p{Alpha}{1,3})$"
 
@@ -58,13 +59,12 @@ def _template(words: Column) -> Column:
     """Each word, or the placeholder for its type."""
 
     def token(bare: Column, at: Column) -> Column:
-        before = F.when(at > 0, F.get(words, at - 1)).otherwise(F.lit("."))
         starts_upper = (F.substring(bare, 1, 1) != F.lower(F.substring(bare, 1, 1))) & (bare != F.upper(bare))
-        first = F.substring(bare, 1, 1)
-        after_number = F.substring(before, 1, 1).between("0", "9")
+        # The place before the first word is NULL.
+        after_number = F.coalesce(F.ascii(F.get(words, at - 1)).isin(*_DIGITS), F.lit(False))
         return (
             # Most words: no number, unit or name begins with a small letter unless a number precedes it.
-            F.when(first.between("a", "z") & ~after_number, F.lower(bare))
+            F.when(F.ascii(bare).isin(*_SMALL) & ~after_number, F.lower(bare))
             .when(F.substring(F.translate(bare, "$#+-", ""), 1, 1).between("0", "9") & bare.rlike(_NUMBER), F.lit("<number>"))
             .when(F.substring(bare, 1, 1).between("0", "9") & bare.rlike(_MEASURE), F.lit("<measure>"))
             # A number may end the line above, so "In" after one begins a sentence.
@@ -203,6 +203,7 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
         # Equal words have equal values.
         .withColumn("now", F.when(F.col("item_plain") | F.col("doc_plain"), F.col("item_slots")).otherwise(F.col("doc_slots")))
     )
+    matched = cut_lineage(matched.select("doc", "item", "shift", "item_window", "windows", "item_slots", "now"))
     # Along one shift, each value of the item must stand for a single value of the document.
     slots = (
         matched.select("doc", "item", "shift", F.explode(F.arrays_zip(F.col("item_slots").alias("was"), F.col("now"))).alias("slot"))
