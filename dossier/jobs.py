@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.database import Database
-from dossier.operators import analytics, changes, generate, ingest, integrity, joins, lookups, ordering, reports, staffing, validation
+from dossier.operators import analytics, archive, changes, exposure, generate, ingest, integrity, joins, lookups, ordering
+from dossier.operators import repair, reports, staffing, timelines, validation
 from dossier.schema import LOAD_ORDER
 from dossier.plans.lineage import scratch_path
 from dossier.sources import writers
+from dossier.streaming import board as board_stream
 from dossier.streaming import requests as requests_stream
 from dossier.streaming import results as results_stream
 from dossier.sources.parquet import load_database, read_table, write_foreign_keys
@@ -87,6 +89,43 @@ def refresh_agent_availability(
     return spark.read.parquet(path)
 
 
+def loot_access_review(spark: SparkSession, root: str, day: str = "2010-01-01") -> DataFrame:
+    return staffing.loot_access_review(load_database(spark, root), day)
+
+
+def staff_missions(spark: SparkSession, root: str, day: str = "2010-01-01", out_dir: str | None = None) -> DataFrame:
+    """Staff the planned missions; writes agent_mission with the new assignments, returns who got whom."""
+    out = _out(spark, out_dir, "staff-missions")
+    report, assignments = staffing.staff_missions(load_database(spark, root), day)
+    assignments.write.mode("errorifexists").parquet(f"{out}/agent_mission.parquet")
+    return _saved(spark, report, out, "_report")
+
+
+def rank_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.rank_timeline(load_database(spark, root))
+
+
+def agent_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.agent_peak_load(load_database(spark, root))
+
+
+def exposure_chain(spark: SparkSession, root: str, exposed: int | None = None) -> DataFrame:
+    return exposure.exposure_chain(load_database(spark, root), exposed)
+
+
+def archive_missions(spark: SparkSession, root: str, day: str = "2010-01-01", out_dir: str | None = None) -> DataFrame:
+    """Move missions finished before `day` to `archive/`, the rest to `live/`; returns the archived rows."""
+    db = load_database(spark, root, convert_times=False)
+    return archive.archive_missions(db, day, _out(spark, out_dir, "archive"))
+
+
+def repair_database(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw tables and write them without any reference to a missing row; returns the changes."""
+    out = _out(spark, out_dir, "repair")
+    ingest.load_raw_database(spark, root, f"{out}/loaded")
+    return repair.repair_database(load_database(spark, f"{out}/loaded/tables"), out)
+
+
 # Parameterised lookups. Defaults: the first person's name, the first agent's call sign, and
 # fixed dates inside the stored periods. A default name is fetched as one value (a one-row
 # aggregate) so that the lookup filters on a literal, which reaches the Parquet scan and its
@@ -391,6 +430,13 @@ def stream_mission_results(spark: SparkSession, root: str, out_dir: str | None =
     )
 
 
+def stream_mission_board(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored board up to date with the report files under `root`; returns the board."""
+    out = _out(spark, out_dir, "mission-board")
+    board_stream.update_board(spark, root, f"{out}/board", f"{out}/_checkpoint", file_pattern="mission_result*.parquet")
+    return board_stream.read_board(read_table(spark, root, "mission"), f"{out}/board")
+
+
 def stream_profile_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "request-stream")
     db = load_database(spark, root)

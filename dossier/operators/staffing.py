@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from dossier.database import Database
 from dossier.functions.sql import TYPED_RESULTS_SQL
+from dossier.operators.integrity import assign_keys, next_key
+from dossier.operators.timelines import best_ranks
 from dossier.plans.lineage import cut_lineage
-from dossier.plans.positions import with_position
+from dossier.plans.positions import with_position, with_running_start
 from dossier.plans.skew import join_grouped
 
 
@@ -78,32 +80,6 @@ def rank_changes(db: Database) -> DataFrame:
     )
 
 
-def _best_ranks(db: Database, asked: DataFrame) -> DataFrame:
-    """The best rank that each agent held on each day asked for (agent_id, day).
-
-    Starts and ends of periods are added up per agent, rank and day before they are put in order, so
-    the ordered rows of an agent are bounded by the number of days, not by its profiles.
-    """
-    held = db.unit_profile.filter(
-        "agent_id IS NOT NULL AND rank IS NOT NULL AND date_from IS NOT NULL AND (date_to IS NULL OR date_to >= date_from)"
-    )
-    starts = held.select("agent_id", "rank", F.col("date_from").alias("day"), F.lit(1).alias("n"))
-    ends = held.filter("date_to IS NOT NULL").select("agent_id", "rank", F.date_add("date_to", 1).alias("day"), F.lit(-1).alias("n"))
-    questions = join_grouped(asked, held.select("agent_id", "rank").distinct(), "agent_id").select(
-        "agent_id", "rank", "day", F.lit(0).alias("n"), F.lit(True).alias("asked")
-    )
-    days = (
-        starts.union(ends).withColumn("asked", F.lit(False)).union(questions)
-        .groupBy("agent_id", "rank", "day").agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
-    )
-    so_far = Window.partitionBy("agent_id", "rank").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        days.withColumn("periods", F.sum("n").over(so_far))
-        .filter("asked AND periods > 0")
-        .groupBy("agent_id", "day").agg(F.min("rank").alias("agent_rank"))
-    )
-
-
 def assignment_rank_check(db: Database) -> DataFrame:
     """Whether each assigned agent's rank on the first day was good enough for the mission.
 
@@ -116,7 +92,8 @@ def assignment_rank_check(db: Database) -> DataFrame:
     )
     required = db.mission.groupBy("mission_id").agg(F.min("rank").alias("required_rank"))
     checked = join_grouped(assigned, required, "mission_id")
-    ranks = _best_ranks(db, assigned.filter("agent_id IS NOT NULL AND day IS NOT NULL").select("agent_id", "day").distinct())
+    asked = assigned.filter("agent_id IS NOT NULL AND day IS NOT NULL").select("agent_id", "day").distinct()
+    ranks = best_ranks(db.unit_profile, "agent_id", asked).withColumnRenamed("rank", "agent_rank")
     return join_grouped(checked, ranks, ["agent_id", "day"], "left").select(
         "agent_mission_id", "agent_id", "mission_id", "required_rank", "agent_rank",
         (F.col("agent_rank") <= F.col("required_rank")).alias("qualified"),
@@ -127,6 +104,24 @@ def _ill_on(db: Database, day: str | dt.date) -> DataFrame:
     return db.med_record.filter(_covers(day)).select("person_id").distinct()
 
 
+def _missions_worked_on(db: Database, role: str, work: DataFrame, name: str) -> DataFrame:
+    """Per person, the distinct missions of all roles ever held; `work` holds distinct (role, mission_id).
+
+    A person's busiest role counts as a whole. Only the missions of the other roles are listed per
+    person, without those of the busiest one, so a busy role held by many is not multiplied out.
+    """
+    sizes = work.groupBy(role).agg(F.count("*").alias("n"))
+    held = join_grouped(db.unit_profile.select("person_id", role).distinct(), sizes, role)
+    busiest = held.groupBy("person_id").agg(F.max(F.struct("n", role)).alias("top")).select(
+        "person_id", F.col("top.n").alias("most"), F.col(f"top.{role}").alias("busiest")
+    )
+    others = join_grouped(held, busiest, "person_id").filter(F.col(role) != F.col("busiest")).select("person_id", role, "busiest")
+    listed = join_grouped(work, others, role).select("person_id", "busiest", "mission_id").distinct()
+    counted = work.select(F.col(role).alias("busiest"), "mission_id")
+    more = join_grouped(listed, counted, ["busiest", "mission_id"], "left_anti").groupBy("person_id").agg(F.count("*").alias("more"))
+    return busiest.join(more, "person_id", "left").select("person_id", (F.col("most") + F.coalesce("more", F.lit(0))).alias(name))
+
+
 def personnel_dossier(db: Database, day: str | dt.date) -> DataFrame:
     """Per person: rank, roles and health on `day`, and the missions ever worked on in each role."""
     current = db.unit_profile.filter(_covers(day)).groupBy("person_id").agg(
@@ -134,16 +129,13 @@ def personnel_dossier(db: Database, day: str | dt.date) -> DataFrame:
         F.count_distinct("agent_id").alias("agent_roles"),
         F.count_distinct("operator_id").alias("operator_roles"),
     )
-    missions = db.mission.select("mission_id", "operator_id")
-    assigned = db.agent_mission.select("agent_id", "mission_id").distinct().join(missions.select("mission_id").distinct(), "mission_id")
-
-    def worked_on(role: str, work: DataFrame, name: str) -> DataFrame:
-        holders = db.unit_profile.select("person_id", role).distinct()
-        return join_grouped(work, holders, role).groupBy("person_id").agg(F.count_distinct("mission_id").alias(name))
+    missions = db.mission.select("mission_id").distinct()
+    assigned = db.agent_mission.filter("agent_id IS NOT NULL").select("agent_id", "mission_id").distinct().join(missions, "mission_id")
+    operated = db.mission.filter("operator_id IS NOT NULL").select("operator_id", "mission_id").distinct()
 
     joined = db.person.select("person_id", "name").join(current, "person_id", "left")
-    joined = joined.join(worked_on("agent_id", assigned, "missions_as_agent"), "person_id", "left")
-    joined = joined.join(worked_on("operator_id", missions, "missions_as_operator"), "person_id", "left")
+    joined = joined.join(_missions_worked_on(db, "agent_id", assigned, "missions_as_agent"), "person_id", "left")
+    joined = joined.join(_missions_worked_on(db, "operator_id", operated, "missions_as_operator"), "person_id", "left")
     joined = joined.join(_ill_on(db, day).withColumn("ill", F.lit(True)), "person_id", "left")
     count = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
     return joined.select(
@@ -160,6 +152,70 @@ def refresh_agent_availability(db: Database, day: str | dt.date) -> DataFrame:
     return db.agent.join(ill, "agent_id", "left").select("agent_id", "name", available, "pack_id")
 
 
+def _agent_ranks_on(db: Database, day: str | dt.date) -> DataFrame:
+    held = db.unit_profile.filter(F.col("agent_id").isNotNull() & F.col("rank").isNotNull() & _covers(day))
+    return held.groupBy("agent_id").agg(F.min("rank").alias("agent_rank"))
+
+
+def loot_access_review(db: Database, day: str | dt.date) -> DataFrame:
+    """Per agent, the loot of all missions ever assigned, and how much of it their rank on `day` may see.
+
+    Loot is counted per mission and rank before it meets the agents, so a rich mission with many
+    agents costs one row per rank and agent.
+    """
+    per_report = db.loot.groupBy("mission_result_id", F.col("rank").alias("needed")).agg(F.count("*").alias("n"))
+    stages = db.mission_result.select("mission_result_id", "mission_id").distinct()
+    per_mission = join_grouped(per_report, stages, "mission_result_id").groupBy("mission_id", "needed").agg(F.sum("n").alias("n"))
+    assigned = db.agent_mission.select("agent_id", "mission_id").distinct()
+    per_agent = join_grouped(assigned, per_mission, "mission_id").groupBy("agent_id", "needed").agg(F.sum("n").alias("n"))
+    ranks = _agent_ranks_on(db, day)
+    counts = per_agent.join(ranks, "agent_id", "left").groupBy("agent_id").agg(
+        F.sum("n").alias("loot"), F.sum(F.when(F.col("needed") >= F.col("agent_rank"), F.col("n"))).alias("visible")
+    )
+    count = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+    return (
+        db.agent.select("agent_id").join(ranks, "agent_id", "left").join(counts, "agent_id", "left")
+        .select("agent_id", "agent_rank", count("loot"), count("visible"))
+    )
+
+
+def staff_missions(db: Database, day: str | dt.date) -> tuple[DataFrame, DataFrame]:
+    """Give each planned mission without staff on `day` one available agent of sufficient rank.
+
+    Missions choose in order of required rank, highest first; each takes the lowest-ranked agent who
+    suffices (ties by lower id). In that order agents wait like a stack: those of the next rank are
+    laid on top, and each mission takes the topmost. So a mission gets the agent who was laid at the
+    height it takes from, and all heights follow from one running sum. Each height is reached once a
+    rank at most, which bounds the groups in which missions meet their agents. A mission without a
+    required rank gets nobody.
+
+    Returns (mission_id, agent_id, agent_rank; NULL if nobody is left) and the new agent_mission.
+    """
+    staffed = db.agent_mission.filter(_covers(day)).select("mission_id").distinct()
+    planned = db.mission.filter("mission_status = 'PLANNING'").select("mission_id", "rank")
+    planned = join_grouped(planned, staffed, "mission_id", "left_anti")
+    free = db.agent.filter("available").select("agent_id").distinct().join(_agent_ranks_on(db, day), "agent_id")
+    nobody = F.lit(None).cast("bigint")
+    steps = free.select(
+        F.col("agent_rank").alias("rank"), F.lit(0).alias("turn"), (-F.col("agent_id")).alias("tie"), F.lit(1).alias("step"),
+        "agent_id", nobody.alias("mission_id"),
+    ).union(planned.filter("rank IS NOT NULL").select("rank", F.lit(1), "mission_id", F.lit(-1), nobody, "mission_id"))
+    order = ["rank", "turn", "tie"]
+    heights = with_running_start(steps, order, "step", "height").withColumn("height", F.col("height") - F.col("turn"))
+    topmost = F.lag(F.struct("agent_id", F.col("rank").alias("agent_rank"))).over(Window.partitionBy("height").orderBy(*order))
+    chosen = heights.withColumn("_taken", topmost).filter("turn = 1").select("mission_id", "_taken.agent_id", "_taken.agent_rank")
+    left_out = planned.filter("rank IS NULL").select("mission_id", nobody.alias("agent_id"), F.lit(None).cast("int").alias("agent_rank"))
+    report = cut_lineage(chosen.union(left_out))
+
+    added = assign_keys(
+        report.filter("agent_id IS NOT NULL"), "agent_mission_id", ["mission_id"], next_key(db.agent_mission, "agent_mission_id")
+    ).select(
+        "agent_mission_id", "agent_id", "mission_id", F.lit(None).cast("string").alias("info"),
+        F.lit(str(day)).cast("date").alias("date_from"), F.lit(None).cast("date").alias("date_to"),
+    )
+    return report, db.agent_mission.unionByName(added)
+
+
 OPEN_ASSIGNMENTS_ON_SQL = """
 SELECT agent_id, count(DISTINCT agent_mission_id) AS assignments, count(DISTINCT mission_id) AS missions
 FROM agent_mission
@@ -223,3 +279,13 @@ SELECT agent_id, name, CASE WHEN agent_id IN (SELECT agent_id FROM ill WHERE age
        AS available, pack_id
 FROM agent
 """
+
+LOOT_ACCESS_REVIEW_SQL = """
+WITH r AS (SELECT agent_id, min(rank) AS agent_rank FROM unit_profile
+           WHERE date_from <= DATE '2010-01-01' AND (date_to IS NULL OR date_to >= DATE '2010-01-01') GROUP BY agent_id),
+l AS (SELECT DISTINCT am.agent_id, l.loot_id, l.rank FROM agent_mission am
+      JOIN mission_result mr ON mr.mission_id = am.mission_id JOIN loot l ON l.mission_result_id = mr.mission_result_id)
+SELECT a.agent_id, r.agent_rank, (SELECT count(*) FROM l WHERE l.agent_id = a.agent_id) AS loot,
+       (SELECT count(*) FROM l WHERE l.agent_id = a.agent_id AND l.rank >= r.agent_rank) AS visible
+FROM agent a LEFT JOIN r ON r.agent_id = a.agent_id
+"""

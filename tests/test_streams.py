@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from dossier import jobs
 from dossier.operators import ingest
 from dossier.sources.parquet import load_database, read_table
+from dossier.streaming import board as board_stream
 from dossier.streaming import requests as requests_stream
 from dossier.streaming import results as results_stream
 from dossier.functions.times import result_time
@@ -72,3 +74,21 @@ def test_request_stream_restart_matches_batch(spark, data_dir, scratch):
     got = requests_stream.finalize_requests(spark, db, out)
     outcomes, _, _ = ingest.apply_profile_requests(db, raw)
     assert rows_of(got) == rows_of(outcomes)
+
+
+def test_board_is_the_same_after_restarts_late_reports_and_copies(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    raw = read_table(spark, root, "mission_result")
+    pieces = split_into_files(raw, f"{scratch}/staging", 3)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    missions = read_table(spark, root, "mission")
+    seen = []
+    for name, piece in (("a", 2), ("b", 0), ("b-again", 0), ("c", 1)):
+        for f in os.listdir(pieces[piece]):
+            if f.endswith(".parquet"):
+                os.link(f"{pieces[piece]}/{f}", f"{source}/{name}.parquet")
+        board_stream.update_board(spark, source, f"{scratch}/board", f"{scratch}/checkpoint")
+        seen.append(board_stream.read_board(missions, f"{scratch}/board").agg(F.sum("reports")).first()[0])
+    assert 0 < seen[0] < seen[1] == seen[2] < seen[3]
+    assert rows_of(board_stream.read_board(missions, f"{scratch}/board")) == rows_of(jobs.stream_mission_board(spark, root))
