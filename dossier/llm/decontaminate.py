@@ -145,6 +145,32 @@ def _runs(prepared: DataFrame, name: str, short: list[int] = ()) -> DataFrame:
     )
 
 
+def _hashes(prepared: DataFrame, short: list[int]) -> DataFrame:
+    """(doc, hash) of the runs that `_runs` gives, without their places and values.
+
+    Each place becomes a row before its runs are hashed, so that Spark compiles the hashing and no
+    list of hashes is built for a text. A plain `explode` first filters by size, for which Spark would
+    make the templates a second time; `explode_outer` does not.
+    """
+    size = F.size("plain_codes")
+    every = F.when(size > 0, F.sequence(F.lit(0), size - 1))
+    places = prepared.select("doc", "template_codes", "plain_codes", F.explode_outer(every).alias("at"))
+    at, is_run = F.col("at"), F.col("at") <= F.greatest(size - WINDOW, F.lit(0))
+    runs = places.select(
+        "doc",
+        F.when(is_run, _run(F.col("template_codes"), at, WINDOW)).alias("by_template"),
+        F.when(is_run, _run(F.col("plain_codes"), at, WINDOW)).alias("by_words"),
+        *(
+            F.when((size > length) & (at <= size - length), _run(F.col("plain_codes"), at, length)).alias(f"of_{length}")
+            for length in short
+        ),
+    )
+    # Most runs hold no placeholder and are the same either way.
+    others = F.when(F.col("by_words") != F.col("by_template"), F.col("by_words"))
+    hashes = F.array("by_template", others, *(f"of_{length}" for length in short))
+    return runs.select("doc", F.explode_outer(hashes).alias("hash")).where("hash IS NOT NULL")
+
+
 def _whole(documents: DataFrame, items: DataFrame, key: str) -> DataFrame:
     """Documents of which a line or the whole text has just the words of an item."""
 
@@ -180,12 +206,7 @@ def find(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Dat
     lengths = prepared.where(telling).select(F.size("words").alias("n")).where(F.col("n") < WINDOW)
     short = sorted(row.n for row in lengths.distinct().collect())
 
-    tokens = _prepared(documents.where(F.col(key).isNotNull()), key, "doc")
-    tokens = tokens.select("doc", "plain_codes", _windows(F.col("template_codes")).alias("by_template"), _windows(F.col("plain_codes")).alias("by_words"))
-    # Most runs hold no placeholder and are the same either way.
-    others = F.filter("by_words", lambda h, i: h != F.get("by_template", i))
-    hashes = F.concat("by_template", others, *(_short_runs(F.col("plain_codes"), length) for length in short))
-    hits = tokens.select("doc", F.explode(hashes).alias("hash")).join(known, "hash")
+    hits = _hashes(_prepared(documents.where(F.col(key).isNotNull()), key, "doc"), short).join(known, "hash")
     likely = (
         hits.groupBy("doc", "item").agg(F.count_distinct("item_window").alias("found"))
         .join(sizes, "item")
