@@ -422,18 +422,20 @@ def clustered_write(spark: SparkSession, root: str, out_dir: str | None = None)
     return writers.clustered_write(load_database(spark, root), out)
 
 
-# Streams. The source is the folder holding the stored files, filtered by file name.
+# Streams. A stored table is a file or a folder of files; both match the pattern given as source.
+def _arriving(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}*.parquet"
+
+
 def stream_mission_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "result-stream")
-    return results_stream.stream_mission_results(
-        spark, root, out, f"{out}/_checkpoint", file_pattern="mission_result*.parquet"
-    )
+    return results_stream.stream_mission_results(spark, _arriving(root, "mission_result"), out, f"{out}/_checkpoint")
 
 
 def stream_mission_board(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored board up to date with the report files under `root`; returns the board."""
     out = _out(spark, out_dir, "mission-board")
-    board_stream.update_board(spark, root, f"{out}/board", f"{out}/_checkpoint", file_pattern="mission_result*.parquet")
+    board_stream.update_board(spark, _arriving(root, "mission_result"), f"{out}/board", f"{out}/_checkpoint")
     return board_stream.read_board(read_table(spark, root, "mission"), f"{out}/board")
 
 

@@ -27,6 +27,7 @@ def update_board(
 ) -> None:
     """Take in every report file now in `source_dir` that was not taken in before.
 
+    `source_dir` may be a pattern that matches several files or folders.
     Reports are told apart by id and never dropped for being late, so the ids stay in the state.
     Reports without a readable time or a mission are left out.
     """

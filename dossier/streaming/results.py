@@ -25,6 +25,8 @@ def stream_mission_results(
 ) -> DataFrame:
     """Consume every report file now in `source_dir` and return the typed result table.
 
+    `source_dir` may be a pattern that matches several files or folders.
+
     Writes `<out_dir>/results` (mission_result_id, mission_id, info, time) and
     `<out_dir>/quarantine` (reports whose time cannot be read, with the stored text).
     """
@@ -53,7 +55,7 @@ def stream_mission_results(
     ]
     for query in queries:
         query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/results")
+    return spark.read.schema(readable.schema).parquet(f"{out_dir}/results")  # there may be no report yet
 
 
 STREAM_MISSION_RESULTS_SQL = f"""

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dossier import jobs
@@ -92,3 +93,21 @@ def test_board_is_the_same_after_restarts_late_reports_and_copies(spark, data_di
         seen.append(board_stream.read_board(missions, f"{scratch}/board").agg(F.sum("reports")).first()[0])
     assert 0 < seen[0] < seen[1] == seen[2] < seen[3]
     assert rows_of(board_stream.read_board(missions, f"{scratch}/board")) == rows_of(jobs.stream_mission_board(spark, root))
+
+
+def _stored_in_folders(spark, data_dir, scratch):
+    """The smallest tables, each stored as a folder of two files."""
+    for name in os.listdir(f"{data_dir}/sf0.001"):
+        if name.endswith(".parquet"):
+            spark.read.parquet(f"{data_dir}/sf0.001/{name}").repartition(2).write.parquet(f"{scratch}/tables/{name}")
+    return f"{scratch}/tables"
+
+
+@pytest.mark.parametrize("job", [jobs.stream_mission_results, jobs.stream_mission_board])
+def test_reports_stored_in_folders_are_streamed(spark, data_dir, scratch, job):
+    got = rows_of(job(spark, _stored_in_folders(spark, data_dir, scratch)))
+    assert got and got == rows_of(job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_result_stream_without_reports_is_empty(spark, scratch):
+    assert rows_of(jobs.stream_mission_results(spark, scratch)) == []
