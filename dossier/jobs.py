@@ -442,7 +442,7 @@ def stream_mission_board(spark: SparkSession, root: str, out_dir: str | None = N
 def stream_profile_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "request-stream")
     db = load_database(spark, root)
-    requests_stream.consume_requests(spark, db, root, out, f"{out}/_checkpoint", file_pattern="profile_request*.parquet")
+    requests_stream.consume_requests(spark, db, _arriving(root, "profile_request"), out, f"{out}/_checkpoint")
     return requests_stream.finalize_requests(spark, db, out)
 
 

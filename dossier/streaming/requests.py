@@ -32,7 +32,10 @@ def consume_requests(
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Check every submission now in `source_dir` and append it once to `<out_dir>/checked`."""
+    """Check every submission now in `source_dir` and append it once to `<out_dir>/checked`.
+
+    `source_dir` may be a pattern that matches several files or folders.
+    """
     reader = spark.readStream.schema(STAGING["profile_request"].schema()).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -54,7 +57,9 @@ def finalize_requests(spark: SparkSession, db: Database, out_dir: str) -> DataFr
     Writes a fresh `<out_dir>/final-<id>/` holding outcomes, unit_profile and rejected requests,
     and returns the outcomes.
     """
-    checked = spark.read.parquet(f"{out_dir}/checked").dropDuplicates(["request_id"])
+    none = spark.createDataFrame([], STAGING["profile_request"].schema())
+    schema = ingest.checked_requests(db, none).select(*CHECKED_COLUMNS).schema  # there may be no submission yet
+    checked = spark.read.schema(schema).parquet(f"{out_dir}/checked").dropDuplicates(["request_id"])
     outcomes, profiles, rejected = ingest.outcomes_of_checked(db, checked)
     final = f"{out_dir}/final-{uuid.uuid4().hex}"
     ingest.write_tables({"unit_profile": profiles, "rejected_requests": rejected, "outcomes": outcomes}, final)

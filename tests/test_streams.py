@@ -111,3 +111,12 @@ def test_reports_stored_in_folders_are_streamed(spark, data_dir, scratch, job):
 
 def test_result_stream_without_reports_is_empty(spark, scratch):
     assert rows_of(jobs.stream_mission_results(spark, scratch)) == []
+
+
+def test_requests_stored_in_folders_are_streamed(spark, data_dir, scratch):
+    got = rows_of(jobs.stream_profile_requests(spark, _stored_in_folders(spark, data_dir, scratch)))
+    assert got and got == rows_of(jobs.stream_profile_requests(spark, f"{data_dir}/sf0.001"))
+
+
+def test_request_stream_without_requests_is_empty(spark, scratch):
+    assert rows_of(jobs.stream_profile_requests(spark, scratch)) == []
