@@ -40,6 +40,9 @@ BLOCK_BYTES = 8 << 20
 # A task starts its list of aligned words anew beyond this number, which bounds its memory.
 KNOWN_WORDS = 400_000
 _LEARNED_WORDS = 50_000
+# A stored block takes several MB, and many times that once read. A row group is read at once, and Parquet
+# by default looks at its size only after 100 rows; so each block gets a row group of its own.
+_GROUP_PER_BLOCK = {"parquet.block.size": 1, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _B_BITS = 32
@@ -313,7 +316,7 @@ def align_documents(documents: DataFrame, key: str = "doc_id", folder: str | Non
     folder = folder or os.environ["TOKENIZER_DIR"]
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     path = scratch_path(spark, "aligned")
-    texts.mapInArrow(_aligned(folder, BLOCK_BYTES), _BLOCK).write.parquet(path)
+    texts.mapInArrow(_aligned(folder, BLOCK_BYTES), _BLOCK).write.options(**_GROUP_PER_BLOCK).parquet(path)
     blocks = spark.read.schema(_BLOCK).parquet(path)
 
     own = blocks.select("block", F.explode(F.arrays_zip("pairs", "documents")).alias("own")).select(

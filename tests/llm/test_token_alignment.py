@@ -3,6 +3,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -81,3 +82,13 @@ def test_pieces_of_the_merge(piece_ends):
         assert found[0].tolist() == np.searchsorted(a, ends).tolist()
         assert found[1].tolist() == np.searchsorted(b, ends).tolist()
         assert found[2].tolist() == [end in a and end in b for end in ends]
+
+
+def test_each_stored_block_is_read_on_its_own(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 10)
+    monkeypatch.setattr(token_alignment, "scratch_path", lambda *_: f"{scratch}/aligned")
+    rows = spark.createDataFrame([(i, f"words of text {i}") for i in range(40)], "doc_id long, text string")
+    assert token_alignment.align_documents(rows.coalesce(1)).count() == 40
+    (file,) = (name for name in os.listdir(f"{scratch}/aligned") if name.endswith(".parquet"))
+    stored = pq.ParquetFile(f"{scratch}/aligned/{file}").metadata
+    assert stored.num_row_groups == stored.num_rows == 40
