@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dossier import jobs
+from dossier.plans.skew import join_all_pairs
 from dossier.sources.parquet import load_database
 from dossier.schema import LOAD_ORDER
 from tests.conftest import duck_views, rows_of, sort_key
@@ -71,3 +72,12 @@ def test_hot_keys_give_the_reference_answer(spark, hot_root, name):
             spark.conf.set(key, value)
     expected = sorted((tuple(r) for r in duck_views(hot_root).sql(CASES[name]).fetchall()), key=sort_key)
     assert got == expected
+
+
+def test_all_pairs_of_a_hot_key_are_made_in_many_places(spark):
+    for n_left, n_right in ((60, 40), (40, 60)):
+        left = spark.createDataFrame([(1, i) for i in range(n_left)] + [(2, 0), (2, 0), (3, 1), (None, 1)], "k int, a int")
+        right = spark.createDataFrame([(1, i) for i in range(n_right)] + [(2, 0), (2, 0), (4, 1), (None, 1)], "k int, b int")
+        got = join_all_pairs(left, right, "k", pairs_per_part=100)
+        assert rows_of(got) == rows_of(left.join(right, "k"))
+        assert got.filter("k = 1").select(F.spark_partition_id()).distinct().count() > 1
