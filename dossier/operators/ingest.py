@@ -17,7 +17,7 @@ from dossier.functions.times import result_time
 from dossier.operators.integrity import assign_keys, next_key, row_rules, rule_broken
 from dossier.operators.validation import RANK_MAX, RANK_MIN, distinct_requests, field_columns, period_columns
 from dossier.plans.lineage import cut_lineage, scratch_path
-from dossier.plans.skew import join_grouped
+from dossier.plans.skew import broadcast_if_few, join_grouped
 from dossier.schema import LOAD_ORDER, TABLES
 from dossier.sources.parquet import read_table
 
@@ -49,7 +49,7 @@ def with_repeated_keys(classified: DataFrame, table: str) -> DataFrame:
     )
     if repeated.isEmpty():
         return classified
-    flagged = join_grouped(classified, repeated.withColumn("_repeated", F.lit(True)), key, "left")
+    flagged = join_grouped(classified, broadcast_if_few(repeated).withColumn("_repeated", F.lit(True)), key, "left")
     reason = F.when(F.col("_repeated"), F.array(F.lit(f"repeated_key:{key}"))).otherwise(F.array().cast("array<string>"))
     return flagged.withColumn("reasons", F.concat("reasons", reason)).drop("_repeated")
 
@@ -76,7 +76,7 @@ def load_raw_table(spark: SparkSession, root: str, out_dir: str, table: str) ->
     the typed rows, the quarantined ones and the counts are read, each with the columns it needs.
     """
     path = f"{scratch_path(spark, 'classified')}/{table}.parquet"
-    classify_rows(read_table(spark, root, table), table).write.parquet(path)
+    classify_rows(read_table(spark, root, table), table).write.option("compression", "zstd").parquet(path)
     classified = with_repeated_keys(spark.read.parquet(path), table)
     loaded_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
     quarantined_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{table}.parquet")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dossier.database import Database
 from dossier.plans.lineage import cut_lineage
-from dossier.plans.skew import join_grouped
+from dossier.plans.skew import broadcast_if_few, join_grouped
 from dossier.schema import LOAD_ORDER, TABLES, ForeignKey
 from dossier.sources.writers import foreign_key_levels, run_concurrently
 
@@ -44,7 +44,7 @@ def _repair_table(db: Database, table: str, out_dir: str) -> DataFrame:
     """Write the repaired and the removed rows of one table; returns its changes."""
     spec = TABLES[table]
     broken = cut_lineage(failed_references(db, table))
-    rows = db[table].join(broken, spec.key, "left")
+    rows = db[table].join(broadcast_if_few(broken), spec.key, "left")
     cleared = {fk.column for fk in db.parents_of(table) if _is_cleared(fk)}
     columns = [
         F.when(~F.coalesce(F.array_contains("failed", name), F.lit(False)), F.col(name)).alias(name) if name in cleared else F.col(name)
@@ -52,7 +52,7 @@ def _repair_table(db: Database, table: str, out_dir: str) -> DataFrame:
     ]
     kept = rows.filter(~F.coalesce("removed", F.lit(False))).select(*columns)
     kept.write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
-    gone = db[table].join(broken.filter("removed"), spec.key).select(*spec.column_names, F.col("failed").alias("failed_references"))
+    gone = db[table].join(broadcast_if_few(broken.filter("removed")), spec.key).select(*spec.column_names, F.col("failed").alias("failed_references"))
     gone.write.mode("errorifexists").parquet(f"{out_dir}/removed/{table}.parquet")
     change = F.when(F.col("removed"), F.lit("removed")).otherwise(F.lit("cleared"))
     return broken.select(F.lit(table).alias("table_name"), F.col(spec.key).alias("row_key"), change.alias("change"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many rows of a few short columns fit every executor.
+FEW_ROWS = 1_000_000
 # Most pairs that the rows of one key make in one task.
 PAIRS_PER_PART = 5_000_000
 
@@ -44,3 +46,11 @@ def join_all_pairs(left: DataFrame, right: DataFrame, key: str, pairs_per_part:
         return rows.join(hot, key, "left").select(*rows.columns, F.explode(part).alias("_part")).repartition(tasks, key, "_part")
 
     return placed(left, "_left_longer").join(placed(right, "NOT _left_longer"), [key, "_part"]).drop("_part")
+
+
+def broadcast_if_few(stored: DataFrame, most: int = FEW_ROWS) -> DataFrame:
+    """Short rows, already stored, to be sent to every task that joins them if there are few.
+
+    Spark guesses the size of a checkpoint from the tables behind it, and would shuffle the other side too.
+    """
+    return F.broadcast(stored) if stored.limit(most + 1).count() <= most else stored

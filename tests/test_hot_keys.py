@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dossier import jobs
-from dossier.plans.skew import join_all_pairs
+from dossier.plans.skew import broadcast_if_few, join_all_pairs
 from dossier.sources.parquet import load_database
 from dossier.schema import LOAD_ORDER
 from tests.conftest import duck_views, rows_of, sort_key
@@ -81,3 +81,16 @@ def test_all_pairs_of_a_hot_key_are_made_in_many_places(spark):
         got = join_all_pairs(left, right, "k", pairs_per_part=100)
         assert rows_of(got) == rows_of(left.join(right, "k"))
         assert got.filter("k = 1").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_few_stored_rows_spare_the_other_side_a_shuffle(spark, capsys):
+    few = spark.range(3).checkpoint()
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        spark.range(100).join(broadcast_if_few(few), "id", "left").explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        spark.range(100).join(broadcast_if_few(few, most=2), "id", "left").explain()
+        assert "BroadcastHashJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
