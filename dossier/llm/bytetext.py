@@ -1,7 +1,7 @@
 """Vectorised views of the texts in an Arrow batch: bytes, words and hashes of byte ranges.
 
 Texts are handled as UTF-8 bytes, so no text is decoded and odd characters cannot fail. Work runs
-over slices of a few megabytes, whatever the length of the batch, which bounds a task's memory.
+over slices of half a megabyte, whatever the length of the batch, which bounds a task's memory.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import cache, cached_property
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # Words are runs of bytes other than the space and the controls from tab to carriage return.
 IS_WORD = np.ones(256, bool)

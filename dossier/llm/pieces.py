@@ -280,7 +280,7 @@ def encode(documents: DataFrame, model_path: str | None = None, keep: list[str]
 
     The model file is read on the driver, by default from the folder that TOKENIZER_DIR names, and
     its table of pieces, whose size the model fixes, goes to every task. Null and empty texts have
-    no ids. Texts are encoded whole, in slices of a few megabytes but at least one text each. With
+    no ids. Texts are encoded whole, in slices of half a megabyte but at least one text each. With
     `keep`, only the columns named there are returned beside the ids. With `exact`, a column of that
     name tells whether the ids decode to the text; the sign that stands for a space in pieces is encoded
     byte by byte, so that it comes back too. Columns with the names of new ones are replaced.

@@ -1,9 +1,12 @@
 import os
+import tracemalloc
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
 from dossier.llm import pieces
+from dossier.llm.bytetext import slices
 
 
 def test_ids_equal_the_model_and_decode_to_the_text(spark, data_dir, odd_documents):
@@ -30,3 +33,15 @@ def test_every_text_comes_back(spark, odd_documents):
     found = pieces.encode(texts.withColumn("_bytes", F.lit(1)), exact="exact").collect()
     assert len(found) == texts.count() and all(row.exact for row in found)
     assert {row["_bytes"] for row in found} == {1}
+
+
+def test_a_large_batch_takes_little_memory():
+    """Made-up words, four megabytes of them in one batch: only a small part is worked on at once."""
+    texts = pa.array([" ".join(f"word{i * j % 5000}" for j in range(1000)).encode() for i in range(1, 500)])
+    encoder = pieces.Encoder(pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)))
+    tracemalloc.start()
+    try:
+        assert sum(len(encoder.rows(part)) for part in slices(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
