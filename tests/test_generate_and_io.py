@@ -212,3 +212,33 @@ def test_pages_of_a_key_with_very_many_copies(spark):
     got = paginate_report(records, ["k"], page_size=512).orderBy("page_no").collect()
     assert "".join(r["text"] for r in got) == report
     assert [r["page_no"] for r in got] == list(range(1, len(got) + 1))
+
+
+def test_pages_lie_in_order_without_moving_them_again(spark):
+    """Made-up records in ranges shorter and longer than a page, one with a byte that is no UTF-8:
+    the pages come out in order, so nothing has to sort or collect their text after the records."""
+    rows = [(k, "жук 🐞\n" * (1 if k < 40 else 60)) for k in range(60)]
+    records = spark.createDataFrame(rows, "k bigint, record string").repartition(5)
+    records = records.withColumn("record", F.expr("if(k = 50, concat(record, cast(X'D0' as string), '!'), record)"))
+    report = "".join(text + ("\udcd0!" if k == 50 else "") for k, text in rows)
+    for page_size in (7, 1000, 100_000):
+        pages = paginate_report(records, ["k"], page_size, unique_order=True)
+        got = [(r["page_no"], bytes(r["text"]).decode("utf-8", "surrogateescape")) for r in pages.selectExpr("page_no", "cast(text as binary) text").collect()]
+        assert got == [(i // page_size + 1, report[i : i + page_size]) for i in range(0, len(report), page_size)]
+
+
+def test_pages_over_ranges_shorter_than_a_page(spark):
+    """Made-up records of one range each: a page takes the text of many ranges that follow."""
+    rows = [(k, f"record {k}\n") for k in range(40)]
+    conf = {"spark.sql.shuffle.partitions": "25", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        records = spark.createDataFrame(rows, "k bigint, record string")
+        got = [tuple(r) for r in paginate_report(records, ["k"], page_size=100, unique_order=True).collect()]
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    report = "".join(text for _, text in rows)
+    assert got == [(i // 100 + 1, report[i : i + 100]) for i in range(0, len(report), 100)]
