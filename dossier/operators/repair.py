Find missing parents by distinct values instead of joining whole tables (repair_database)

Symptom: repair_database shuffled the keys and references of every table once per foreign key, and each parent's keys twice, to find the few rows whose parent is missing. Tables without references went through the same steps.
Evidence: over 0.13 GB of tables the query had 83 exchanges and shuffled 452 MB; its largest executor took 1594 MB.
Fix: distinct references and parents' keys are grouped together once per table. The few missing values are sent to the tasks that read the rows, so rows are marked while they are read, and removed rows are kept from one pass for both the removed table and the list of changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1260 -> 885 s, shuffle 4.52 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 8.35 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 3803 -> 3219 s, shuffle 28.33 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 52.79 -> 49.77 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 640 -> 805 MB; with hot keys, at 1 GB of input CPU 1169 -> 949 s, shuffle 4.49 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 8.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -19,40 +19,60 @@ def _is_cleared(fk: ForeignKey) -> bool:
     return fk.on_delete != "cascade" and not TABLES[fk.table].column(fk.column).required
 
 
-def failed_references(db: Database, table: str) -> DataFrame:
-    """(key, failed, removed) of the rows of `table` whose parents are missing.
+def missing_parents(db: Database, table: str) -> DataFrame:
+    """(column, value) of the references of `table` that name no row of their parent, each once.
 
-    `failed` lists the columns that name a missing parent. Only keys and references are read.
+    References and parents' keys are grouped together, which needs one shuffle of distinct values.
     """
-    key = TABLES[table].key
     keys = db.parents_of(table)
-    rows = db[table].select(key, *[fk.column for fk in keys])
-    failed: list[Column] = []
-    for fk in keys:
-        known = db[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct().withColumn(f"_has_{fk.column}", F.lit(True))
-        rows = join_grouped(rows, known, fk.column, "left")
-        failed.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_has_{fk.column}").isNull(), F.lit(fk.column)))
-    fatal = F.array(*[F.lit(fk.column) for fk in keys if not _is_cleared(fk)]).cast("array<string>")
+    references = F.array(*[F.struct(F.lit(fk.column).alias("column"), F.col(fk.column).alias("value")) for fk in keys])
+    named = db[table].select(F.inline(references), F.lit(False).alias("known"))
+    known = [db[fk.parent].select(F.lit(fk.column), fk.parent_key, F.lit(True)) for fk in keys]
     return (
-        rows.select(key, F.array_compact(F.array(*failed).cast("array<string>")).alias("failed"))
-        .filter(F.size("failed") > 0)
-        .withColumn("removed", F.arrays_overlap("failed", fatal))
+        reduce(DataFrame.union, [named, *known])
+        .filter(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.max("known").alias("known"))
+        .filter(~F.col("known"))
+        .select("column", "value")
     )
 
 
+def failed_references(db: Database, table: str) -> DataFrame:
+    """The rows of `table` with `failed` and `removed`.
+
+    `failed` lists the columns that name a missing parent and is NULL where none does. `removed` tells
+    whether one of them takes the row along. Missing parents are usually few, so the rows are marked
+    while they are read.
+    """
+    rows, keys = db[table], db.parents_of(table)
+    columns = rows.columns
+    lost: dict[str, Column] = {}
+    if keys:
+        missing = cut_lineage(missing_parents(db, table))
+        found = {row["column"] for row in missing.select("column").distinct().collect()}
+        for name in (fk.column for fk in keys if fk.column in found):
+            values = missing.filter(F.col("column") == name).select(F.col("value").alias(name), F.lit(name).alias(f"_lost_{name}"))
+            rows = join_grouped(rows, broadcast_if_few(values), name, "left")
+            lost[name] = F.col(f"_lost_{name}")
+    fatal = [lost[fk.column] for fk in keys if fk.column in lost and not _is_cleared(fk)]
+    any_of = lambda names: F.coalesce(*names, F.lit(None).cast("string")).isNotNull()
+    failed = F.array_compact(F.array(*lost.values()).cast("array<string>"))
+    return rows.select(*columns, F.when(any_of(lost.values()), failed).alias("failed"), any_of(fatal).alias("removed"))
+
+
 def _repair_table(db: Database, table: str, out_dir: str) -> DataFrame:
     """Write the repaired and the removed rows of one table; returns its changes."""
     spec = TABLES[table]
-    broken = cut_lineage(failed_references(db, table))
-    rows = db[table].join(broadcast_if_few(broken), spec.key, "left")
+    rows = failed_references(db, table)
     cleared = {fk.column for fk in db.parents_of(table) if _is_cleared(fk)}
     columns = [
         F.when(~F.coalesce(F.array_contains("failed", name), F.lit(False)), F.col(name)).alias(name) if name in cleared else F.col(name)
         for name in spec.column_names
     ]
-    kept = rows.filter(~F.coalesce("removed", F.lit(False))).select(*columns)
-    kept.write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
-    gone = db[table].join(broadcast_if_few(broken.filter("removed")), spec.key).select(*spec.column_names, F.col("failed").alias("failed_references"))
+    rows.filter(~F.col("removed")).select(*columns).write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
+    broken = cut_lineage(rows.filter(F.col("failed").isNotNull()))
+    gone = broken.filter("removed").select(*spec.column_names, F.col("failed").alias("failed_references"))
     gone.write.mode("errorifexists").parquet(f"{out_dir}/removed/{table}.parquet")
     change = F.when(F.col("removed"), F.lit("removed")).otherwise(F.lit("cleared"))
     return broken.select(F.lit(table).alias("table_name"), F.col(spec.key).alias("row_key"), change.alias("change"))

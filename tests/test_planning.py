@@ -128,6 +128,27 @@ def test_repair_follows_missing_parents_down(spark, scratch):
     assert rows_of(lost) == [(2, ["agent_id"]), (3, ["mission_id"])]
 
 
+def test_rows_are_marked_while_they_are_read(spark):
+    """Only distinct references and keys are shuffled, never the rows; NULL refers to nothing."""
+    start = day("01-01")
+    db = tables(
+        spark,
+        person=[(1, None, "Ann")],
+        agent=[(1, "Fox", True, None), (1, "Fox", True, None)],
+        unit_profile=[
+            (1, None, 1, 1, start, None, 1, None), (2, None, 1, 9, start, None, None, 8), (3, None, 1, 1, start, None, 7, None),
+            (3, None, 1, 1, start, None, 7, None), (4, None, 1, None, start, None, None, None),
+        ],
+    )
+    marked = repair.failed_references(db, "unit_profile")
+    assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(marked.select("unit_profile_id", "failed", "removed")) == [
+        (1, None, False), (2, ["person_id", "operator_id"], True), (3, ["agent_id"], True), (3, ["agent_id"], True), (4, None, False),
+    ]
+    assert rows_of(repair.missing_parents(db, "unit_profile")) == [("agent_id", 7), ("operator_id", 8), ("person_id", 9)]
+    assert "Join" not in repair.failed_references(db, "person")._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_a_repaired_database_passes_the_audit(spark, data_dir, scratch, folder):
     changes = jobs.repair_database(spark, f"{data_dir}/{folder}", scratch)
