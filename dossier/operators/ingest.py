Group only the raw rows that need it (load_raw_database)

Symptom: load_raw_database shuffled every row of every table to collapse copies, stored all rows classified, and then read the stored rows four times: for repeated keys, typed rows, quarantined rows and counts.
Evidence: over 0.13 GB of tables it read 15.4 million rows, shuffled 369 MB and took 0.61 GB of disk besides the result; projected to 30 GB that is 4.73 times the input.
Fix: a first pass over the key and the checked columns finds the keys that come more than once or break a rule. Rows with such a key are grouped and classified as before; all others go from the raw file to the typed table and are counted on the way. With over a million such keys all rows are grouped, as before.
Effect: at 1 GB of input CPU 741 -> 563 s, shuffle 3.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.97 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 2386 -> 1791 s, shuffle 22.75 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 21.95 -> 17.82 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 750 -> 594 s, shuffle 3.80 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.95 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.database import Database
@@ -17,25 +17,47 @@ from dossier.functions.times import result_time
 from dossier.operators.integrity import assign_keys, next_key, row_rules, rule_broken
 from dossier.operators.validation import RANK_MAX, RANK_MIN, distinct_requests, field_columns, period_columns
 from dossier.plans.lineage import cut_lineage, scratch_path
-from dossier.plans.skew import broadcast_if_few, join_grouped
+from dossier.plans.skew import broadcast_if_few, join_grouped, split_by_keys
 from dossier.schema import LOAD_ORDER, TABLES
-from dossier.sources.parquet import read_table
+from dossier.sources.parquet import read_table, typed_results
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint, rows_duplicate bigint"
 
 
+def _broken_rules(table: str, time: Column) -> list[Column]:
+    """For each column rule, its name where a raw row breaks it, else NULL. `time` is the converted result time."""
+    spec = TABLES[table]
+    reasons = [F.when(rule_broken(spec, rule, col), F.lit(f"{rule}:{col}")) for rule, col in row_rules(spec)]
+    if table == "mission_result":
+        reasons.append(F.when(F.col("time").isNotNull() & time.isNull(), F.lit("bad_time:time")))
+    return reasons
+
+
+def suspect_keys(raw: DataFrame, table: str) -> DataFrame:
+    """Keys of the raw rows that break a column rule or share their key with another row or copy.
+
+    All other rows can be loaded as they are. Only the key and the checked columns are read.
+    """
+    key = TABLES[table].key
+    broken = F.coalesce(*_broken_rules(table, result_time("time"))).isNotNull()
+    return (
+        raw.select(key, broken.alias("_broken"))
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("_broken").alias("_broken"))
+        .filter((F.col("_rows") > 1) | F.col("_broken"))
+        .select(key)
+    )
+
+
 def classify_rows(raw: DataFrame, table: str) -> DataFrame:
     """Distinct rows of a raw table with their copy count and the list of column rules each breaks.
 
     Whole-row copies collapse in one aggregation on all columns.
     """
-    spec = TABLES[table]
     rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    reasons = [F.when(rule_broken(spec, rule, col), F.lit(f"{rule}:{col}")) for rule, col in row_rules(spec)]
     if table == "mission_result":
         rows = rows.withColumn("_time", result_time(F.col("time")))
-        reasons.append(F.when(F.col("time").isNotNull() & F.col("_time").isNull(), F.lit("bad_time:time")))
-    return rows.withColumn("reasons", F.array_compact(F.array(*reasons)))
+    return rows.withColumn("reasons", F.array_compact(F.array(*_broken_rules(table, F.col("_time")))))
 
 
 def with_repeated_keys(classified: DataFrame, table: str) -> DataFrame:
@@ -54,12 +76,15 @@ def with_repeated_keys(classified: DataFrame, table: str) -> DataFrame:
     return flagged.withColumn("reasons", F.concat("reasons", reason)).drop("_repeated")
 
 
+def _typed_rows(rows: DataFrame, table: str) -> DataFrame:
+    return rows.select(*[F.col(c.name).cast(c.dtype) for c in TABLES[table].columns])
+
+
 def loaded_rows(classified: DataFrame, table: str) -> DataFrame:
-    spec = TABLES[table]
     ok = classified.filter(F.size("reasons") == 0)
     if table == "mission_result":
         ok = ok.withColumn("time", F.col("_time"))
-    return ok.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
+    return _typed_rows(ok, table)
 
 
 def quarantined_rows(classified: DataFrame, table: str) -> DataFrame:
@@ -72,13 +97,20 @@ def quarantined_rows(classified: DataFrame, table: str) -> DataFrame:
 def load_raw_table(spark: SparkSession, root: str, out_dir: str, table: str) -> tuple[str, int, int, int, int]:
     """Load one raw table: write its typed and quarantined rows, return its report row.
 
-    The raw files are read and grouped once. The classified rows are stored as a table, from which
-    the typed rows, the quarantined ones and the counts are read, each with the columns it needs.
+    Rows that keep all rules and whose key comes once go straight from the raw file to the typed
+    table. Only the others are grouped, to collapse copies and to find differing rows with one key. They
+    are stored classified, and their typed rows, their quarantined ones and their counts are read from there.
     """
+    raw = read_table(spark, root, table)
+    plain, suspects = split_by_keys(raw, cut_lineage(suspect_keys(raw, table)), TABLES[table].key)
     path = f"{scratch_path(spark, 'classified')}/{table}.parquet"
-    classify_rows(read_table(spark, root, table), table).write.option("compression", "zstd").parquet(path)
+    classify_rows(suspects, table).write.option("compression", "zstd").parquet(path)
     classified = with_repeated_keys(spark.read.parquet(path), table)
-    loaded_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
+    if table == "mission_result":
+        plain = typed_results(plain)
+    seen = Observation()
+    typed = _typed_rows(plain, table).observe(seen, F.count(F.lit(1)).alias("plain"))
+    typed.union(loaded_rows(classified, table)).write.mode("errorifexists").parquet(f"{out_dir}/tables/{table}.parquet")
     quarantined_rows(classified, table).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{table}.parquet")
     good = F.size("reasons") == 0
     row = classified.agg(
@@ -87,7 +119,8 @@ def load_raw_table(spark: SparkSession, root: str, out_dir: str, table: str) ->
         F.count_if(~good).alias("quarantined"),
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate"),
     ).first()
-    return table, int(row["read"]), int(row["loaded"]), int(row["quarantined"]), int(row["duplicate"])
+    alone = seen.get["plain"]
+    return table, int(row["read"]) + alone, int(row["loaded"]) + alone, int(row["quarantined"]), int(row["duplicate"])
 
 
 def load_raw_database(spark: SparkSession, root: str, out_dir: str, parallel_tables: int = 4) -> DataFrame:

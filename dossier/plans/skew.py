@@ -54,3 +54,19 @@ def broadcast_if_few(stored: DataFrame, most: int = FEW_ROWS) -> DataFrame:
     Spark guesses the size of a checkpoint from the tables behind it, and would shuffle the other side too.
     """
     return F.broadcast(stored) if stored.limit(most + 1).count() <= most else stored
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str, most: int = FEW_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(`rows` without one of the stored, distinct `keys`, `rows` with one). A row without a key is in the second part.
+
+    Few keys are sent to the tasks that read the rows, so nothing is shuffled. With more than `most`
+    keys, all rows are in the second part, so what is done to it must be right for any row.
+    """
+    found = keys.limit(most + 1).count()
+    if found == 0:
+        return rows, rows.limit(0)
+    if found > most:
+        return rows.limit(0), rows
+    marked = rows.join(F.broadcast(keys.select(key).withColumn("_listed", F.lit(True))), key, "left")
+    listed = F.col("_listed").isNotNull() | F.col(key).isNull()
+    return tuple(marked.filter(part).select(*rows.columns) for part in (~listed, listed))
