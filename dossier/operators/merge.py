Merge exported rows without shuffling whole tables (merge_new_export)

Symptom: merge_new_export shuffled every row of the export to drop copies, read the written tables again to count them, and shuffled row digests as text of 64 characters.
Evidence: over 0.13 GB of tables it read 12.0 million rows, shuffled 689 MB and took 0.64 GB of disk besides the result; projected to 30 GB that is 4.96 times the input.
Fix: both states are compared first, with binary digests. This also shows which keys the export repeats, so only rows with such a key are grouped and all others are written as they are read. Written rows are counted while they are written, in every job that uses bulk_write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 971 -> 787 s, shuffle 7.07 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 4.00 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3572 -> 2839 s, shuffle 42.33 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 22.72 -> 23.98 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 915 -> 812 s, shuffle 7.06 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.98 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -8,27 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.database import Database
-from dossier.sources.writers import bulk_write
+from dossier.plans.lineage import cut_lineage
+from dossier.plans.skew import split_by_keys
+from dossier.sources.writers import bulk_write, run_concurrently
 
 _STORED, _EXPORT = 1, 2
+_CHANGED = f"lowest <> {_STORED | _EXPORT}"
+_REPEATED = "exported > 1"
 
 
-def _table_changes(name: str, stored: DataFrame, export: DataFrame) -> DataFrame:
+def _compared_keys(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """(row_key, found, lowest, exported): in which states a key and its rows are, and its rows in the export with copies."""
     # Rows are compared by digest, so only keys and digests are shuffled. Both groupings combine
     # rows before the shuffle, which keeps a row with very many copies small.
     key = stored.columns[0]
-    digest = F.sha2(F.to_json(F.struct(*stored.columns)), 256)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*stored.columns)), 256))
     side = lambda rows, number: rows.select(F.col(key).alias("row_key"), digest.alias("row"), F.lit(number).alias("side"))
     return (
         side(stored, _STORED).union(side(export.select(stored.columns), _EXPORT))
-        .groupBy("row_key", "row").agg(F.bit_or("side").alias("sides"))
-        .groupBy("row_key").agg(F.bit_or("sides").alias("found"), F.min("sides").alias("lowest"))
-        .where(F.col("lowest") != _STORED | _EXPORT)
-        .select(
-            F.lit(name).alias("table_name"),
-            "row_key",
-            F.when(F.col("found") == _STORED, "deleted").when(F.col("found") == _EXPORT, "inserted").otherwise("updated").alias("change"),
-        )
+        .groupBy("row_key", "row").agg(F.bit_or("side").alias("sides"), F.count_if(F.col("side") == _EXPORT).alias("exported"))
+        .groupBy("row_key")
+        .agg(F.bit_or("sides").alias("found"), F.min("sides").alias("lowest"), F.sum("exported").alias("exported"))
+    )
+
+
+def _changes(name: str, compared: DataFrame) -> DataFrame:
+    return compared.where(_CHANGED).select(
+        F.lit(name).alias("table_name"),
+        "row_key",
+        F.when(F.col("found") == _STORED, "deleted").when(F.col("found") == _EXPORT, "inserted").otherwise("updated").alias("change"),
     )
 
 
@@ -39,15 +47,29 @@ def export_changes(stored: Database, export: Database) -> DataFrame:
     of a row count as one; a key with several different rows is unchanged only if both states hold
     the same ones.
     """
-    return reduce(DataFrame.union, [_table_changes(name, stored[name], export[name]) for name in export])
+    return reduce(DataFrame.union, [_changes(name, _compared_keys(stored[name], export[name])) for name in export])
+
 
+def _distinct_rows(rows: DataFrame, compared: DataFrame) -> DataFrame:
+    """The distinct rows of the export; only rows that share their key with another are grouped."""
+    key = rows.columns[0]
+    alone, others = split_by_keys(rows, compared.where(_REPEATED).select(F.col("row_key").alias(key)), key)
+    return alone.union(others.distinct())
 
-def merge_export(stored: Database, export: Database, out_dir: str) -> DataFrame:
+
+def merge_export(stored: Database, export: Database, out_dir: str, parallel: int = 4) -> DataFrame:
     """Write the merged tables to a new location and return what changed.
 
     A full export decides for each table, so the merged tables hold its distinct rows, and a row
     that vanished removes no others. The stored tables are only read: after a failed merge they are
-    as before, and `read_committed` refuses the unfinished new ones.
+    as before, and `read_committed` refuses the unfinished new ones. The states are compared once,
+    which also shows the keys that the export repeats.
     """
-    bulk_write(Database(export.spark, {name: rows.distinct() for name, rows in export.items()}), out_dir)
-    return export_changes(stored, export)
+    compared: dict[str, DataFrame] = {}
+
+    def compare(name: str) -> None:
+        compared[name] = cut_lineage(_compared_keys(stored[name], export[name]).where(f"{_CHANGED} OR {_REPEATED}"))
+
+    run_concurrently([lambda name=name: compare(name) for name in export], parallel)
+    bulk_write(Database(export.spark, {name: _distinct_rows(rows, compared[name]) for name, rows in export.items()}), out_dir, parallel)
+    return reduce(DataFrame.union, [_changes(name, compared[name]) for name in export])

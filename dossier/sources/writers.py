@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.database import Database
@@ -56,16 +56,19 @@ def bulk_write(db: Database, out_dir: str, parallel: int = 4) -> DataFrame:
 
     Each table goes to `<out_dir>/<name>.parquet` with Spark's commit protocol. A level of the
     foreign-key graph starts only after every parent level is written; the tables of one level
-    are written as up to `parallel` concurrent jobs. The manifest, written after the last table,
-    marks the set as complete.
+    are written as up to `parallel` concurrent jobs, which count their rows on the way. The manifest,
+    written after the last table, marks the set as complete.
     """
     names = [name for name in LOAD_ORDER if name in db]
+    written = {name: Observation() for name in names}
+
+    def write(name: str) -> None:
+        rows = db[name].observe(written[name], F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
+
     for level in foreign_key_levels(names):
-        run_concurrently(
-            [lambda name=name: db[name].write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet") for name in level],
-            parallel,
-        )
-    return _commit(db.spark, out_dir, _counts(db.spark, out_dir, names))
+        run_concurrently([lambda name=name: write(name) for name in level], parallel)
+    return _commit(db.spark, out_dir, [(name, written[name].get["rows"]) for name in names])
 
 
 def read_committed(spark: SparkSession, out_dir: str) -> Database:
